@@ -64,3 +64,24 @@ def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     joined = local.join(carry, [*keys, _BLK], "left")
     result = F.greatest(F.col("_local"), F.col("_carry"))
     return joined.withColumn(out_col, result).drop(_BLK, "_v", "_local", "_carry")
+
+
+def with_following_min(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       block: Column, value: Column, out_col: str) -> DataFrame:
+    """Add ``out_col``: the minimum of ``value`` over the key's rows strictly after this one.
+
+    Nulls are ignored, as by ``min``. ``block`` must be non-decreasing along
+    ``order`` within a key. Used for "the next qualifying event" lookups.
+    """
+    keys, order = list(keys), list(order)
+    d = df.withColumn(_BLK, block).withColumn("_v", value)
+    w = Window.partitionBy(*keys, _BLK).orderBy(*order) \
+        .rowsBetween(1, Window.unboundedFollowing)
+    local = d.withColumn("_local", F.min("_v").over(w))
+    block_min = d.groupBy(*keys, _BLK).agg(F.min("_v").alias("_bmin"))
+    later = Window.partitionBy(*keys).orderBy(_BLK) \
+        .rowsBetween(1, Window.unboundedFollowing)
+    carry = block_min.select(*keys, _BLK, F.min("_bmin").over(later).alias("_carry"))
+    joined = local.join(carry, [*keys, _BLK], "left")
+    result = F.least(F.col("_local"), F.col("_carry"))
+    return joined.withColumn(out_col, result).drop(_BLK, "_v", "_local", "_carry")

@@ -46,16 +46,19 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                     block: Column, value: Column, out_col: str) -> DataFrame:
+                     block: Column, value: Column, out_col: str,
+                     inclusive: bool = True) -> DataFrame:
     """Add ``out_col``: the maximum of ``value`` over the key's rows up to this one.
 
-    Nulls are ignored, as by ``max``. ``block`` must be non-decreasing along
-    ``order`` within a key.
+    With ``inclusive=False`` the row itself is left out (rows strictly
+    before it). Nulls are ignored, as by ``max``. ``block`` must be
+    non-decreasing along ``order`` within a key; ``keys`` may be empty for a
+    running maximum over the whole input.
     """
     keys, order = list(keys), list(order)
     d = df.withColumn(_BLK, block).withColumn("_v", value)
     w = Window.partitionBy(*keys, _BLK).orderBy(*order) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     local = d.withColumn("_local", F.max("_v").over(w))
     block_max = d.groupBy(*keys, _BLK).agg(F.max("_v").alias("_bmax"))
     earlier = Window.partitionBy(*keys).orderBy(_BLK) \

@@ -34,13 +34,26 @@ _CHUNK = "_chunk"
 _K = "_k"
 
 
+def first_open_window(prior_max: str | Column, size: int, slide: int, lateness: int = 0) -> Column:
+    """Smallest window index whose end (plus ``lateness``) lies after ``prior_max``.
+
+    Windows ending at or before the largest event time seen earlier (minus
+    the allowed lateness) are closed; NULL ``prior_max`` means nothing is
+    closed yet.
+    """
+    m = F.col(prior_max) if isinstance(prior_max, str) else prior_max
+    bound = m - F.lit(size + lateness)
+    return (floor_to(bound, slide) / F.lit(slide)).cast("long") + F.lit(1)
+
+
 def _pane_index(time_col: str | Column, slide: int) -> Column:
     t = F.col(time_col) if isinstance(time_col, str) else time_col
     return (floor_to(t, slide) / F.lit(slide)).cast("long")
 
 
 def window_segments(df: DataFrame, keys: Sequence[str], time_col: str | Column,
-                    size: int, slide: int, sum_col: str | Column | None = None) -> DataFrame:
+                    size: int, slide: int, sum_col: str | Column | None = None,
+                    min_window: Column | None = None) -> DataFrame:
     """Constant-count segments of every key's sliding-window count.
 
     ``time_col`` is an integer epoch (seconds or milliseconds) and ``size``
@@ -48,6 +61,10 @@ def window_segments(df: DataFrame, keys: Sequence[str], time_col: str | Column,
     Returns ``keys..., _chunk, seg_from, seg_to, cnt`` (plus ``total`` when
     ``sum_col`` is given): windows with index ``k`` in ``[seg_from, seg_to)``
     (window start ``k * slide``) hold ``cnt`` rows of the key.
+
+    ``min_window``, when given, is a per-row lower bound on the window index:
+    the row counts only in its windows with index at least this value (used
+    to leave a late row out of windows that had already closed).
     """
     if size % slide:
         raise ValueError("the slide must divide the window size")
@@ -58,9 +75,16 @@ def window_segments(df: DataFrame, keys: Sequence[str], time_col: str | Column,
         s = F.col(sum_col) if isinstance(sum_col, str) else sum_col
         aggs.append(F.sum(s).alias("_s"))
     # 1. one row per key and pane (map-side combine handles hot keys)
-    panes = df.groupBy(*keys, _pane_index(time_col, slide).alias("_p")).agg(*aggs)
+    pane = _pane_index(time_col, slide)
+    if min_window is None:
+        panes = df.groupBy(*keys, pane.alias("_p")).agg(*aggs) \
+            .withColumn("_lo", F.col("_p") - F.lit(n - 1))
+    else:
+        lo_expr = F.greatest(pane - F.lit(n - 1), F.coalesce(min_window, pane - F.lit(n - 1)))
+        panes = df.where(lo_expr <= pane) \
+            .groupBy(*keys, pane.alias("_p"), lo_expr.alias("_lo")).agg(*aggs)
     # 2. clip each pane's window range to the (at most two) chunks it touches
-    first = F.col("_p") - F.lit(n - 1)
+    first = F.col("_lo")
     chunk_lo = (floor_to(first, n) / F.lit(n)).cast("long")
     chunk_hi = (floor_to(F.col("_p"), n) / F.lit(n)).cast("long")
     touched = panes.withColumn(_CHUNK, F.explode(F.sequence(chunk_lo, chunk_hi)))
@@ -109,14 +133,15 @@ def _explode_windows(seg: DataFrame, keys: Sequence[str], size: int, slide: int,
 
 def sliding_counts(df: DataFrame, keys: Sequence[str], time_col: str | Column,
                    size: int, slide: int, unit_ms: bool = False,
-                   sum_col: str | Column | None = None) -> DataFrame:
+                   sum_col: str | Column | None = None,
+                   min_window: Column | None = None) -> DataFrame:
     """Rows per key in every window ``[k*slide, k*slide + size)`` holding any.
 
     Returns ``window_start, window_end, keys..., cnt`` (and ``total``, the sum
     of ``sum_col``, when given). Windows are epoch-aligned and half-open.
     """
     keys = list(keys)
-    seg = window_segments(df, keys, time_col, size, slide, sum_col)
+    seg = window_segments(df, keys, time_col, size, slide, sum_col, min_window)
     out = _explode_windows(seg, keys, size, slide, unit_ms)
     cols = ["window_start", "window_end", *keys, "cnt"]
     if sum_col is not None:
@@ -125,13 +150,14 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], time_col: str | Column,
 
 
 def sliding_top_n(df: DataFrame, key: str, time_col: str | Column, size: int,
-                  slide: int, n: int, unit_ms: bool = False) -> DataFrame:
+                  slide: int, n: int, unit_ms: bool = False,
+                  min_window: Column | None = None) -> DataFrame:
     """Top ``n`` keys by row count in every sliding window holding a row.
 
     Order is count descending, then key ascending; ``rank`` counts from 1.
     Returns ``window_start, window_end, key, cnt, rank``.
     """
-    seg = window_segments(df, [key], time_col, size, slide)
+    seg = window_segments(df, [key], time_col, size, slide, min_window=min_window)
     chunk_len = size // slide
     stats = seg.groupBy(key, _CHUNK).agg(
         F.max("cnt").alias("max_cnt"),

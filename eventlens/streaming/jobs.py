@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from eventlens import __version__
 from eventlens.functions.columns import floor_to, seconds_ts, utc_day, ws_trim
 from eventlens.operators.sliding import first_open_window, sliding_counts, sliding_top_n
 from eventlens.plans.ads import CLICK_COLUMNS
@@ -39,9 +40,15 @@ SEQ_BLOCK = 1 << 16
 ARRIVAL_BLOCK_S = 3600
 
 
-def state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The job's folder for a given input, stable across runs."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def state_folder(spark: SparkSession, job: str, data_dir: str, state_dir: str | None = None) -> str:
+    """The job's folder: ``state_dir`` when given, else one under the checkpoint root.
+
+    The default is stable across runs for the same input folder and library
+    version, so a stopped job resumes where it left off.
+    """
+    if state_dir:
+        return state_dir.rstrip("/")
+    tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
     return job_dir(spark, job, tag)
 
 
@@ -94,8 +101,8 @@ def _feed_views(acc: DataFrame) -> DataFrame:
     return acc.where(F.col("behavior") == "pv")
 
 
-def _feed_job(spark, data_dir, job, finalize, horizon, columns) -> DataFrame:
-    job_state = state_folder(spark, job, data_dir)
+def _feed_job(spark, data_dir, job, finalize, horizon, columns, state_dir=None) -> DataFrame:
+    job_state = state_folder(spark, job, data_dir, state_dir)
     runner = ArrivalStream(spark, job_state, ["feed_ts", "feed_partition", "feed_offset"],
                            _feed_arrival_block(), "epoch_s", _feed_valid, finalize,
                            "_close", horizon, quarantine=_feed_quarantine, columns=columns)
@@ -105,7 +112,8 @@ def _feed_job(spark, data_dir, job, finalize, horizon, columns) -> DataFrame:
 
 
 def hot_items_stream(spark: SparkSession, data_dir: str, n: int = 3, size_s: int = HOUR,
-                     slide_s: int = 5) -> DataFrame:
+                     slide_s: int = 5,
+        state_dir: str | None = None) -> DataFrame:
     """Hot items from the behaviour feed as a stream; each window's ranking appended once final."""
     def finalize(acc: DataFrame) -> DataFrame:
         views = _feed_views(acc)
@@ -114,7 +122,7 @@ def hot_items_stream(spark: SparkSession, data_dir: str, n: int = 3, size_s: int
         return ranked.withColumn("_close", F.unix_seconds("window_end"))
 
     return _feed_job(spark, data_dir, "hot_items_stream", finalize, size_s + slide_s,
-                     ["window_start", "window_end", "item_id", "cnt", "rank"])
+                     ["window_start", "window_end", "item_id", "cnt", "rank"], state_dir)
 
 
 def _hourly_feed(acc: DataFrame) -> DataFrame:
@@ -124,7 +132,8 @@ def _hourly_feed(acc: DataFrame) -> DataFrame:
     return views.where(open_hour)
 
 
-def page_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_views_stream(spark: SparkSession, data_dir: str,
+        state_dir: str | None = None) -> DataFrame:
     """Hourly page views from the feed as a stream; late views dropped, hours appended once."""
     def finalize(acc: DataFrame) -> DataFrame:
         return _hourly_feed(acc).groupBy("_hs").agg(F.count(F.lit(1)).alias("pv")).select(
@@ -132,10 +141,11 @@ def page_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             "pv", (F.col("_hs") + F.lit(HOUR)).alias("_close"))
 
     return _feed_job(spark, data_dir, "page_views_stream", finalize, HOUR,
-                     ["window_start", "window_end", "pv"])
+                     ["window_start", "window_end", "pv"], state_dir)
 
 
-def unique_visitors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_visitors_stream(spark: SparkSession, data_dir: str,
+        state_dir: str | None = None) -> DataFrame:
     """Hourly distinct viewers from the feed as a stream; late views dropped."""
     def finalize(acc: DataFrame) -> DataFrame:
         return _hourly_feed(acc).groupBy("_hs").agg(F.countDistinct("user_id").alias("uv")).select(
@@ -143,16 +153,17 @@ def unique_visitors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             "uv", (F.col("_hs") + F.lit(HOUR)).alias("_close"))
 
     return _feed_job(spark, data_dir, "unique_visitors_stream", finalize, HOUR,
-                     ["window_start", "window_end", "uv"])
+                     ["window_start", "window_end", "uv"], state_dir)
 
 
-def ingest_behavior_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_behavior_feed_stream(spark: SparkSession, data_dir: str,
+        state_dir: str | None = None) -> DataFrame:
     """Decode the feed from its earliest offset into a day-partitioned table, once per message.
 
     Two exactly-once file sinks share the de-duplicated stream: typed rows
     (partitioned by UTC event day) and the quarantine (raw value and reason).
     """
-    base = state_folder(spark, "ingest_behavior_feed", data_dir)
+    base = state_folder(spark, "ingest_behavior_feed", data_dir, state_dir)
     parsed = parse_behavior_value(_feed_stream(spark, data_dir))
     rows = parsed.where(F.col("reason").isNull()).select(*FEED_COLUMNS) \
         .withColumn("day", utc_day(F.unix_seconds("ts")))
@@ -162,7 +173,8 @@ def ingest_behavior_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return out.select(*FEED_COLUMNS)
 
 
-def uv_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def uv_window_upsert(spark: SparkSession, data_dir: str,
+        state_dir: str | None = None) -> DataFrame:
     """Hourly distinct viewers kept in a table updated in place as the feed streams in.
 
     A streaming de-duplication of (hour, user) followed by a count per hour
@@ -170,7 +182,7 @@ def uv_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     overwrites just those hours' partitions of the table. Replaying a batch
     rewrites the same values.
     """
-    base = state_folder(spark, "uv_window_upsert", data_dir)
+    base = state_folder(spark, "uv_window_upsert", data_dir, state_dir)
     table = f"{base}/table"
     _use_rocksdb(spark)
     parsed = parse_behavior_value(_feed_stream(spark, data_dir))
@@ -194,7 +206,8 @@ def uv_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ marketing
 
 def marketing_by_channel_stream(spark: SparkSession, data_dir: str, size_ms: int = 3_600_000,
-                                slide_ms: int = 10_000) -> DataFrame:
+                                slide_ms: int = 10_000,
+        state_dir: str | None = None) -> DataFrame:
     """Marketing counts per channel and behaviour from the event table read as a stream."""
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.select("seq", "channel", "behavior", "epoch_ms")
@@ -205,7 +218,7 @@ def marketing_by_channel_stream(spark: SparkSession, data_dir: str, size_ms: int
                                 min_window=first_open_window("prior_max", size_ms, slide_ms))
         return counts.withColumn("_close", F.unix_millis("window_end"))
 
-    job_state = state_folder(spark, "marketing_by_channel_stream", data_dir)
+    job_state = state_folder(spark, "marketing_by_channel_stream", data_dir, state_dir)
     runner = ArrivalStream(spark, job_state, ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_ms",
                            prepare, finalize, "_close", size_ms + slide_ms,
                            columns=["window_start", "window_end", "channel", "behavior", "cnt"])
@@ -216,7 +229,8 @@ def marketing_by_channel_stream(spark: SparkSession, data_dir: str, size_ms: int
 
 # ------------------------------------------------------------ web server log
 
-def _log_job(spark, data_dir, job, finalize, horizon, columns, revisions=False) -> DataFrame:
+def _log_job(spark, data_dir, job, finalize, horizon, columns, revisions=False,
+             state_dir=None) -> DataFrame:
     def prepare(batch: DataFrame) -> DataFrame:
         parsed = parse_access_log(batch)
         return parsed.where(F.col("reason").isNull()).select(
@@ -225,7 +239,7 @@ def _log_job(spark, data_dir, job, finalize, horizon, columns, revisions=False)
     def quarantine(batch: DataFrame) -> DataFrame:
         return parse_access_log(batch).where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
 
-    job_state = state_folder(spark, job, data_dir)
+    job_state = state_folder(spark, job, data_dir, state_dir)
     runner = ArrivalStream(spark, job_state, ["line_no"], floor_to("line_no", SEQ_BLOCK), "epoch_s",
                            prepare, finalize, "_close", horizon, quarantine=quarantine,
                            columns=columns, revisions=revisions)
@@ -235,7 +249,8 @@ def _log_job(spark, data_dir, job, finalize, horizon, columns, revisions=False)
 
 
 def hot_urls_stream(spark: SparkSession, data_dir: str, n: int = 5, size_s: int = 600, slide_s: int = 5,
-                    disorder_s: int = 1, lateness_s: int = 60) -> DataFrame:
+                    disorder_s: int = 1, lateness_s: int = 60,
+        state_dir: str | None = None) -> DataFrame:
     """Hot URLs from the log as a stream; each window ranked once, after its lateness."""
     late = disorder_s + lateness_s
 
@@ -245,11 +260,12 @@ def hot_urls_stream(spark: SparkSession, data_dir: str, n: int = 5, size_s: int
         return ranked.withColumn("_close", F.unix_seconds("window_end") + F.lit(late))
 
     return _log_job(spark, data_dir, "hot_urls_stream", finalize, size_s + late + slide_s,
-                    ["window_start", "window_end", "url", "cnt", "rank"])
+                    ["window_start", "window_end", "url", "cnt", "rank"], state_dir=state_dir)
 
 
 def url_window_counts_late(spark: SparkSession, data_dir: str, size_s: int = 600, slide_s: int = 5,
-                           disorder_s: int = 1, lateness_s: int = 60) -> DataFrame:
+                           disorder_s: int = 1, lateness_s: int = 60,
+        state_dir: str | None = None) -> DataFrame:
     """Per-URL window counts accepting late requests for 60 s; revisions kept per batch."""
     late = disorder_s + lateness_s
 
@@ -259,12 +275,13 @@ def url_window_counts_late(spark: SparkSession, data_dir: str, size_s: int = 600
         return counts.withColumn("_close", F.unix_seconds("window_end") + F.lit(late))
 
     return _log_job(spark, data_dir, "url_window_counts_late", finalize, size_s + late + slide_s,
-                    ["window_start", "window_end", "url", "cnt"], revisions=True)
+                    ["window_start", "window_end", "url", "cnt"], revisions=True, state_dir=state_dir)
 
 
 # ------------------------------------------------------------ logins
 
-def login_fail_pattern_stream(spark: SparkSession, data_dir: str, disorder_s: int = 2) -> DataFrame:
+def login_fail_pattern_stream(spark: SparkSession, data_dir: str, disorder_s: int = 2,
+        state_dir: str | None = None) -> DataFrame:
     """Adjacent-failure alerts on login events read as a stream, 2 s of disorder tolerated."""
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.select("seq", "user_id", "ip", "event_type", "epoch_s")
@@ -275,7 +292,7 @@ def login_fail_pattern_stream(spark: SparkSession, data_dir: str, disorder_s: in
         alerts = adjacent_failures(on_time)
         return alerts.withColumn("_close", F.unix_seconds("last_fail_ts") + F.lit(disorder_s))
 
-    job_state = state_folder(spark, "login_fail_pattern_stream", data_dir)
+    job_state = state_folder(spark, "login_fail_pattern_stream", data_dir, state_dir)
     runner = ArrivalStream(spark, job_state, ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_s",
                            prepare, finalize, "_close", 2 * disorder_s + 2,
                            columns=["user_id", "first_seq", "last_seq", "first_fail_ts",
@@ -324,7 +341,8 @@ def _consecutive_state_fn(within_s: int, msg: str, idle_ms: int):
 
 
 def login_fail_consecutive_stream(spark: SparkSession, data_dir: str, within_s: int = 2,
-                                  idle_ms: int = 3_600_000) -> DataFrame:
+                                  idle_ms: int = 3_600_000,
+        state_dir: str | None = None) -> DataFrame:
     """Consecutive-failure alerts decided in arrival order as login events stream in.
 
     Per user the state is only the last failure (its seq and time); any
@@ -332,7 +350,7 @@ def login_fail_consecutive_stream(spark: SparkSession, data_dir: str, within_s:
     event arrived. Expiry runs on arrival time (the micro-batch time, which
     never goes back), so no event is ever dropped as late.
     """
-    base = state_folder(spark, "login_fail_consecutive_stream", data_dir)
+    base = state_folder(spark, "login_fail_consecutive_stream", data_dir, state_dir)
     _use_rocksdb(spark)
     logins = read_table_stream(spark, data_dir, "login_events") \
         .select("seq", "user_id", "epoch_s", ws_trim("event_type").alias("kind"),
@@ -346,7 +364,8 @@ def login_fail_consecutive_stream(spark: SparkSession, data_dir: str, within_s:
 
 # ------------------------------------------------------------ orders
 
-def order_timeout_stream(spark: SparkSession, data_dir: str, timeout_s: int = TIMEOUT_S) -> DataFrame:
+def order_timeout_stream(spark: SparkSession, data_dir: str, timeout_s: int = TIMEOUT_S,
+        state_dir: str | None = None) -> DataFrame:
     """Create-then-pay decisions on order events read as a stream with ascending event time."""
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.select("seq", "order_id", "event_type", "tx_id", "epoch_s")
@@ -356,7 +375,7 @@ def order_timeout_stream(spark: SparkSession, data_dir: str, timeout_s: int = TI
         decided = follow_create_with_pay(on_time, timeout_s)
         return decided.withColumn("_close", F.unix_seconds("create_ts") + F.lit(timeout_s))
 
-    job_state = state_folder(spark, "order_timeout_stream", data_dir)
+    job_state = state_folder(spark, "order_timeout_stream", data_dir, state_dir)
     runner = ArrivalStream(spark, job_state, ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_s",
                            prepare, finalize, "_close", timeout_s, split_col="status",
                            columns=["order_id", "create_seq", "create_ts", "pay_ts", "status"])
@@ -406,14 +425,15 @@ def _order_status_fn(timeout_s: int, grace_s: int):
 
 
 def order_payment_status_stream(spark: SparkSession, data_dir: str, timeout_s: int = TIMEOUT_S,
-                                grace: str = "30 minutes", grace_s: int = 1800) -> DataFrame:
+                                grace: str = "30 minutes", grace_s: int = 1800,
+        state_dir: str | None = None) -> DataFrame:
     """Order outcomes decided as order events stream in, payments allowed before creations.
 
     Per order the state is the earliest create and pay seen. Both known gives
     the outcome at once; a lone create is decided ``timeout + grace`` after
     it and a lone pay ``grace`` after it, by event time.
     """
-    base = state_folder(spark, "order_payment_status_stream", data_dir)
+    base = state_folder(spark, "order_payment_status_stream", data_dir, state_dir)
     _use_rocksdb(spark)
     events = read_table_stream(spark, data_dir, "order_events").select(
         "order_id", "epoch_s", ws_trim("event_type").alias("kind"), seconds_ts("epoch_s").alias("ts")) \
@@ -435,9 +455,10 @@ def _pay_receipt_streams(spark: SparkSession, data_dir: str, delay: str):
 
 
 def match_payments_stream(spark: SparkSession, data_dir: str, tolerance_s: int = 5,
-                          delay: str = "30 minutes") -> DataFrame:
+                          delay: str = "30 minutes",
+        state_dir: str | None = None) -> DataFrame:
     """The 5 s payment-receipt pairing as a stream-stream interval join."""
-    base = state_folder(spark, "match_payments_stream", data_dir)
+    base = state_folder(spark, "match_payments_stream", data_dir, state_dir)
     _use_rocksdb(spark)
     pays, rcpts = _pay_receipt_streams(spark, data_dir, delay)
     p, r = pays.alias("p"), rcpts.alias("r")
@@ -453,7 +474,8 @@ def match_payments_stream(spark: SparkSession, data_dir: str, tolerance_s: int =
 
 
 def reconcile_payments_stream(spark: SparkSession, data_dir: str, tolerance_s: int = 5,
-                              delay: str = "30 minutes") -> DataFrame:
+                              delay: str = "30 minutes",
+        state_dir: str | None = None) -> DataFrame:
     """Payment-receipt reconciliation over both streams, each side waiting for the other.
 
     The first payment and the first receipt of each transaction (within the
@@ -462,7 +484,7 @@ def reconcile_payments_stream(spark: SparkSession, data_dir: str, tolerance_s: i
     emitted unmatched. The outcome lands in one table partitioned by status:
     matched pairs and the two unmatched side outputs.
     """
-    base = state_folder(spark, "reconcile_payments_stream", data_dir)
+    base = state_folder(spark, "reconcile_payments_stream", data_dir, state_dir)
     _use_rocksdb(spark)
     pays, rcpts = _pay_receipt_streams(spark, data_dir, delay)
     p = pays.dropDuplicatesWithinWatermark(["tx_id"]).alias("p")
@@ -504,13 +526,14 @@ def _cap_fn():
     return fn
 
 
-def _capped_click_tables(spark: SparkSession, data_dir: str, cap: int, delay: str) -> str:
+def _capped_click_tables(spark: SparkSession, data_dir: str, cap: int, delay: str,
+                         state_dir: str | None = None) -> str:
     """Stream clicks through a per-(user, ad, UTC day) counter; keep positions up to cap + 1.
 
     Writes passing clicks and warnings (click number ``cap + 1``) as two
     tables under the job folder; returns the folder.
     """
-    base = state_folder(spark, "capped_clicks_stream", data_dir)
+    base = state_folder(spark, "capped_clicks_stream", data_dir, state_dir)
     _use_rocksdb(spark)
     clicks = read_table_stream(spark, data_dir, "ad_clicks") \
         .withColumn("day_s", floor_to("epoch_s", 86400)) \
@@ -533,17 +556,19 @@ def _capped_click_tables(spark: SparkSession, data_dir: str, cap: int, delay: st
 
 
 def click_blacklist_stream(spark: SparkSession, data_dir: str, cap: int = 100,
-                           delay: str = "15 minutes") -> DataFrame:
+                           delay: str = "15 minutes",
+        state_dir: str | None = None) -> DataFrame:
     """Click-spam warnings emitted as clicks stream in, one per user, ad and day."""
-    base = _capped_click_tables(spark, data_dir, cap, delay)
+    base = _capped_click_tables(spark, data_dir, cap, delay, state_dir)
     return spark.read.parquet(f"{base}/warnings").drop("batch")
 
 
 def ad_clicks_by_province_stream(spark: SparkSession, data_dir: str, cap: int = 100,
                                  delay: str = "15 minutes", size_s: int = HOUR,
-                                 slide_s: int = 5) -> DataFrame:
+                                 slide_s: int = 5,
+        state_dir: str | None = None) -> DataFrame:
     """Province counts of the clicks passing the streamed cap (warnings kept as a side table)."""
-    base = _capped_click_tables(spark, data_dir, cap, delay)
+    base = _capped_click_tables(spark, data_dir, cap, delay, state_dir)
     passing = spark.read.parquet(f"{base}/passing").drop("batch")
     kept = passing.select(ws_trim("province").alias("province"), "epoch_s")
     return sliding_counts(kept, ["province"], "epoch_s", size_s, slide_s)
@@ -551,9 +576,10 @@ def ad_clicks_by_province_stream(spark: SparkSession, data_dir: str, cap: int =
 
 # ------------------------------------------------------------ landing files
 
-def ingest_landing_csv_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_landing_csv_runs(spark: SparkSession, data_dir: str,
+        state_dir: str | None = None) -> DataFrame:
     """Land newly arrived CSV files into per-kind tables; earlier files are not reloaded."""
-    base = state_folder(spark, "ingest_landing_csv", data_dir)
+    base = state_folder(spark, "ingest_landing_csv", data_dir, state_dir)
     land_new_files(spark, read_table(spark, data_dir, "landing_lines"), base)
     return spark.read.parquet(f"{base}/records").select(*LANDING_OUTPUT)
 

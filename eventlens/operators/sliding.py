@@ -157,24 +157,23 @@ def sliding_top_n(df: DataFrame, key: str, time_col: str | Column, size: int,
     Order is count descending, then key ascending; ``rank`` counts from 1.
     Returns ``window_start, window_end, key, cnt, rank``.
     """
-    seg = window_segments(df, [key], time_col, size, slide, min_window=min_window)
+    seg = window_segments(df.where(F.col(key).isNotNull()), [key], time_col, size, slide,
+                          min_window=min_window)
     chunk_len = size // slide
-    stats = seg.groupBy(key, _CHUNK).agg(
-        F.max("cnt").alias("max_cnt"),
-        F.min("cnt").alias("min_cnt"),
-        F.sum(F.col("seg_to") - F.col("seg_from")).alias("covered"),
-    )
+    # per (key, chunk) extremes, computed on the segments' own partitioning
+    per_key = Window.partitionBy(key, _CHUNK)
+    seg = seg.select(
+        "*", F.max("cnt").over(per_key).alias("max_cnt"), F.min("cnt").over(per_key).alias("min_cnt"),
+        F.sum(F.col("seg_to") - F.col("seg_from")).over(per_key).alias("covered"))
     # N keys present through the whole chunk with at least T rows each put
     # every key whose maximum in the chunk is below T out of the top N.
-    full = stats.where(F.col("covered") == F.lit(chunk_len))
+    full = seg.where(F.col("covered") == F.lit(chunk_len)).select(key, _CHUNK, "min_cnt").distinct()
     by_floor = Window.partitionBy(_CHUNK).orderBy(F.col("min_cnt").desc())
     floors = (full.withColumn("_r", F.row_number().over(by_floor))
               .where(F.col("_r") == F.lit(n))
               .select(_CHUNK, F.col("min_cnt").alias("_floor")))
-    keep = (stats.join(floors, _CHUNK, "left")
-            .where(F.col("max_cnt") >= F.coalesce(F.col("_floor"), F.lit(0)))
-            .select(key, _CHUNK))
-    survivors = seg.join(keep, [key, _CHUNK], "left_semi")
+    survivors = seg.join(floors, _CHUNK, "left") \
+        .where(F.col("max_cnt") >= F.coalesce(F.col("_floor"), F.lit(0)))
     exploded = _explode_windows(survivors, [key], size, slide, unit_ms)
     rank_w = Window.partitionBy(_CHUNK, _K).orderBy(F.col("cnt").desc(), F.col(key).asc())
     ranked = exploded.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= n)

@@ -36,6 +36,11 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
         *MESSAGE_KEY, "feed_ts", "value", "reason")
 
 
+def behavior_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue messages that do not decode, once each, with the raw value and a reason."""
+    return feed_rejects(read_table(spark, data_dir, "behavior_feed"))
+
+
 def ingest_behavior_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed behaviour rows decoded once per queue message."""
     return decode_feed(read_table(spark, data_dir, "behavior_feed"))
@@ -86,6 +91,12 @@ def ingest_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_landing(read_table(spark, data_dir, "landing_lines"))
 
 
+def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV lines that do not parse: line_no, file_name, the line and a reason."""
+    return rejected_rows(parse_landing_line(read_table(spark, data_dir, "landing_lines"))) \
+        .select("line_no", "file_name", "line", "reason")
+
+
 def land_new_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> int:
     """Parse only files not landed before, appending each kind to its own table.
 
@@ -163,13 +174,10 @@ def publish_behavior_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def send_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = "hotitems") -> None:
-    """Write ``key``/``value`` messages to a Kafka topic with Spark's Kafka sink.
+    """Publish the messages to a Kafka topic (see :mod:`eventlens.sources.kafka`)."""
+    from eventlens.sources.kafka import write_to_kafka
 
-    Needs the ``spark-sql-kafka`` package on the cluster's classpath.
-    """
-    (messages.write.format("kafka")
-     .option("kafka.bootstrap.servers", bootstrap_servers)
-     .option("topic", topic).save())
+    write_to_kafka(messages, bootstrap_servers, topic)
 
 
 PUBLISH_BEHAVIOR_FEED_SQL = """

@@ -96,3 +96,20 @@ def test_order_merge_job_resumes(spark, state_dir):
     assert again.select("updated_at").distinct().count() >= 1
     assert first.exceptAll(again.drop("updated_at")).count() == 0
     assert first.exceptAll(orders.order_payment_status(spark, d)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quarantines_complete_the_inputs(spark, folder):
+    from eventlens.plans import ingest, urls
+
+    d = f"{data_root()}/{folder}"
+    feed = spark.read.parquet(f"{d}/behavior_feed.parquet")
+    distinct = feed.select("topic", "feed_partition", "feed_offset").distinct().count()
+    good = ingest.ingest_behavior_feed(spark, d).count()
+    bad = ingest.behavior_feed_quarantine(spark, d)
+    assert good + bad.count() == distinct
+    assert bad.where("reason IS NULL").count() == 0
+    lines = spark.read.parquet(f"{d}/landing_lines.parquet").count()
+    assert ingest.ingest_landing_csv(spark, d).count() + ingest.landing_quarantine(spark, d).count() == lines
+    log = spark.read.parquet(f"{d}/access_log.parquet").count()
+    assert urls.ingest_access_log(spark, d).count() + urls.access_log_rejects(spark, d).count() == log

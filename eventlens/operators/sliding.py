@@ -103,23 +103,19 @@ def window_segments(df: DataFrame, keys: Sequence[str], time_col: str | Column,
         )).alias("_d"),
     ).select(*keys, _CHUNK, F.col("_d.k").alias(_K), F.col("_d.dc").alias("dc"),
              *([F.col("_d.ds").alias("ds")] if sum_col is not None else []))
-    # 3. merge coinciding change points and integrate them within each chunk;
-    #    hash partitioning on (keys, chunk) serves both the merge and the window
-    merged_aggs = [F.sum("dc").alias("dc")]
-    if sum_col is not None:
-        merged_aggs.append(F.sum("ds").alias("ds"))
-    merged = (changes.repartition(*keys, _CHUNK)
-              .groupBy(*keys, _CHUNK, _K).agg(*merged_aggs))
+    # 3. integrate the change points within each (key, chunk). Coinciding
+    #    points need no merge: only the last of a tie carries the full running
+    #    sum and a following point; the others give empty segments.
     w = Window.partitionBy(*keys, _CHUNK).orderBy(_K)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seg = merged.select(
+    seg = changes.repartition(*keys, _CHUNK).select(
         *keys, _CHUNK,
         F.col(_K).alias("seg_from"),
         F.lead(_K).over(w).alias("seg_to"),
         F.sum("dc").over(running).alias("cnt"),
         *([F.sum("ds").over(running).alias("total")] if sum_col is not None else []),
     )
-    return seg.where(F.col("seg_to").isNotNull() & (F.col("cnt") > 0))
+    return seg.where((F.col("seg_to") > F.col("seg_from")) & (F.col("cnt") > 0))
 
 
 def _explode_windows(seg: DataFrame, keys: Sequence[str], size: int, slide: int,

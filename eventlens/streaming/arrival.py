@@ -110,15 +110,31 @@ class ArrivalStream:
         return acc
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # the micro-batch feeds several writes: keep it instead of recomputing
+        # its source scan and stateful operators for each of them
+        batch = batch.persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         prev = self._max_before(batch_id)
+        if batch.isEmpty():
+            spark.createDataFrame([(prev,)], "max_time BIGINT") \
+                .write.mode("overwrite").parquet(f"{self.marks_path}/batch={batch_id}")
+            return
         if self.quarantine is not None:
             self.quarantine(batch).write.mode("overwrite") \
                 .parquet(f"{self.state_dir}/quarantine/batch={batch_id}")
         rows = self.prepare(batch)
         annotated = annotate_prior_max(rows, self.order, self.block, self.time_col, prev, self.counts)
-        annotated.write.mode("overwrite").parquet(f"{self.accepted_path}/batch={batch_id}")
-        timed = rows if self.counts is None else rows.where(self.counts)
+        batch_path = f"{self.accepted_path}/batch={batch_id}"
+        annotated.write.mode("overwrite").parquet(batch_path)
+        # the batch's own maximum, from the stored records (no second pass over the source)
+        stored = spark.read.parquet(batch_path)
+        timed = stored if self.counts is None else stored.where(self.counts)
         batch_max = timed.agg(F.max(self.time_col).alias("m")).first()["m"]
         new_max = max(x for x in (prev, batch_max) if x is not None) \
             if (prev is not None or batch_max is not None) else None

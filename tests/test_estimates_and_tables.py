@@ -113,3 +113,19 @@ def test_quarantines_complete_the_inputs(spark, folder):
     assert ingest.ingest_landing_csv(spark, d).count() + ingest.landing_quarantine(spark, d).count() == lines
     log = spark.read.parquet(f"{d}/access_log.parquet").count()
     assert urls.ingest_access_log(spark, d).count() + urls.access_log_rejects(spark, d).count() == log
+
+
+def test_partitioned_writers(spark, tmp_path):
+    from eventlens.plans import urls
+
+    d = f"{data_root()}/sf0.001"
+    out = str(tmp_path / "distinct")
+    rows = items.distinct_behavior_rows(spark, d)
+    items.write_distinct_behavior(rows, out)
+    back = spark.read.parquet(out)
+    assert back.count() == rows.count()
+    assert back.where(F.col("day") != F.to_date(F.timestamp_seconds("epoch_s"))).count() == 0
+    log_out = str(tmp_path / "log")
+    urls.write_access_log(spark, d, log_out)
+    assert spark.read.parquet(f"{log_out}/requests").count() == urls.ingest_access_log(spark, d).count()
+    assert spark.read.parquet(f"{log_out}/rejects").count() == urls.access_log_rejects(spark, d).count()

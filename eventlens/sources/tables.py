@@ -8,6 +8,7 @@ the same table agree and a drifting file fails loudly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "user_behavior": "user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, epoch_s BIGINT",
@@ -46,3 +47,22 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(data_dir, name)
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless text logs, one record per line: ``file_name, line``.
+
+    For raw files (server logs, CSV drops) before they become tables; the
+    parsers in :mod:`eventlens.sources.parsers` take the ``line`` column.
+    """
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"),
+                                        F.col("value").alias("line"))
+
+
+def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New text files under ``path`` as a stream of ``file_name, line``."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path).select(F.col("_metadata.file_path").alias("file_name"),
+                                    F.col("value").alias("line"))

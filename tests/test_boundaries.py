@@ -234,3 +234,15 @@ def test_publish_round_trip(spark, tables):
     d = tables(user_behavior=[(7, 501, 12, "pv", T0), (8, 502, None, "buy", T0)])
     values = sorted(r.value for r in ingest.publish_behavior_feed(spark, d).collect())
     assert values == ["7,501,12,pv,1795392000", "8,502,,buy,1795392000"]
+
+
+def test_text_logs_read_and_parse(spark, tmp_path):
+    from eventlens.sources.parsers import parse_access_log, valid_rows
+    from eventlens.sources.tables import read_lines
+
+    log = tmp_path / "logs" / "access.log"
+    log.parent.mkdir()
+    # made-up log lines for the test
+    log.write_text("10.0.0.1 - - 23/11/2026:00:00:03 +0000 GET /a\nbroken line\n")
+    parsed = valid_rows(parse_access_log(read_lines(spark, str(log.parent))))
+    assert [(r.ip, r.url) for r in parsed.collect()] == [("10.0.0.1", "/a")]

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import utc_day
 from eventlens.sources.parsers import (LANDING_COLUMNS, parse_behavior_value, parse_landing_line,
                                        rejected_rows, valid_rows)
 from eventlens.sources.tables import read_table
@@ -71,12 +70,6 @@ FROM valid
 """
 
 
-def write_feed_rows(rows: DataFrame, path: str) -> None:
-    """Append typed rows to a table partitioned by UTC event day."""
-    (rows.withColumn("day", utc_day(F.unix_seconds("ts")))
-     .write.mode("append").partitionBy("day").parquet(path))
-
-
 # ------------------------------------------------------------------ landing
 
 LANDING_OUTPUT = ["line_no", "kind", *LANDING_COLUMNS, "ts"]
@@ -98,26 +91,32 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_new_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> int:
-    """Parse only files not landed before, appending each kind to its own table.
-
-    Landed file names are recorded in ``out_dir/_files``; a file already
-    there is skipped, so each run picks up new files only. Bad lines go to
-    ``out_dir/quarantine``. Returns the number of newly landed files.
+    """Parse only files not landed before, writing each kind to its own table.
+
+    Output folders are keyed by kind and then by landed file, and written
+    with dynamic partition overwrite: landing a file again (after a failure
+    between the writes, say) replaces its rows instead of adding them. Landed
+    file names are recorded last in ``out_dir/_files`` so the next run skips
+    them. Bad lines go to ``out_dir/quarantine``, also keyed by file.
+    Returns the number of newly landed files.
     """
     jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/_files")
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(jpath):
         lines = lines.join(spark.read.parquet(f"{out_dir}/_files"), "file_name", "left_anti")
-    parsed = parse_landing_line(lines).cache()
+    file_key = F.regexp_replace(F.col("file_name"), "[^A-Za-z0-9_.-]", "_")
+    parsed = parse_landing_line(lines).withColumn("file_key", file_key).cache()
     try:
         files = parsed.select("file_name").distinct()
         n_files = files.count()
         if n_files == 0:
             return 0
-        good = valid_rows(parsed).select(*LANDING_OUTPUT)
-        good.write.mode("append").partitionBy("kind").parquet(f"{out_dir}/records")
-        rejected_rows(parsed).select("line_no", "file_name", "line", "reason") \
-            .write.mode("append").parquet(f"{out_dir}/quarantine")
+        (valid_rows(parsed).select(*LANDING_OUTPUT, "file_key").repartition("kind", "file_key")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("kind", "file_key").parquet(f"{out_dir}/records"))
+        (rejected_rows(parsed).select("line_no", "file_name", "line", "reason", "file_key")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_key").parquet(f"{out_dir}/quarantine"))
         files.write.mode("append").parquet(f"{out_dir}/_files")
         return n_files
     finally:

@@ -129,3 +129,24 @@ def test_partitioned_writers(spark, tmp_path):
     urls.write_access_log(spark, d, log_out)
     assert spark.read.parquet(f"{log_out}/requests").count() == urls.ingest_access_log(spark, d).count()
     assert spark.read.parquet(f"{log_out}/rejects").count() == urls.access_log_rejects(spark, d).count()
+
+
+def test_landing_skips_landed_files_and_never_duplicates(spark, tmp_path):
+    import shutil
+
+    from eventlens.plans import ingest
+
+    d = f"{data_root()}/sf0.001"
+    lines = spark.read.parquet(f"{d}/landing_lines.parquet")
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    first = lines.where(F.col("file_name").isin(names[: len(names) // 2]))
+    out = str(tmp_path / "landing")
+    assert ingest.land_new_files(spark, first, out) == len(names) // 2
+    # a run that wrote its records but stopped before recording the landed files
+    shutil.rmtree(f"{out}/_files")
+    assert ingest.land_new_files(spark, lines, out) == len(names)
+    assert ingest.land_new_files(spark, lines, out) == 0
+    landed = spark.read.parquet(f"{out}/records").select(*ingest.LANDING_OUTPUT)
+    expected = ingest.parse_landing(lines)
+    assert landed.count() == expected.count()
+    assert landed.exceptAll(expected).count() == 0

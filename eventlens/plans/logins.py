@@ -18,7 +18,7 @@ from eventlens.operators.sequence import with_previous, with_running_max
 from eventlens.sources.tables import read_table
 
 SEQ_BLOCK = 1 << 16
-TIME_BLOCK_S = 3600
+TIME_BLOCK_S = 60
 ALERT_COLUMNS = ["user_id", "first_seq", "last_seq", "first_fail_ts", "last_fail_ts", "msg"]
 
 

@@ -36,8 +36,8 @@ from eventlens.sources.tables import read_table, read_table_stream
 from eventlens.streaming.arrival import ArrivalStream
 
 HOUR = 3600
-SEQ_BLOCK = 1 << 16
-ARRIVAL_BLOCK_S = 3600
+SEQ_BLOCK = 1 << 20
+ARRIVAL_BLOCK_S = 60
 
 
 def state_folder(spark: SparkSession, job: str, data_dir: str, state_dir: str | None = None) -> str:

@@ -23,12 +23,24 @@ SCHEMAS = {
 }
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC.
+
+    Parsed log times, calendar days and hours are UTC throughout; time-zone
+    aware expressions take the session zone when a plan is built, so every
+    reader pins it before building one.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of one table; column pruning and filters reach the scan."""
+    use_utc(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -42,6 +54,7 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     The path is given as a glob so that both a single Parquet file and a
     folder of part files can be followed.
     """
+    use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -55,12 +68,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     For raw files (server logs, CSV drops) before they become tables; the
     parsers in :mod:`eventlens.sources.parsers` take the ``line`` column.
     """
+    use_utc(spark)
     return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"),
                                         F.col("value").alias("line"))
 
 
 def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New text files under ``path`` as a stream of ``file_name, line``."""
+    use_utc(spark)
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -15,10 +15,10 @@ then derived as a piecewise-constant function of the window index:
   ``[k_from, k_to)`` over which the key's count is constant.
 
 Full window counts explode the segments (one output row per window and key,
-no further aggregation). Top-N rankings first prune, per chunk, every key
-whose largest count in the chunk is below the N-th largest count that N
-keys hold through the whole chunk; only the survivors are exploded and
-ranked. Both steps are exact.
+no further aggregation). Top-N rankings first prune, per chunk, every
+segment whose count is below the N-th largest count that N keys hold
+through the whole chunk; only the survivors are exploded and ranked. Both
+steps are exact.
 """
 
 from __future__ import annotations
@@ -159,17 +159,17 @@ def sliding_top_n(df: DataFrame, key: str, time_col: str | Column, size: int,
     # per (key, chunk) extremes, computed on the segments' own partitioning
     per_key = Window.partitionBy(key, _CHUNK)
     seg = seg.select(
-        "*", F.max("cnt").over(per_key).alias("max_cnt"), F.min("cnt").over(per_key).alias("min_cnt"),
+        "*", F.min("cnt").over(per_key).alias("min_cnt"),
         F.sum(F.col("seg_to") - F.col("seg_from")).over(per_key).alias("covered"))
     # N keys present through the whole chunk with at least T rows each put
-    # every key whose maximum in the chunk is below T out of the top N.
+    # every segment counting fewer than T rows out of the top N of its windows.
     full = seg.where(F.col("covered") == F.lit(chunk_len)).select(key, _CHUNK, "min_cnt").distinct()
     by_floor = Window.partitionBy(_CHUNK).orderBy(F.col("min_cnt").desc())
     floors = (full.withColumn("_r", F.row_number().over(by_floor))
               .where(F.col("_r") == F.lit(n))
               .select(_CHUNK, F.col("min_cnt").alias("_floor")))
     survivors = seg.join(floors, _CHUNK, "left") \
-        .where(F.col("max_cnt") >= F.coalesce(F.col("_floor"), F.lit(0)))
+        .where(F.col("cnt") >= F.coalesce(F.col("_floor"), F.lit(0)))
     exploded = _explode_windows(survivors, [key], size, slide, unit_ms)
     rank_w = Window.partitionBy(_CHUNK, _K).orderBy(F.col("cnt").desc(), F.col(key).asc())
     ranked = exploded.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= n)

@@ -88,3 +88,28 @@ def with_following_min(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     joined = local.join(carry, [*keys, _BLK], "left")
     result = F.least(F.col("_local"), F.col("_carry"))
     return joined.withColumn(out_col, result).drop(_BLK, "_v", "_local", "_carry")
+
+
+# Keys with more rows than this get fine time blocks. Their number is at most
+# (rows / HEAVY_ROWS), which bounds the broadcast list of heavy keys.
+HEAVY_ROWS = 1_000_000
+
+
+def with_time_block(df: DataFrame, keys: Sequence[str], time_col: str, coarse: int, fine: int,
+                    out_col: str = "_tblk", heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """Add a time block for :func:`with_previous` and friends, finer for heavy keys.
+
+    Most keys are cut into ``coarse`` blocks; a key with more than
+    ``heavy_rows`` rows is cut into ``fine`` ones, so its rows spread over
+    many more tasks. Heavy keys are found with a map-side combined count and
+    joined back as a broadcast list whose size is bounded by
+    ``rows / heavy_rows``.
+    """
+    keys = list(keys)
+    heavy = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") > F.lit(heavy_rows))
+             .select(*keys, F.lit(True).alias("_heavy")))
+    step = F.when(F.col("_heavy"), F.lit(fine)).otherwise(F.lit(coarse))
+    t = F.col(time_col)
+    return (df.join(F.broadcast(heavy), keys, "left")
+            .withColumn(out_col, t - F.pmod(t, step)).drop("_heavy"))

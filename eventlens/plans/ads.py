@@ -94,6 +94,13 @@ def ad_clicks_by_province_outputs(spark: SparkSession, data_dir: str, cap: int =
     return count_province_clicks(capped_clicks(clicks, cap)), blacklist_warnings(clicks, cap)
 
 
+def write_province_counts(spark: SparkSession, data_dir: str, out_dir: str, cap: int = 100) -> None:
+    """Write the capped province counts and, in their own folder, the click warnings."""
+    counts, warnings = ad_clicks_by_province_outputs(spark, data_dir, cap)
+    counts.write.mode("overwrite").parquet(f"{out_dir}/province_counts")
+    warnings.write.mode("overwrite").parquet(f"{out_dir}/warnings")
+
+
 AD_CLICKS_BY_PROVINCE_SQL = f"""
 WITH {_NUMBERED_SQL}
 SELECT make_timestamp(k * 5 * 1000000) AS window_start,

@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import floor_to, hour_bounds, ratio, seconds_ts, utc_day, ws_trim
-from eventlens.operators.sequence import with_previous, with_running_max
+from eventlens.functions.columns import floor_to, hour_bounds, ratio, seconds_ts, ws_trim
+from eventlens.operators.sequence import with_previous, with_running_max, with_time_block
 from eventlens.sources.tables import read_table
 
 SEQ_BLOCK = 1 << 16
 TIME_BLOCK_S = 60
+HEAVY_TIME_BLOCK_S = 1
 ALERT_COLUMNS = ["user_id", "first_seq", "last_seq", "first_fail_ts", "last_fail_ts", "msg"]
 
 
@@ -26,6 +27,11 @@ def _typed(logins: DataFrame) -> DataFrame:
     return logins.select("seq", "user_id", "epoch_s", ws_trim("event_type").alias("kind"))
 
 
+def _blocked(typed: DataFrame) -> DataFrame:
+    """Event-time blocks per user: minutes, or seconds for very active users."""
+    return with_time_block(typed, ["user_id"], "epoch_s", TIME_BLOCK_S, HEAVY_TIME_BLOCK_S)
+
+
 def consecutive_failures(logins: DataFrame, within_s: int = 2,
                          msg: str = "login fail in 2 seconds.") -> DataFrame:
     """Fail directly after a fail of the same user in arrival order, stamped < prev + 2 s.
@@ -61,8 +67,8 @@ FROM p WHERE kind = 'fail' AND pk = 'fail' AND epoch_s < pe + 2
 
 def adjacent_failures(logins: DataFrame, within_s: int = 2, msg: str = "login fail!") -> DataFrame:
     """Two strictly adjacent failures of a user in (epoch_s, seq) order, < 2 s apart."""
-    t = _typed(logins)
-    prev = with_previous(t, ["user_id"], ["epoch_s", "seq"], floor_to("epoch_s", TIME_BLOCK_S),
+    t = _blocked(_typed(logins))
+    prev = with_previous(t, ["user_id"], ["epoch_s", "seq"], F.col("_tblk"),
                          ["seq", "epoch_s", "kind"])
     hit = prev.where((F.col("kind") == "fail") & (F.col("prev_kind") == "fail")
                      & (F.col("epoch_s") - F.col("prev_epoch_s") < F.lit(within_s)))
@@ -94,14 +100,12 @@ def failure_bursts(logins: DataFrame, threshold: int = 2, span_s: int = 2) -> Da
     every run is folded independently with a JVM-side ``aggregate`` over its
     sorted rows.
     """
-    t = _typed(logins)
-    prev = with_previous(t, ["user_id"], ["epoch_s", "seq"], floor_to("epoch_s", TIME_BLOCK_S),
-                         ["epoch_s"])
+    t = _blocked(_typed(logins))
+    prev = with_previous(t, ["user_id"], ["epoch_s", "seq"], F.col("_tblk"), ["epoch_s"])
     starts = F.when(F.col("prev_epoch_s").isNull()
                     | (F.col("epoch_s") - F.col("prev_epoch_s") > F.lit(span_s)),
                     F.struct(F.col("epoch_s"), F.col("seq")))
-    runs = with_running_max(prev, ["user_id"], ["epoch_s", "seq"],
-                            floor_to("epoch_s", TIME_BLOCK_S), starts, "_run")
+    runs = with_running_max(prev, ["user_id"], ["epoch_s", "seq"], F.col("_tblk"), starts, "_run")
     grouped = runs.groupBy("user_id", "_run").agg(
         F.sort_array(F.collect_list(F.struct("epoch_s", "seq", (F.col("kind") == "fail").alias("f"))))
         .alias("_rows"))

@@ -14,8 +14,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import floor_to, seconds_ts, utc_day, ws_trim
-from eventlens.operators.sequence import with_following_min
+from eventlens.functions.columns import seconds_ts, utc_day, ws_trim
+from eventlens.operators.sequence import with_following_min, with_time_block
 from eventlens.session import job_dir
 from eventlens.sources.tables import read_table
 
@@ -37,10 +37,10 @@ def follow_create_with_pay(orders: DataFrame, timeout_s: int = TIMEOUT_S) -> Dat
     Paid when that pay is less than ``timeout_s`` after the create, else a
     timeout with no pay time. A lone pay gives nothing.
     """
-    o = orders.select("seq", "order_id", "epoch_s", _kind().alias("kind"))
+    o = with_time_block(orders.select("seq", "order_id", "epoch_s", _kind().alias("kind")),
+                        ["order_id"], "epoch_s", TIME_BLOCK_S, 1)
     pay_key = F.when(F.col("kind") == "pay", F.struct(F.col("epoch_s"), F.col("seq")))
-    nxt = with_following_min(o, ["order_id"], ["epoch_s", "seq"], floor_to("epoch_s", TIME_BLOCK_S),
-                             pay_key, "_next_pay")
+    nxt = with_following_min(o, ["order_id"], ["epoch_s", "seq"], F.col("_tblk"), pay_key, "_next_pay")
     creates = nxt.where(F.col("kind") == "create")
     in_time = F.col("_next_pay").isNotNull() & \
         (F.col("_next_pay.epoch_s") - F.col("epoch_s") < F.lit(timeout_s))
@@ -106,6 +106,13 @@ def split_paid(status: DataFrame) -> tuple[DataFrame, DataFrame]:
     return status.where(paid), status.where(~paid)
 
 
+def write_paid_and_timeouts(status: DataFrame, out_dir: str) -> None:
+    """Write paid orders to ``out_dir/paid`` and every other outcome to ``out_dir/timeout``."""
+    paid, rest = split_paid(status)
+    paid.write.mode("overwrite").parquet(f"{out_dir}/paid")
+    rest.write.mode("overwrite").parquet(f"{out_dir}/timeout")
+
+
 _MINIMA_SQL = """
 m AS (
   SELECT order_id,

@@ -150,3 +150,24 @@ def test_landing_skips_landed_files_and_never_duplicates(spark, tmp_path):
     expected = ingest.parse_landing(lines)
     assert landed.count() == expected.count()
     assert landed.exceptAll(expected).count() == 0
+
+
+def test_side_outputs(spark, tmp_path):
+    from eventlens.plans import ads, payments
+    from eventlens.sources.sinks import write_outputs
+
+    d = f"{data_root()}/sf0.001"
+    out = str(tmp_path / "ads")
+    ads.write_province_counts(spark, d, out)
+    assert spark.read.parquet(f"{out}/warnings").count() == ads.click_blacklist(spark, d).count()
+    status = orders.order_payment_status(spark, d)
+    orders.write_paid_and_timeouts(status, str(tmp_path / "orders"))
+    paid = spark.read.parquet(str(tmp_path / "orders" / "paid"))
+    rest = spark.read.parquet(str(tmp_path / "orders" / "timeout"))
+    assert paid.where("status <> 'payed successfully'").count() == 0
+    assert paid.count() + rest.count() == status.count()
+    rec = payments.reconcile_payments(spark, d)
+    write_outputs(rec, str(tmp_path / "rec"))
+    for s in ("matched", "unmatched_pay", "unmatched_receipt"):
+        part = spark.read.parquet(str(tmp_path / "rec" / f"status={s}"))
+        assert part.count() == rec.where(F.col("status") == s).count()

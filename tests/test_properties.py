@@ -84,3 +84,19 @@ def test_blocked_previous_row_and_running_max(spark, rows, block):
         assert run[i] == best.get(k)
         last[k] = t
         best[k] = t if k not in best else max(best[k], t)
+
+
+def test_heavy_keys_get_fine_blocks_and_same_answers(spark):
+    from eventlens.operators.sequence import with_time_block
+
+    rows = [(1, i, i * 7) for i in range(40)] + [(2, 100 + i, i * 50) for i in range(5)]
+    df = spark.createDataFrame(rows, "key INT, seq BIGINT, t BIGINT")
+    blocked = with_time_block(df, ["key"], "t", 3600, 1, heavy_rows=10)
+    blocks = {(r.key, r.t): r._tblk for r in blocked.collect()}
+    assert all(blocks[(1, t)] == t for (k, t) in blocks if k == 1)
+    assert all(blocks[(2, t)] == t - t % 3600 for (k, t) in blocks if k == 2)
+    prev = {r.seq: r.prev_t for r in with_previous(blocked, ["key"], ["t", "seq"], F.col("_tblk"), ["t"]).collect()}
+    last = {}
+    for k, s, t in sorted(rows, key=lambda r: (r[0], r[2], r[1])):
+        assert prev[s] == last.get(k)
+        last[k] = t

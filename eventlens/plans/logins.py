@@ -96,14 +96,17 @@ def failure_bursts(logins: DataFrame, threshold: int = 2, span_s: int = 2) -> Da
     """Failure spans of ``span_s`` seconds opened by a failure, cancelled by any other event.
 
     A user's rows split into runs wherever two neighbours (in (epoch_s, seq)
-    order) are more than ``span_s`` apart; no span can cross such a gap, so
-    every run is folded independently with a JVM-side ``aggregate`` over its
-    sorted rows.
+    order) are more than ``span_s`` apart, and after every row that is not a
+    failure: no span crosses such a gap, and any other event leaves no span
+    open. Every run is folded independently with a JVM-side ``aggregate``
+    over its sorted rows, so only an unbroken series of failures less than
+    ``span_s`` apart forms one group.
     """
     t = _blocked(_typed(logins))
-    prev = with_previous(t, ["user_id"], ["epoch_s", "seq"], F.col("_tblk"), ["epoch_s"])
+    prev = with_previous(t, ["user_id"], ["epoch_s", "seq"], F.col("_tblk"), ["epoch_s", "kind"])
     starts = F.when(F.col("prev_epoch_s").isNull()
-                    | (F.col("epoch_s") - F.col("prev_epoch_s") > F.lit(span_s)),
+                    | (F.col("epoch_s") - F.col("prev_epoch_s") > F.lit(span_s))
+                    | (F.col("prev_kind") != F.lit("fail")),
                     F.struct(F.col("epoch_s"), F.col("seq")))
     runs = with_running_max(prev, ["user_id"], ["epoch_s", "seq"], F.col("_tblk"), starts, "_run")
     grouped = runs.groupBy("user_id", "_run").agg(

@@ -100,3 +100,41 @@ def test_heavy_keys_get_fine_blocks_and_same_answers(spark):
     for k, s, t in sorted(rows, key=lambda r: (r[0], r[2], r[1])):
         assert prev[s] == last.get(k)
         last[k] = t
+
+
+def brute_bursts(rows, threshold=2, span=2):
+    """The span state machine walked row by row, per user, in (time, seq) order."""
+    out = []
+    by_user = {}
+    for seq, (user, kind, t) in enumerate(rows):
+        by_user.setdefault(user, []).append((t, seq, kind))
+    for user, events in by_user.items():
+        open_, t0, cnt, last = False, 0, 0, 0
+        for t, _, kind in sorted(events):
+            if open_ and t > t0 + span:
+                if cnt >= threshold:
+                    out.append((user, t0, last, cnt))
+                open_ = False
+            if open_:
+                if kind == "fail":
+                    cnt, last = cnt + 1, t
+                else:
+                    open_ = False
+            elif kind == "fail":
+                open_, t0, cnt, last = True, t, 1, t
+        if open_ and cnt >= threshold:
+            out.append((user, t0, last, cnt))
+    return sorted(out)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 2), st.sampled_from(["fail", "fail", "success", "FAIL"]),
+                               st.integers(0, 30)), min_size=1, max_size=60))
+def test_failure_bursts_equal_state_machine(spark, rows):
+    from eventlens.plans.logins import failure_bursts
+
+    df = spark.createDataFrame([(i, u, "10.0.0.1", k, t) for i, (u, k, t) in enumerate(rows)],
+                               "seq BIGINT, user_id BIGINT, ip STRING, event_type STRING, epoch_s BIGINT")
+    got = sorted((r.user_id, int(r.first_fail_ts.timestamp()), int(r.last_fail_ts.timestamp()), r.fail_count)
+                 for r in failure_bursts(df).collect())
+    assert got == brute_bursts(rows)

@@ -63,8 +63,10 @@ def unique_visitors_bitmap(spark: SparkSession, data_dir: str, bits: int = 1 <<
     """
     v = views(read_table(spark, data_dir, "user_behavior"))
     start, end = hour_bounds("epoch_s")
+    # each (hour, viewer) once, so the per-character hash runs once per viewer and hour
+    viewers = v.select(start, end, "user_id").distinct()
     off = polynomial_offset("user_id", bits)
-    buckets = (v.select(start, end, off.alias("_off"))
+    buckets = (viewers.select("window_start", "window_end", off.alias("_off"))
                .groupBy("window_start", "window_end",
                         F.bitmap_bucket_number("_off").alias("_bucket"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_off")).alias("_bm")))

@@ -302,63 +302,78 @@ def login_fail_pattern_stream(spark: SparkSession, data_dir: str, disorder_s: in
     return runner.result()
 
 
-_LAST_FAIL_SCHEMA = "seq LONG, epoch_s LONG"
+_LAST_FAILS_SCHEMA = ("users ARRAY<LONG>, seqs ARRAY<LONG>, epochs ARRAY<LONG>, "
+                      "arrived ARRAY<LONG>")
 _ALERT_SCHEMA = ("user_id LONG, first_seq LONG, last_seq LONG, first_fail_ts TIMESTAMP, "
                  "last_fail_ts TIMESTAMP, msg STRING")
 
 
 def _consecutive_state_fn(within_s: int, msg: str, idle_ms: int):
+    """Per user bucket: remembered last failures in, alerts out (vectorised with pandas)."""
     def fn(key, frames, state):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
-        last = state.get if state.exists else None
-        prev_seq = pd.concat([pd.Series([last[0] if last else None], dtype="float64"),
-                              pdf["seq"].astype("float64")], ignore_index=True)
-        prev_t = pd.concat([pd.Series([last[1] if last else None], dtype="float64"),
-                            pdf["epoch_s"].astype("float64")], ignore_index=True)
-        prev_fail = pd.concat([pd.Series([last is not None]), pdf["kind"] == "fail"], ignore_index=True)
-        is_fail = (pdf["kind"] == "fail").to_numpy()
-        pf = prev_fail.to_numpy()[:-1]
-        ps = prev_seq.to_numpy()[:-1]
-        pt = prev_t.to_numpy()[:-1]
-        t = pdf["epoch_s"].to_numpy()
-        hit = is_fail & pf & (t < pt + within_s)
-        if is_fail[-1]:
-            state.update((int(pdf["seq"].iloc[-1]), int(t[-1])))
-            arrived_ms = int(pd.Timestamp(pdf["arrived"].max()).value // 1_000_000)
-            state.setTimeoutTimestamp(arrived_ms + idle_ms)
+        pdf = pd.concat(list(frames), ignore_index=True)
+        now_ms = int(pd.Timestamp(pdf["arrived"].max()).value // 1_000_000)
+        if state.exists:
+            users, seqs, epochs, arrived = state.get
+            old = pd.DataFrame({"user_id": users, "seq": seqs, "epoch_s": epochs, "arrived_ms": arrived})
+            old = old[old["arrived_ms"] > now_ms - idle_ms]
+        else:
+            old = pd.DataFrame({"user_id": [], "seq": [], "epoch_s": [], "arrived_ms": []}, dtype="int64")
+        pdf = pdf.sort_values(["user_id", "seq"], kind="stable").reset_index(drop=True)
+        # previous row of the user: within the batch, else the remembered failure
+        same_user = pdf["user_id"].shift(1) == pdf["user_id"]
+        carried = pdf[["user_id"]].merge(old, on="user_id", how="left")
+        prev_seq = pdf["seq"].shift(1).where(same_user, carried["seq"])
+        prev_t = pdf["epoch_s"].shift(1).where(same_user, carried["epoch_s"])
+        prev_fail = (pdf["kind"].shift(1) == "fail").where(same_user, carried["seq"].notna())
+        hit = (pdf["kind"] == "fail") & prev_fail.astype(bool) & (pdf["epoch_s"] < prev_t + within_s)
+        # new memory: each batch user's last row if it is a failure, others kept
+        last = pdf.groupby("user_id", sort=False).tail(1)
+        last_fails = last[last["kind"] == "fail"]
+        kept = old[~old["user_id"].isin(last["user_id"])]
+        mem = pd.concat([kept, pd.DataFrame({"user_id": last_fails["user_id"], "seq": last_fails["seq"],
+                                             "epoch_s": last_fails["epoch_s"], "arrived_ms": now_ms})])
+        if len(mem):
+            state.update((mem["user_id"].astype("int64").tolist(), mem["seq"].astype("int64").tolist(),
+                          mem["epoch_s"].astype("int64").tolist(), mem["arrived_ms"].astype("int64").tolist()))
+            state.setTimeoutTimestamp(now_ms + idle_ms)
         else:
             state.remove()
         if hit.any():
+            h = pdf[hit]
             yield pd.DataFrame({
-                "user_id": key[0], "first_seq": ps[hit].astype("int64"),
-                "last_seq": pdf["seq"].to_numpy()[hit],
-                "first_fail_ts": pd.to_datetime(pt[hit].astype("int64"), unit="s"),
-                "last_fail_ts": pd.to_datetime(t[hit], unit="s"), "msg": msg})
+                "user_id": h["user_id"].to_numpy(), "first_seq": prev_seq[hit].astype("int64").to_numpy(),
+                "last_seq": h["seq"].to_numpy(),
+                "first_fail_ts": pd.to_datetime(prev_t[hit].astype("int64").to_numpy(), unit="s"),
+                "last_fail_ts": pd.to_datetime(h["epoch_s"].to_numpy(), unit="s"), "msg": msg})
     return fn
 
 
 def login_fail_consecutive_stream(spark: SparkSession, data_dir: str, within_s: int = 2,
-                                  idle_ms: int = 3_600_000,
-        state_dir: str | None = None) -> DataFrame:
+                                  idle_ms: int = 3_600_000, buckets: int = 512,
+                                  state_dir: str | None = None) -> DataFrame:
     """Consecutive-failure alerts decided in arrival order as login events stream in.
 
-    Per user the state is only the last failure (its seq and time); any
-    other event clears it, and it expires ``idle_ms`` after the user's last
-    event arrived. Expiry runs on arrival time (the micro-batch time, which
-    never goes back), so no event is ever dropped as late.
+    Only each user's last failure is remembered (its seq and time); any other
+    event clears it, and it expires ``idle_ms`` after it arrived. Users are
+    hashed into ``buckets`` groups, so one state-machine call handles many
+    users with vectorised pandas code and the state holds only users whose
+    last event was a recent failure. Expiry runs on arrival time (the
+    micro-batch time, which never goes back), so no event is dropped as late.
     """
     base = state_folder(spark, "login_fail_consecutive_stream", data_dir, state_dir)
     _use_rocksdb(spark)
     logins = read_table_stream(spark, data_dir, "login_events") \
         .select("seq", "user_id", "epoch_s", ws_trim("event_type").alias("kind"),
-                F.current_timestamp().alias("arrived")) \
+                F.current_timestamp().alias("arrived"),
+                F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket")) \
         .withWatermark("arrived", "0 seconds")
-    alerts = logins.groupBy("user_id").applyInPandasWithState(
+    alerts = logins.groupBy("bucket").applyInPandasWithState(
         _consecutive_state_fn(within_s, "login fail in 2 seconds.", idle_ms), _ALERT_SCHEMA,
-        _LAST_FAIL_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        _LAST_FAILS_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     return _run_to_sink(spark, alerts, f"{base}/alerts", f"{base}/checkpoint")
 
 

@@ -361,7 +361,8 @@ def login_fail_consecutive_stream(spark: SparkSession, data_dir: str, within_s:
     event clears it, and it expires ``idle_ms`` after it arrived. Users are
     hashed into ``buckets`` groups, so one state-machine call handles many
     users with vectorised pandas code and the state holds only users whose
-    last event was a recent failure. Expiry runs on arrival time (the
+    last event was a recent failure; size ``buckets`` so that a bucket holds
+    at most about a hundred thousand of them. Expiry runs on arrival time (the
     micro-batch time, which never goes back), so no event is dropped as late.
     """
     base = state_folder(spark, "login_fail_consecutive_stream", data_dir, state_dir)
@@ -521,49 +522,75 @@ def reconcile_payments_stream(spark: SparkSession, data_dir: str, tolerance_s: i
 
 # ------------------------------------------------------------ ad clicks
 
-_CAP_STATE = "n LONG"
+_CAP_STATE = "days ARRAY<LONG>, users ARRAY<LONG>, ads ARRAY<LONG>, counts ARRAY<LONG>"
 _CAP_OUT = ("seq LONG, user_id LONG, ad_id LONG, province STRING, city STRING, epoch_s LONG, "
             "pos LONG")
+_CAP_KEY = ["day_s", "user_id", "ad_id"]
 
 
 def _cap_fn():
+    """Per user bucket: click counts so far per (day, user, ad) in, numbered clicks out.
+
+    Counters of days that the watermark has passed are dropped on each call;
+    the whole bucket expires when no click arrives before its last day ends.
+    """
     def fn(key, frames, state):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values(["epoch_s", "seq"], kind="stable")
-        seen = state.get[0] if state.exists else 0
-        pdf = pdf.assign(pos=range(seen + 1, seen + 1 + len(pdf)))
-        state.update((seen + len(pdf),))
-        day_end = (int(pdf["day_s"].iloc[0]) + 86400) * 1000
-        state.setTimeoutTimestamp(day_end)
+        pdf = pd.concat(list(frames), ignore_index=True) \
+            .sort_values([*_CAP_KEY, "epoch_s", "seq"], kind="stable").reset_index(drop=True)
+        if state.exists:
+            days, users, ads, counts = state.get
+            seen = pd.DataFrame({"day_s": days, "user_id": users, "ad_id": ads, "seen": counts})
+            closed_before = state.getCurrentWatermarkMs() // 1000 - 86400
+            seen = seen[seen["day_s"] > closed_before]
+        else:
+            seen = pd.DataFrame({c: [] for c in [*_CAP_KEY, "seen"]}, dtype="int64")
+        before = pdf[_CAP_KEY].merge(seen, on=_CAP_KEY, how="left")["seen"]
+        pos = pdf.groupby(_CAP_KEY, sort=False).cumcount() + 1 + before.fillna(0).astype("int64")
+        pdf = pdf.assign(pos=pos.to_numpy())
+        totals = pdf.groupby(_CAP_KEY, as_index=False)["pos"].max().rename(columns={"pos": "seen"})
+        merged = pd.concat([seen, totals]).groupby(_CAP_KEY, as_index=False)["seen"].max()
+        state.update(tuple(merged[c].astype("int64").tolist() for c in [*_CAP_KEY, "seen"]))
+        state.setTimeoutTimestamp((int(merged["day_s"].max()) + 86400) * 1000)
         yield pdf[["seq", "user_id", "ad_id", "province", "city", "epoch_s", "pos"]]
     return fn
 
 
 def _capped_click_tables(spark: SparkSession, data_dir: str, cap: int, delay: str,
-                         state_dir: str | None = None) -> str:
-    """Stream clicks through a per-(user, ad, UTC day) counter; keep positions up to cap + 1.
-
-    Writes passing clicks and warnings (click number ``cap + 1``) as two
-    tables under the job folder; returns the folder.
+                         state_dir: str | None = None, buckets: int = 256) -> str:
+    """Stream clicks through per-(user, ad, UTC day) counters; keep positions up to cap + 1.
+
+    Users are hashed into ``buckets`` groups, so one state-machine call
+    numbers the clicks of many users at once; a day's counters are dropped
+    once the watermark passes the day's end. Size ``buckets`` so that one
+    bucket holds at most about a hundred thousand live (day, user, ad)
+    counters: a bucket's state is read and written whole when it is touched. Writes passing clicks
+    and warnings (click number ``cap + 1``) as two tables under the job
+    folder; returns the folder.
     """
     base = state_folder(spark, "capped_clicks_stream", data_dir, state_dir)
     _use_rocksdb(spark)
     clicks = read_table_stream(spark, data_dir, "ad_clicks") \
         .withColumn("day_s", floor_to("epoch_s", 86400)) \
         .withColumn("ts", seconds_ts("epoch_s")).withWatermark("ts", delay)
-    numbered = clicks.groupBy("user_id", "ad_id", "day_s").applyInPandasWithState(
+    numbered = clicks.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets))) \
+        .groupBy("bucket").applyInPandasWithState(
         _cap_fn(), _CAP_OUT, _CAP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     kept = numbered.where(F.col("pos") <= cap + 1)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("pos") <= cap).select(*CLICK_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{base}/passing/batch={batch_id}")
-        batch.where(F.col("pos") == cap + 1).select(
-            "user_id", "ad_id", seconds_ts("epoch_s").alias("ts"), "seq",
-            F.lit(f"Click over {cap} times today.").alias("msg")) \
-            .write.mode("overwrite").parquet(f"{base}/warnings/batch={batch_id}")
+        batch = batch.persist()
+        try:
+            batch.where(F.col("pos") <= cap).select(*CLICK_COLUMNS) \
+                .write.mode("overwrite").parquet(f"{base}/passing/batch={batch_id}")
+            batch.where(F.col("pos") == cap + 1).select(
+                "user_id", "ad_id", seconds_ts("epoch_s").alias("ts"), "seq",
+                F.lit(f"Click over {cap} times today.").alias("msg")) \
+                .write.mode("overwrite").parquet(f"{base}/warnings/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     (kept.writeStream.foreachBatch(split).option("checkpointLocation", f"{base}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())

@@ -626,7 +626,7 @@ def ingest_landing_csv_runs(spark: SparkSession, data_dir: str,
     return spark.read.parquet(f"{base}/records").select(*LANDING_OUTPUT)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements
 # DuckDB statements of what the arrival-order jobs return, over the tables
 # registered as views under their names. Lateness is decided per record from
 # the largest event time of the records that arrived before it.

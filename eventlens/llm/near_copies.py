@@ -176,18 +176,19 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9999
     keyed = docs.where(F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     texts = stored(keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")),
                    "near-copies-texts")
-    firsts = keyed.join(texts, (keyed.text_key == texts.text_key) & keyed.doc_id.eqNullSafe(texts.first_id)) \
-        .select(keyed.text_key, "text", "copies")
     depth = prefix_depth(similarity, recall)
     labels = keyed.select("text_key", "text").mapInArrow(_labels(depth, TREES), "text_key long, labels array<long>")
     labelled = stored(labels.dropDuplicates(["text_key"]), "near-copies-labels")
 
     members = stored(_members(labelled), "near-copies-members")
-    wanted = members.groupBy("text_key").agg(F.collect_list(F.struct("tree", "bucket", "blocks", "block")).alias("spots"))
-    sets = (firsts.join(wanted, "text_key").mapInArrow(
-        _shingle_sets, "text_key long, text binary, copies long, "
-                       "spots array<struct<tree:int,bucket:bigint,blocks:int,block:int>>")
-        .join(labelled, "text_key"))
+    spots = members.groupBy("text_key").agg(F.collect_list(F.struct("tree", "bucket", "blocks", "block")).alias("spots"))
+    wanted = spots.join(labelled, "text_key").join(texts, "text_key")
+    w, k = wanted.alias("w"), keyed.alias("k")
+    found = k.join(w, (F.col("k.text_key") == F.col("w.text_key")) & F.col("k.doc_id").eqNullSafe(F.col("w.first_id"))) \
+        .select("w.text_key", "text", "copies", "spots", "labels")
+    sets = found.mapInArrow(_shingle_sets, "text_key long, text binary, copies long, "
+                                           "spots array<struct<tree:int,bucket:bigint,blocks:int,block:int>>, "
+                                           "labels array<long>")
     other = F.explode(F.sequence(F.lit(0), F.col("spot.blocks") - 1))
     rows = (sets.withColumn("spot", F.explode("spots")).withColumn("other", other)
             .select("text_key", "text", "copies", "labels", "spot.tree", "spot.bucket", "spot.block",

@@ -29,6 +29,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ VOCABULARY = 1_000_000
 SPLIT_ABOVE = 200_000
 PAIRS_PER_PART = 2_000_000
 BYTES_PER_WORD = 6
+SLICE_BYTES = 8_000_000
 HIGHEST = 5
 """Pairs seen more often than this keep their full count."""
 
@@ -106,6 +108,17 @@ def learn_words(texts: DataFrame, vocabulary: int = VOCABULARY) -> Words:
     return Words(hashes[order], uses, tokens, types, texts_read, rest / (types - len(uses) + max(once, 1)), 1 - new)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with about ``SLICE_BYTES`` of text each."""
+    upto = np.cumsum(np.asarray(pc.binary_length(batch.column("text")).fill_null(0)), dtype=np.int64)
+    start = 0
+    while start < len(batch):
+        done = upto[start - 1] if start else 0
+        end = max(int(np.searchsorted(upto, done + SLICE_BYTES, side="right")), start + 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def _small(values: np.ndarray) -> bytes:
     """Whole numbers in as few bytes as their maximum allows."""
     return values.astype(np.uint16 if values.max(initial=0) < 1 << 16 else np.uint32).tobytes()
@@ -123,7 +136,7 @@ def _pairs(shared, parts: int):
     """A batch function: all pairs of neighbouring words, packed by part, and one row on the texts."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary: Words = shared.value
-        for n, batch in enumerate(batches):
+        for n, batch in enumerate(part for batch in batches for part in _slices(batch)):
             number = (TaskContext.get().partitionId() << 32) + n
             held = np.packbits(np.asarray(batch.column("held"))).tobytes()
             words, bounds = hashed_words(batch.column("text"))

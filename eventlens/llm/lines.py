@@ -26,6 +26,7 @@ from eventlens.llm.storage import stored
 EDITS = 2
 SHORTEST = 20
 CROWD = 8
+FILTER = 1 << 20
 
 
 def _piece(line: Column, start: Column, size: Column, segment: int, length: Column) -> Column:
@@ -105,7 +106,9 @@ def near_copies_of_earlier(lines: DataFrame, firsts: DataFrame, edits: int = EDI
     held, sought = (stored(side.join(crowded, "piece"), "lines-crowds") for side in (index, probes))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")) \
         .union(held.select("line_key")).union(sought.select("line_key")).distinct()
-    texts = stored(lines.select("line_key", "line").join(wanted, "line_key")
+    spot = F.pmod("line_key", F.lit(FILTER)).cast("int").alias("spot")  # at most FILTER rows to broadcast
+    likely = lines.select("line_key", "line", spot).join(F.broadcast(wanted.select(spot).distinct()), "spot", "left_semi")
+    texts = stored(likely.select("line_key", "line").join(wanted, "line_key")
                    .groupBy("line_key").agg(F.min("line").alias("line")).withColumn("parity", pair_parity(F.col("line")))
                    .join(firsts.select("line_key", "first"), "line_key"),
                    "lines-texts")

@@ -7,4 +7,4 @@ limits. Streaming jobs read the same tables with Structured Streaming and
 keep their progress in the session's checkpoint directory.
 """
 
-__version__ = "0.1.1"
+__version__ = "0.2.0"

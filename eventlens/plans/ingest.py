@@ -104,7 +104,8 @@ def land_new_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> int:
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(jpath):
         lines = lines.join(spark.read.parquet(f"{out_dir}/_files"), "file_name", "left_anti")
-    file_key = F.regexp_replace(F.col("file_name"), "[^A-Za-z0-9_.-]", "_")
+    # readable, and different for names that differ only in characters unfit for a folder
+    file_key = F.concat_ws("-", F.regexp_replace("file_name", "[^A-Za-z0-9_.-]", "_"), F.hex(F.xxhash64("file_name")))
     parsed = parse_landing_line(lines).withColumn("file_key", file_key).cache()
     try:
         files = parsed.select("file_name").distinct()

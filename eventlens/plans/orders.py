@@ -260,24 +260,28 @@ def read_order_status_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def order_status_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Maintain the order-outcome table from daily increments of order events.
+    """Maintain the order-outcome table from the order events that arrived since the last run.
 
-    Increments are the UTC days of ``epoch_s``, merged in day order; days
-    already merged into ``table_dir`` are skipped, so a stopped run resumes
-    where it left off. The table lives under the session's checkpoint folder
+    The table remembers the highest ``seq`` merged; each run reads only events
+    above it, whatever day they belong to, and merges them at once. A run
+    stopped before the mark is written merges the same events again, which
+    changes nothing. The table lives under the session's checkpoint folder
     unless ``table_dir`` is given.
     """
     import hashlib
 
-    events = read_table(spark, data_dir, "order_events").withColumn("_day", utc_day("epoch_s"))
+    events = read_table(spark, data_dir, "order_events")
     if table_dir is None:
         from eventlens import __version__
 
         tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
         table_dir = job_dir(spark, "order_status_merge", tag)
-    days = [r["_day"] for r in events.select("_day").distinct().orderBy("_day").collect()]
-    for day in days:
-        merge_order_increment(spark, events.where(F.col("_day") == F.lit(day)), table_dir,
-                              day.isoformat())
+    marks = f"{table_dir}/_marks"
+    path = spark._jvm.org.apache.hadoop.fs.Path(marks)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        events = events.where(F.col("seq") > spark.read.parquet(marks).agg(F.max("seq")).first()[0])
+    highest = events.agg(F.max("seq")).first()[0]
+    if highest is not None:
+        merge_order_increment(spark, events.where(F.col("seq") <= highest), table_dir, f"seq-{highest}")
+        spark.createDataFrame([(highest,)], "seq BIGINT").write.mode("append").parquet(marks)
     return read_order_status_table(spark, table_dir)
-

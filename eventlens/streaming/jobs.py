@@ -72,14 +72,13 @@ def _run_to_sink(spark: SparkSession, stream: DataFrame, path: str, checkpoint:
 # ------------------------------------------------------------ behaviour feed
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed as a stream, each message once.
+    """The feed as a stream, each message once, however late it or its replay lands.
 
-    A replay is a copy of its message, broker time included, so a
-    de-duplication keyed on (topic, partition, offset, broker time) with a
-    watermark on broker time keeps bounded state and still drops every replay.
+    The keys of all messages stay in the state store (on disk, in RocksDB): a
+    time limit would also drop messages that land late for the first time.
     """
-    feed = read_table_stream(spark, data_dir, "behavior_feed")
-    return feed.withWatermark("feed_ts", "1 hour").dropDuplicates([*MESSAGE_KEY, "feed_ts"])
+    _use_rocksdb(spark)
+    return read_table_stream(spark, data_dir, "behavior_feed").dropDuplicates(MESSAGE_KEY)
 
 
 def _feed_arrival_block():

@@ -40,7 +40,7 @@ from eventlens.llm.words import hashed_words, joined, mixed
 BEGIN, END = np.uint64(1), np.uint64(2)
 VOCABULARY = 1_000_000
 SPLIT_ABOVE = 200_000
-PAIRS_PER_PART = 2_000_000
+PAIRS_PER_PART = 1_200_000
 BYTES_PER_WORD = 6
 SLICE_BYTES = 8_000_000
 HIGHEST = 5
@@ -78,7 +78,7 @@ class Words(NamedTuple):
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in _slices(whole)):
         words, _ = hashed_words(batch.column("text"))
         found, counts = np.unique(np.append(words, np.full(len(batch), END)), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], ["word", "uses"])
@@ -177,6 +177,7 @@ class Part:
             self.document.append(document)
             self.batches.append(m["batch"])
         first, second = np.concatenate(firsts), np.concatenate(seconds)
+        del firsts, seconds
         _, at, self.pair = np.unique(joined(first, second), return_index=True, return_inverse=True)
         self.uses = np.bincount(self.pair, weights=1 - np.concatenate(held).astype(np.int64)).astype(np.int64)
         self.second = second[at]

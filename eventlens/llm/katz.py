@@ -12,7 +12,8 @@ All pairs of neighbouring words, with the text they stand in, are partitioned
 by the first word; very common first words are split further by the second.
 That partitioned table is shuffled once and read twice: to gather the counts
 that discounts need, and to evaluate every text where its pairs lie. Packed
-arrays hold the pairs, about eight bytes each.
+arrays hold the pairs; frequent words stand in them as steps between their
+places in the vocabulary, which every task has.
 
 Own probabilities are exact for the ``VOCABULARY`` most frequent words at most;
 rarer words and as many unseen ones as occur once share the rest equally.
@@ -67,6 +68,21 @@ class Words(NamedTuple):
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
         return np.where(self.hashes[at] == words, self.counts[at], 0)
 
+    def base(self, uses: np.ndarray) -> np.ndarray:
+        """Log10 probability of words by smoothed count alone."""
+        return np.log10((uses + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
+
+    def packed(self, words: np.ndarray) -> tuple[bytes, bytes]:
+        """Sorted distinct words: steps between the places of frequent ones, and hashes of the others."""
+        frequent = self.count(words) > 0
+        places = np.searchsorted(self.hashes, words[frequent])
+        return _small(np.diff(places, prepend=0)), words[~frequent].tobytes()
+
+    def unpacked(self, steps: bytes, others: bytes) -> np.ndarray:
+        """The sorted words that ``packed`` was given."""
+        places = np.cumsum(_numbers(steps), dtype=np.int64)
+        return np.sort(np.concatenate([self.hashes[places], np.frombuffer(others, np.uint64)]))
+
     def own(self, words: np.ndarray) -> np.ndarray:
         """Probability of each word whatever stands before it."""
         counts = self.count(words)
@@ -120,16 +136,18 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _small(values: np.ndarray) -> bytes:
-    """Whole numbers in as few bytes as their maximum allows."""
-    return values.astype(np.uint16 if values.max(initial=0) < 1 << 16 else np.uint32).tobytes()
+    """Whole numbers in two or four bytes each, as their maximum allows, after a byte that says which."""
+    width = 2 if values.max(initial=0) < 1 << 16 else 4
+    return bytes([width]) + values.astype(f"u{width}").tobytes()
 
 
-def _numbers(data: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(data, np.uint16 if len(data) == 2 * count else np.uint32)
+def _numbers(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{data[0]}", offset=1)
 
 
-PAIRS = "part int, batch long, size int, held binary, firsts binary, runs binary, seconds binary, second binary, " \
-        "document binary, ids array<long>, tokens binary"
+PAIRS = "part int, batch long, learned int, firsts binary, rare_firsts binary, runs binary, seconds binary, " \
+        "rare_seconds binary, second binary, document binary, ids array<long>, tokens binary, known binary, base binary"
+"""``learned`` says how many of a batch's texts, which come first in it, are training text."""
 
 
 def _pairs(shared, parts: int):
@@ -138,7 +156,8 @@ def _pairs(shared, parts: int):
         vocabulary: Words = shared.value
         for n, batch in enumerate(part for batch in batches for part in _slices(batch)):
             number = (TaskContext.get().partitionId() << 32) + n
-            held = np.packbits(np.asarray(batch.column("held"))).tobytes()
+            held = np.asarray(batch.column("held"))
+            batch, learned = batch.take(pa.array(np.argsort(held, kind="stable"))), int((~held).sum())
             words, bounds = hashed_words(batch.column("text"))
             first, second = np.insert(words, bounds[:-1], BEGIN), np.insert(words, bounds[1:], END)
             document = np.repeat(np.arange(len(batch)), np.diff(bounds) + 1)
@@ -146,17 +165,22 @@ def _pairs(shared, parts: int):
             part = (spread % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.uint32)
             order = np.argsort(part, kind="stable")
             edges = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
-            rows = [{"part": int(number % parts), "batch": number, "size": len(batch), "held": held,
-                     "ids": batch.column("doc_id").to_pylist(), "tokens": _small(np.diff(bounds) + 1)}]
+            uses, text = vocabulary.count(words), np.repeat(np.arange(len(batch)), np.diff(bounds))
+            rows = [{"part": int(number % parts), "batch": number, "learned": learned,
+                     "ids": batch.column("doc_id").to_pylist(), "tokens": _small(np.diff(bounds) + 1),
+                     "known": _small(np.bincount(text, uses > 0, len(batch))),
+                     "base": np.bincount(text, vocabulary.base(uses), len(batch)).tobytes()}]
             for p in np.flatnonzero(np.diff(edges)):
                 own = order[edges[p]:edges[p + 1]]
                 firsts, place, runs = np.unique(first[own], return_inverse=True, return_counts=True)
                 own = own[np.argsort(place, kind="stable")]
                 seconds, at = np.unique(second[own], return_inverse=True)
-                rows.append({"part": int(p), "batch": number, "size": len(own), "held": held, "firsts": firsts.tobytes(),
-                             "runs": _small(runs), "seconds": seconds.tobytes(), "second": _small(at),
-                             "document": _small(document[own])})
-            kinds = {"part": pa.int32(), "batch": pa.int64(), "size": pa.int32(), "ids": pa.list_(pa.int64())}
+                frequent_firsts, rare_firsts = vocabulary.packed(firsts)
+                frequent_seconds, rare_seconds = vocabulary.packed(seconds)
+                rows.append({"part": int(p), "batch": number, "learned": learned, "firsts": frequent_firsts,
+                             "rare_firsts": rare_firsts, "runs": _small(runs), "seconds": frequent_seconds,
+                             "rare_seconds": rare_seconds, "second": _small(at), "document": _small(document[own])})
+            kinds = {"part": pa.int32(), "batch": pa.int64(), "learned": pa.int32(), "ids": pa.list_(pa.int64())}
             schema = pa.schema([(c.split()[0], kinds.get(c.split()[0], pa.binary())) for c in PAIRS.split(", ")])
             for at in range(0, len(rows), 64):
                 yield pa.RecordBatch.from_pylist(rows[at:at + 64], schema)
@@ -166,20 +190,19 @@ def _pairs(shared, parts: int):
 class Part:
     """The pairs of one part: each distinct one with its training count, and where they occur."""
 
-    def __init__(self, messages: list) -> None:
-        firsts, seconds, held, self.document, self.batches = [], [], [], [], []
+    def __init__(self, messages: list, words: Words) -> None:
+        firsts, seconds, learned, self.document, self.batches = [], [], [], [], []
         for m in messages:
-            known = np.frombuffer(m["firsts"], np.uint64)
-            firsts.append(np.repeat(known, _numbers(m["runs"], len(known))))
-            seconds.append(np.frombuffer(m["seconds"], np.uint64)[_numbers(m["second"], m["size"])])
-            document = _numbers(m["document"], m["size"])
-            held.append(np.unpackbits(np.frombuffer(m["held"], np.uint8))[document])
+            firsts.append(np.repeat(words.unpacked(m["firsts"], m["rare_firsts"]), _numbers(m["runs"])))
+            seconds.append(words.unpacked(m["seconds"], m["rare_seconds"])[_numbers(m["second"])])
+            document = _numbers(m["document"])
+            learned.append(document < m["learned"])
             self.document.append(document)
             self.batches.append(m["batch"])
         first, second = np.concatenate(firsts), np.concatenate(seconds)
         del firsts, seconds
         _, at, self.pair = np.unique(joined(first, second), return_index=True, return_inverse=True)
-        self.uses = np.bincount(self.pair, weights=1 - np.concatenate(held).astype(np.int64)).astype(np.int64)
+        self.uses = np.bincount(self.pair, weights=np.concatenate(learned)).astype(np.int64)
         self.second = second[at]
         self.first, self.group = np.unique(first[at], return_inverse=True)
 
@@ -211,7 +234,7 @@ def _statistics(shared):
         words: Words = shared.value
         for messages, _ in _parts(rows):
             if messages:
-                part = Part(messages)
+                part = Part(messages, words)
                 yield 0, np.bincount(part.uses[part.uses <= HIGHEST + 1], minlength=HIGHEST + 2).astype(float)
                 split = words.split(part.first)
                 yield from zip(part.first[split].tolist(), part.gathered(words)[split])
@@ -245,8 +268,9 @@ def backoff(gathered: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, np
     return uses, total, (1 - kept / total) / (1 - gathered[:, HIGHEST + 1])
 
 
-SUMS = "batch long, size int, document binary, known binary, base binary, score binary, ids array<long>, " \
-       "tokens binary, held binary"
+SUMS = "batch long, learned int, document binary, score binary, rare binary, known binary, base binary, " \
+       "ids array<long>, tokens binary"
+"""Texts with their frequent words' sums, then what each part adds: scores, and sums for words counted only there."""
 
 
 def _scored(shared, split):
@@ -256,10 +280,11 @@ def _scored(shared, split):
         discounts, hot = split.value
         for messages, texts in _parts(rows):
             for t in texts:
-                yield t["batch"], t["size"], None, None, None, None, t["ids"], bytes(t["tokens"]), bytes(t["held"])
+                yield (t["batch"], t["learned"], None, None, None, bytes(t["known"]), bytes(t["base"]), t["ids"],
+                       bytes(t["tokens"]))
             if not messages:
                 continue
-            part = Part(messages)
+            part = Part(messages, words)
             gathered = part.gathered(words)
             for i in np.flatnonzero(words.split(part.first)):
                 gathered[i] = hot[int(part.first[i])]
@@ -268,38 +293,39 @@ def _scored(shared, split):
             seen = part.uses > 0
             chance = np.where(seen, left / total[part.group], weight[part.group] * words.own(part.second))
             score = np.log10(chance)
-            base = np.log10((uses + 0.5) / (words.tokens + 0.5 * (words.types + 1)))
-            base[part.first == BEGIN] = 0
-            known = (uses > 0) & (part.first != BEGIN)
+            rare = (uses > 0) & (part.first != BEGIN) & (words.count(part.first) == 0)
+            more = words.base(uses) - words.base(np.zeros(1))
             at = 0
             for batch, document in zip(part.batches, part.document):
                 pair = part.pair[at:at + len(document)]
                 at += len(document)
                 found, own = np.unique(document, return_inverse=True)
-                sums = [np.bincount(own, v) for v in (known[part.group[pair]], base[part.group[pair]], score[pair])]
-                yield (batch, len(found), _small(found), _small(sums[0]), sums[1].tobytes(), sums[2].tobytes(),
-                       None, None, None)
+                group = part.group[pair]
+                late, place = np.unique(document[rare[group]], return_inverse=True)
+                yield (batch, None, _small(found), np.bincount(own, score[pair]).tobytes(),
+                       _small(late), _small(np.bincount(place)),
+                       np.bincount(place, more[group[rare[group]]]).tobytes(), None, None)
     return score
 
 
 def _totals(words: Words):
     """Add up the sums of one batch of texts and give each text its row."""
-    end_base = np.log10((words.texts + 0.5) / (words.tokens + 0.5 * (words.types + 1)))
-    tokens, end_known = words.tokens, int(words.texts > 0)
+    tokens, end_known, end_base = words.tokens, int(words.texts > 0), words.base(words.texts)
 
     def total(rows: pd.DataFrame) -> pd.DataFrame:
         head = rows[rows["ids"].notna()].iloc[0]
-        size = head["size"]
-        known, base, score = np.full(size, end_known), np.full(size, end_base), np.zeros(size)
-        for r in rows[rows["ids"].isna()].sort_values("base").itertuples():
-            at = _numbers(r.document, r.size)
-            known[at] += _numbers(r.known, r.size)
-            base[at] += np.frombuffer(r.base)
-            score[at] += np.frombuffer(r.score)
+        size = len(head["ids"])
+        known, base = _numbers(head["known"]).astype(np.int64) + end_known, np.frombuffer(head["base"]) + end_base
+        score = np.zeros(size)
+        for r in rows[rows["ids"].isna()].sort_values("score").itertuples():
+            score[_numbers(r.document)] += np.frombuffer(r.score)
+            late = _numbers(r.rare)
+            known[late] += _numbers(r.known)
+            base[late] += np.frombuffer(r.base)
         return pd.DataFrame({
             "doc_id": pd.array([None if pd.isna(i) else int(i) for i in head["ids"]], "Int64"),
-            "held_out": np.unpackbits(np.frombuffer(head["held"], np.uint8))[:size].astype(bool),
-            "n_tokens": _numbers(head["tokens"], size).astype(np.int64), "n_known": known.astype(np.int64),
+            "held_out": np.arange(size) >= head["learned"],
+            "n_tokens": _numbers(head["tokens"]).astype(np.int64), "n_known": known,
             "train_tokens": np.full(size, tokens), "base_score": base, "score": score})
     return total
 

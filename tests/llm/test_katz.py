@@ -64,6 +64,17 @@ def test_scores_equal_the_plain_model(spark, documents, monkeypatch):
         assert math.isclose(sum(chance(a, b) for b in words) + once * chance(a, "never seen"), 1, rel_tol=1e-9)
 
 
+def test_words_outside_the_vocabulary_are_counted(documents, monkeypatch):
+    docs = documents([(i, " ".join(f"w{n % (i + 2)}" for n in range(30)), "en", "s") for i in range(40)])
+    held = F.col("doc_id") % 5 == 1
+    whole = {r["doc_id"]: r for r in katz.score_texts(docs, held).collect()}
+    learn = katz.learn_words
+    monkeypatch.setattr(katz, "learn_words", lambda texts: learn(texts, 5))
+    for r in katz.score_texts(docs, held).collect():
+        assert r["n_known"] == whole[r["doc_id"]]["n_known"]
+        assert math.isclose(r["base_score"], whole[r["doc_id"]]["base_score"], rel_tol=1e-9)
+
+
 def test_no_training_text(documents):
     docs = documents([(1, "a b", "en", "s"), (2, None, None, None)])
     out = katz.score_texts(docs, F.lit(True)).collect()

@@ -170,6 +170,7 @@ def _pairs(shared, parts: int):
                      "ids": batch.column("doc_id").to_pylist(), "tokens": _small(np.diff(bounds) + 1),
                      "known": _small(np.bincount(text, uses > 0, len(batch))),
                      "base": np.bincount(text, vocabulary.base(uses), len(batch)).tobytes()}]
+            del uses, text
             for p in np.flatnonzero(np.diff(edges)):
                 own = order[edges[p]:edges[p + 1]]
                 firsts, place, runs = np.unique(first[own], return_inverse=True, return_counts=True)
@@ -333,6 +334,8 @@ def _totals(words: Words):
 def score_texts(docs: DataFrame, held: Column) -> DataFrame:
     """Score every text of ``docs``, learning from those that are not ``held`` out."""
     spark = docs.sparkSession
+    # steps on tables and on packed rows share Python workers only if their tracebacks are alike; idle ones hold memory
+    spark.conf.set("spark.sql.execution.pyspark.udf.simplifiedTraceback.enabled", False)
     rows = docs.select("doc_id", "text", F.coalesce(held, F.lit(False)).alias("held"))
     words = learn_words(rows.where(~F.col("held")))
     shared = spark.sparkContext.broadcast(words)

@@ -40,15 +40,17 @@ SEQ_BLOCK = 1 << 20
 ARRIVAL_BLOCK_S = 60
 
 
-def state_folder(spark: SparkSession, job: str, data_dir: str, state_dir: str | None = None) -> str:
+def state_folder(spark: SparkSession, job: str, data_dir: str, state_dir: str | None = None,
+                 *params: object) -> str:
     """The job's folder: ``state_dir`` when given, else one under the checkpoint root.
 
-    The default is stable across runs for the same input folder and library
-    version, so a stopped job resumes where it left off.
+    The default is stable across runs for the same input folder, library
+    version and parameters, so a stopped job resumes where it left off and a
+    job run with other parameters starts afresh.
     """
     if state_dir:
         return state_dir.rstrip("/")
-    tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
+    tag = hashlib.sha1(repr((data_dir.rstrip("/"), __version__, *params)).encode()).hexdigest()[:12]
     return job_dir(spark, job, tag)
 
 
@@ -100,8 +102,8 @@ def _feed_views(acc: DataFrame) -> DataFrame:
     return acc.where(F.col("behavior") == "pv")
 
 
-def _feed_job(spark, data_dir, job, finalize, horizon, columns, state_dir=None) -> DataFrame:
-    job_state = state_folder(spark, job, data_dir, state_dir)
+def _feed_job(spark, data_dir, job, finalize, horizon, columns, state_dir=None, params=()) -> DataFrame:
+    job_state = state_folder(spark, job, data_dir, state_dir, *params)
     runner = ArrivalStream(spark, job_state, ["feed_ts", "feed_partition", "feed_offset"],
                            _feed_arrival_block(), "epoch_s", _feed_valid, finalize,
                            "_close", horizon, quarantine=_feed_quarantine, columns=columns)
@@ -121,7 +123,7 @@ def hot_items_stream(spark: SparkSession, data_dir: str, n: int = 3, size_s: int
         return ranked.withColumn("_close", F.unix_seconds("window_end"))
 
     return _feed_job(spark, data_dir, "hot_items_stream", finalize, size_s + slide_s,
-                     ["window_start", "window_end", "item_id", "cnt", "rank"], state_dir)
+                     ["window_start", "window_end", "item_id", "cnt", "rank"], state_dir, (n, size_s, slide_s))
 
 
 def _hourly_feed(acc: DataFrame) -> DataFrame:
@@ -217,7 +219,7 @@ def marketing_by_channel_stream(spark: SparkSession, data_dir: str, size_ms: int
                                 min_window=first_open_window("prior_max", size_ms, slide_ms))
         return counts.withColumn("_close", F.unix_millis("window_end"))
 
-    job_state = state_folder(spark, "marketing_by_channel_stream", data_dir, state_dir)
+    job_state = state_folder(spark, "marketing_by_channel_stream", data_dir, state_dir, size_ms, slide_ms)
     runner = ArrivalStream(spark, job_state, ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_ms",
                            prepare, finalize, "_close", size_ms + slide_ms,
                            columns=["window_start", "window_end", "channel", "behavior", "cnt"])
@@ -229,7 +231,7 @@ def marketing_by_channel_stream(spark: SparkSession, data_dir: str, size_ms: int
 # ------------------------------------------------------------ web server log
 
 def _log_job(spark, data_dir, job, finalize, horizon, columns, revisions=False,
-             state_dir=None) -> DataFrame:
+             state_dir=None, params=()) -> DataFrame:
     def prepare(batch: DataFrame) -> DataFrame:
         parsed = parse_access_log(batch)
         return parsed.where(F.col("reason").isNull()).select(
@@ -238,7 +240,7 @@ def _log_job(spark, data_dir, job, finalize, horizon, columns, revisions=False,
     def quarantine(batch: DataFrame) -> DataFrame:
         return parse_access_log(batch).where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
 
-    job_state = state_folder(spark, job, data_dir, state_dir)
+    job_state = state_folder(spark, job, data_dir, state_dir, *params)
     runner = ArrivalStream(spark, job_state, ["line_no"], floor_to("line_no", SEQ_BLOCK), "epoch_s",
                            prepare, finalize, "_close", horizon, quarantine=quarantine,
                            columns=columns, revisions=revisions)
@@ -259,7 +261,8 @@ def hot_urls_stream(spark: SparkSession, data_dir: str, n: int = 5, size_s: int
         return ranked.withColumn("_close", F.unix_seconds("window_end") + F.lit(late))
 
     return _log_job(spark, data_dir, "hot_urls_stream", finalize, size_s + late + slide_s,
-                    ["window_start", "window_end", "url", "cnt", "rank"], state_dir=state_dir)
+                    ["window_start", "window_end", "url", "cnt", "rank"], state_dir=state_dir,
+                    params=(n, size_s, slide_s, disorder_s, lateness_s))
 
 
 def url_window_counts_late(spark: SparkSession, data_dir: str, size_s: int = 600, slide_s: int = 5,
@@ -274,7 +277,8 @@ def url_window_counts_late(spark: SparkSession, data_dir: str, size_s: int = 600
         return counts.withColumn("_close", F.unix_seconds("window_end") + F.lit(late))
 
     return _log_job(spark, data_dir, "url_window_counts_late", finalize, size_s + late + slide_s,
-                    ["window_start", "window_end", "url", "cnt"], revisions=True, state_dir=state_dir)
+                    ["window_start", "window_end", "url", "cnt"], revisions=True, state_dir=state_dir,
+                    params=(size_s, slide_s, disorder_s, lateness_s))
 
 
 # ------------------------------------------------------------ logins
@@ -291,7 +295,7 @@ def login_fail_pattern_stream(spark: SparkSession, data_dir: str, disorder_s: in
         alerts = adjacent_failures(on_time)
         return alerts.withColumn("_close", F.unix_seconds("last_fail_ts") + F.lit(disorder_s))
 
-    job_state = state_folder(spark, "login_fail_pattern_stream", data_dir, state_dir)
+    job_state = state_folder(spark, "login_fail_pattern_stream", data_dir, state_dir, disorder_s)
     runner = ArrivalStream(spark, job_state, ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_s",
                            prepare, finalize, "_close", 2 * disorder_s + 2,
                            columns=["user_id", "first_seq", "last_seq", "first_fail_ts",
@@ -364,7 +368,7 @@ def login_fail_consecutive_stream(spark: SparkSession, data_dir: str, within_s:
     at most about a hundred thousand of them. Expiry runs on arrival time (the
     micro-batch time, which never goes back), so no event is dropped as late.
     """
-    base = state_folder(spark, "login_fail_consecutive_stream", data_dir, state_dir)
+    base = state_folder(spark, "login_fail_consecutive_stream", data_dir, state_dir, within_s, idle_ms, buckets)
     _use_rocksdb(spark)
     logins = read_table_stream(spark, data_dir, "login_events") \
         .select("seq", "user_id", "epoch_s", ws_trim("event_type").alias("kind"),
@@ -390,7 +394,7 @@ def order_timeout_stream(spark: SparkSession, data_dir: str, timeout_s: int = TI
         decided = follow_create_with_pay(on_time, timeout_s)
         return decided.withColumn("_close", F.unix_seconds("create_ts") + F.lit(timeout_s))
 
-    job_state = state_folder(spark, "order_timeout_stream", data_dir, state_dir)
+    job_state = state_folder(spark, "order_timeout_stream", data_dir, state_dir, timeout_s)
     runner = ArrivalStream(spark, job_state, ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_s",
                            prepare, finalize, "_close", timeout_s, split_col="status",
                            columns=["order_id", "create_seq", "create_ts", "pay_ts", "status"])
@@ -448,7 +452,7 @@ def order_payment_status_stream(spark: SparkSession, data_dir: str, timeout_s: i
     the outcome at once; a lone create is decided ``timeout + grace`` after
     it and a lone pay ``grace`` after it, by event time.
     """
-    base = state_folder(spark, "order_payment_status_stream", data_dir, state_dir)
+    base = state_folder(spark, "order_payment_status_stream", data_dir, state_dir, timeout_s, grace, grace_s)
     _use_rocksdb(spark)
     events = read_table_stream(spark, data_dir, "order_events").select(
         "order_id", "epoch_s", ws_trim("event_type").alias("kind"), seconds_ts("epoch_s").alias("ts")) \
@@ -473,7 +477,7 @@ def match_payments_stream(spark: SparkSession, data_dir: str, tolerance_s: int =
                           delay: str = "30 minutes",
         state_dir: str | None = None) -> DataFrame:
     """The 5 s payment-receipt pairing as a stream-stream interval join."""
-    base = state_folder(spark, "match_payments_stream", data_dir, state_dir)
+    base = state_folder(spark, "match_payments_stream", data_dir, state_dir, tolerance_s, delay)
     _use_rocksdb(spark)
     pays, rcpts = _pay_receipt_streams(spark, data_dir, delay)
     p, r = pays.alias("p"), rcpts.alias("r")
@@ -499,7 +503,7 @@ def reconcile_payments_stream(spark: SparkSession, data_dir: str, tolerance_s: i
     emitted unmatched. The outcome lands in one table partitioned by status:
     matched pairs and the two unmatched side outputs.
     """
-    base = state_folder(spark, "reconcile_payments_stream", data_dir, state_dir)
+    base = state_folder(spark, "reconcile_payments_stream", data_dir, state_dir, tolerance_s, delay)
     _use_rocksdb(spark)
     pays, rcpts = _pay_receipt_streams(spark, data_dir, delay)
     p = pays.dropDuplicatesWithinWatermark(["tx_id"]).alias("p")
@@ -569,7 +573,7 @@ def _capped_click_tables(spark: SparkSession, data_dir: str, cap: int, delay: st
     and warnings (click number ``cap + 1``) as two tables under the job
     folder; returns the folder.
     """
-    base = state_folder(spark, "capped_clicks_stream", data_dir, state_dir)
+    base = state_folder(spark, "capped_clicks_stream", data_dir, state_dir, cap, delay, buckets)
     _use_rocksdb(spark)
     clicks = read_table_stream(spark, data_dir, "ad_clicks") \
         .withColumn("day_s", floor_to("epoch_s", 86400)) \

@@ -58,3 +58,11 @@ def test_mean_time_of_a_sum_beyond_exact_doubles(spark, tmp_path):
     views.write.parquet(str(tmp_path / "user_behavior.parquet"))
     out = items.mean_event_time(spark, str(tmp_path)).select("mean_epoch_s").distinct().collect()
     assert [r[0] for r in out] == [float(DAY)]
+
+
+def test_other_parameters_start_afresh(spark, tmp_path):
+    clicks = [(n, 1, 2, "p", "c", DAY + n) for n in range(8)]
+    spark.createDataFrame(clicks, "seq long, user_id long, ad_id long, province string, city string, epoch_s long") \
+        .write.parquet(str(tmp_path / "ad_clicks.parquet"))
+    found = [jobs.click_blacklist_stream(spark, str(tmp_path), cap).collect() for cap in (5, 2, 5)]
+    assert [[r["seq"] for r in rows] for rows in found] == [[5], [2], [5]]

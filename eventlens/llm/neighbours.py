@@ -7,8 +7,8 @@ calibrated: for a sample of queries the true neighbours are found by comparing
 them with all vectors, and the visits are widened until the wanted share of
 those neighbours lies in the leaves visited.
 
-Leaves are cut into blocks of bounded size, so a hot leaf is spread over many
-tasks. Equal vectors are one entry with their least ids: no more of them than
+Leaves are cut into blocks of bounded size, and the queries that visit a leaf
+into turns of bounded size, so a hot leaf is spread over many tasks. Equal vectors are one entry with their least ids: no more of them than
 are asked for can be among the nearest. Defined results: vectors that are null
 or zero, or hold a null or non-finite number, take no part; ties go to the
 smaller id; repeated rows are one candidate; fewer candidates than asked for
@@ -32,6 +32,7 @@ SAMPLE = 20_000
 BRANCHES = 8
 LEAF = 64
 BLOCK = 4096
+TURN = 8192
 CALIBRATION = 200
 RECALL = 0.97
 
@@ -122,8 +123,7 @@ def _visits(tree, most: int):
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                frame["leaf"] = [visit_order(tree.value, q, most) for q in _matrix(frame["vector"])]
-                yield frame.explode("leaf").astype({"leaf": "int32"})
+                yield frame.assign(leaves=[visit_order(tree.value, q, most) for q in _matrix(frame["vector"])])
     return visit
 
 
@@ -153,9 +153,23 @@ def _compared(k: int):
     return compare
 
 
-def _search(probes: DataFrame, entries: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest ids of each query among the blocks it is sent to."""
-    found = probes.groupBy("block").cogroup(entries.groupBy("block")).applyInPandas(
+def _search(asked: DataFrame, placed: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest ids of each query among the ``leaves`` it visits.
+
+    ``placed`` has the entries with their leaf, ``sizes`` the number of blocks
+    of each leaf. Every block of a leaf meets every turn of its queries once.
+    """
+    visits = asked.select("query_id", "vector", F.explode("leaves").alias("leaf"))
+    load = visits.groupBy("leaf").agg(F.ceil(F.count("*") / TURN).cast("int").alias("turns"))
+    cells = F.broadcast(sizes.join(load, "leaf"))  # one row per leaf of the tree
+    probes = visits.join(cells, "leaf").select(
+        "query_id", "vector", "leaf", F.pmod(F.xxhash64("query_id"), "turns").cast("int").alias("turn"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    entries = placed.join(cells, "leaf").select(
+        "entry", "vector", "ids", "leaf", F.pmod(F.xxhash64("entry"), "blocks").cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"))
+    cell = ["leaf", "block", "turn"]
+    found = probes.groupBy(*cell).cogroup(entries.groupBy(*cell)).applyInPandas(
         _compared(k), "query_id long, entry long, score double, leaf int, ids array<long>")
     each = found.select("query_id", "score", "leaf", F.explode("ids").alias("vec_id")).where("vec_id <> query_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -192,17 +206,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     placed = stored(entries.mapInPandas(_assigned(shared), "vector array<double>, ids array<long>, entry long, leaf int"),
                     "neighbours-leaves")
     sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    blocks = placed.join(F.broadcast(sizes), "leaf").withColumn(
-        "block", F.struct("leaf", F.pmod(F.xxhash64("entry"), "blocks").cast("int").alias("part")))
-
-    def sent(probes: DataFrame) -> DataFrame:
-        return probes.join(F.broadcast(sizes), "leaf").select(
-            "query_id", "vector", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"), "leaf") \
-            .withColumn("block", F.struct("leaf", "part")).drop("leaf", "part")
 
     # the calibration queries visit every leaf; where their true neighbours lie tells how far to go
     trial = sought.orderBy(F.xxhash64("query_id"), "query_id").limit(CALIBRATION)
-    truth = _search(sent(trial.crossJoin(F.broadcast(sizes.select("leaf")))), blocks, k) \
+    everywhere = F.sequence(F.lit(0), F.lit(max(tree.leaf)))
+    truth = _search(trial.withColumn("leaves", everywhere), placed, sizes, k) \
         .groupBy("query_id").agg(F.collect_list("leaf").alias("leaves")).join(trial, "query_id").toPandas()
     steps = []
     for row in truth.itertuples():
@@ -210,8 +218,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
         steps += [place[leaf] for leaf in row.leaves]
     visits = int(np.quantile(steps, recall, method="higher")) if steps else 1
 
-    probes = sought.mapInPandas(_visits(shared, visits), "query_id long, vector array<double>, leaf int")
-    return _search(sent(probes), blocks, k).select("query_id", "rank", "vec_id", "score")
+    asked = stored(sought.mapInPandas(_visits(shared, visits), "query_id long, vector array<double>, leaves array<int>"),
+                   "neighbours-visits")
+    return _search(asked, placed, sizes, k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,9 +95,10 @@ def candidates(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """Which rules can match each text: ``text_key`` and ``kinds``; texts with none are left out."""
     choices = [(rule.kind, n, sorted(grams)) for rule in rules for n, grams in enumerate(trigram_query(rule.pattern))]
     grams = sorted({g for _, _, needed in choices for g in needed})
-    lower = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(lower.contains(g), F.lit(g)) for g in grams]))
-    postings = stored(texts.select("text_key", F.explode(held).alias("trigram")).distinct(), "secrets-index")
+    lower = texts.select("text_key", F.lower("text").alias("lower"))
+    held = F.array(*[F.when(F.col("lower").contains(g), F.lit(g)) for g in grams])
+    postings = stored(lower.select("text_key", F.explode(held).alias("trigram")).where("trigram IS NOT NULL").distinct(),
+                      "secrets-index")
     needs = texts.sparkSession.createDataFrame(
         [(kind, n, len(needed), g) for kind, n, needed in choices for g in needed],
         "kind string, choice int, needed int, trigram string")
@@ -133,7 +134,8 @@ def rule_spans(text: Column, rule: Rule) -> Column:
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id`` and ``spans`` of every document, sorted by start and then by rule."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    found = candidates(keyed, rules)
+    # written first, so that its size is known: a short list goes to the texts, which then stay where they are
+    found = stored(candidates(keyed, rules), "secrets-candidates")
     none = F.array().cast(SPANS)
     parts = []
     for rule in rules:

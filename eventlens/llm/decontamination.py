@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.storage import whole_row
-from eventlens.llm.words import MARKS, hashed_words, word_runs
+from eventlens.llm.words import MARKS, hashed_words, pieces, word_runs
 
 RUN = 3
 SHORTEST = 8
@@ -69,7 +69,7 @@ def _seeds(table: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _counted(seeds: np.ndarray):
     """A batch function: in how many of the batch's documents each seed occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             runs, bounds, _ = word_runs(*hashed_words(batch.column("text"), MARKS), RUN)
             at = np.minimum(np.searchsorted(seeds, runs), len(seeds) - 1)
             hit = np.flatnonzero(seeds[at] == runs)
@@ -113,7 +113,7 @@ def _aligned(shared, threshold: float):
     """A batch function: ``row`` of each document with the items found in it."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, lengths, ids, seeds, owner, place = shared.value
-        for batch in batches:
+        for batch in pieces(batches):
             words, bounds = hashed_words(batch.column("text"), MARKS)
             runs, _, first = word_runs(words, bounds, RUN)
             low, high = np.searchsorted(seeds, runs, "left"), np.searchsorted(seeds, runs, "right")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.components import components
 from eventlens.llm.storage import stored, whole_row
-from eventlens.llm.words import hashed_words, mixed, shingles
+from eventlens.llm.words import hashed_words, mixed, pieces, shingles
 
 WORDS = 5
 TREES = 24
@@ -51,7 +51,7 @@ def _labels(depth: int, trees: int):
     factors = rng.integers(0, 1 << 62, (trees, depth), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             grams, bounds = shingles(*hashed_words(batch.column("text")), WORDS)
             full = np.flatnonzero(np.diff(bounds))
             paths = np.zeros((len(full), trees), np.uint64)
@@ -73,7 +73,7 @@ def _labels(depth: int, trees: int):
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each text by its sorted distinct shingles, packed."""
-    for batch in batches:
+    for batch in pieces(batches):
         grams, bounds = shingles(*hashed_words(batch.column("text")), WORDS)
         packed = [np.unique(grams[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
         at = batch.schema.get_field_index("text")

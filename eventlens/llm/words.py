@@ -7,12 +7,14 @@ words at once. A-Z count as a-z.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 STEP = 1 << 20
+PIECE = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -56,6 +58,20 @@ def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8), offsets
 
 
+def pieces(batches: Iterator[pa.RecordBatch], size: int = PIECE) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches`` in batches of about ``size`` bytes of text, or one row if it is longer.
+
+    A worker keeps the memory of its largest batch, so batches should not grow with the texts.
+    """
+    for batch in batches:
+        _, offsets = _buffer(batch.column("text"))
+        places = offsets - offsets[0]
+        cuts = np.searchsorted(places, np.arange(size, places[-1], size))
+        bounds = np.unique([0, *cuts, len(batch)]).tolist()
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            yield batch.slice(start, end - start)
+
+
 def _stop(data: np.ndarray, offsets: np.ndarray, at: int, gaps: np.ndarray) -> int:
     """The first place from ``at`` on where no word is cut."""
     limit = int(offsets[np.searchsorted(offsets, at)])

@@ -32,3 +32,12 @@ def test_runs_and_short_texts():
     assert where.tolist() == [0, 2, 2, 2, 3, 3] and runs[1] == runs[2] and first.tolist() == [0, 1, 6]
     grams, where = words.shingles(hashes, bounds, 3)
     assert np.diff(where).tolist() == [2, 1, 0, 1, 1] and len(set(grams.tolist())) == 4
+
+
+def test_pieces_keep_every_row_in_order():
+    texts = ["aaaa", None, "", "b" * 50, "cc", "dd", "", "e" * 9]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8)), pa.array(texts, pa.string())], ["id", "text"])
+    parts = list(words.pieces(iter([batch, batch.slice(0, 0), batch.slice(2, 3)]), 10))
+    assert [i for p in parts for i in p.column("id").to_pylist()] == [*range(8), 2, 3, 4]
+    assert [t for p in parts for t in p.column("text").to_pylist()] == [*texts, *texts[2:5]]
+    assert len(parts) > 3 and max(len(p) for p in parts) < 8

@@ -140,16 +140,19 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 def _compared(k: int):
     """Compare the queries that visit a block with the vectors in it."""
     def compare(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(queries) and len(block):
-            vectors, ids = _matrix(block["vector"]), block["entry"].to_numpy()
-            for at in range(0, len(queries), 256):
-                part = queries.iloc[at:at + 256]
-                for query, scores in zip(part["query_id"], _matrix(part["vector"]) @ vectors.T):
-                    best = _best(scores, ids, k + 1)
-                    out.append(pd.DataFrame({"query_id": query, "entry": ids[best], "score": scores[best],
-                                             "leaf": block["leaf"].to_numpy()[best], "ids": block["ids"].to_numpy()[best]}))
-        return pd.concat(out) if out else pd.DataFrame(columns=["query_id", "entry", "score", "leaf", "ids"])
+        if not len(queries) or not len(block):
+            return pd.DataFrame(columns=["query_id", "entry", "score", "leaf", "ids"])
+        vectors, ids = _matrix(block["vector"]), block["entry"].to_numpy()
+        asked, places, nearness = [], [], []
+        for at in range(0, len(queries), 256):
+            part = queries.iloc[at:at + 256]
+            for query, scores in zip(part["query_id"], _matrix(part["vector"]) @ vectors.T):
+                best = _best(scores, ids, k + 1)
+                asked.append(np.full(len(best), query))
+                places.append(best)
+                nearness.append(scores[best])
+        found = block[["entry", "leaf", "ids"]].iloc[np.concatenate(places)]
+        return found.assign(query_id=np.concatenate(asked), score=np.concatenate(nearness))
     return compare
 
 

@@ -42,7 +42,7 @@ def write_access_log(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     try:
         (valid_rows(parsed).select(*REQUEST_COLUMNS)
          .withColumn("day", utc_day(F.unix_seconds("ts")))
-         .repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/requests"))
+         .hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/requests"))
         rejected_rows(parsed).select("line_no", "line", "reason") \
             .write.mode("overwrite").parquet(f"{out_dir}/rejects")
     finally:

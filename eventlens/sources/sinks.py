@@ -10,8 +10,8 @@ def write_outputs(results: DataFrame, path: str, status_col: str = "status", mod
 
     ``path/status=<value>`` then holds, for example, the paid orders apart
     from the timed-out ones, or matched payments apart from each unmatched
-    side. Rows are clustered by status first so each output is written by
-    its own tasks.
+    side. Rows are clustered by status first, and a large output is split
+    over several tasks.
     """
-    (results.repartition(status_col).write.mode(mode)
+    (results.hint("rebalance", status_col).write.mode(mode)
      .partitionBy(status_col).parquet(path))

@@ -170,8 +170,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9999
 
     Returns ``text_key`` (the text's hash), ``first_id`` (its least doc_id),
     ``copies``, ``links`` (documents similar to each of its copies, the other
-    copies included) and ``class_id`` (the least doc_id among all texts
-    connected by links).
+    copies included), ``root`` (one text_key for all texts connected by links) and
+    ``class_id`` (the least doc_id among these texts). Only ``root`` tells
+    classes apart: ids may be null, or shared by texts that are no copies.
     """
     keyed = docs.where(F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     texts = stored(keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")),
@@ -202,13 +203,14 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9999
               .withColumn("root", F.coalesce("root", "text_key")))
     classes = joined.groupBy("root").agg(F.min("first_id").alias("class_id"))
     return joined.join(classes, "root").select(
-        "text_key", "first_id", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "class_id")
+        "text_key", "first_id", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+        "root", "class_id")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    texts = near_copies(docs).drop("first_id", "copies")
+    texts = near_copies(docs).drop("first_id", "copies", "root")
     key = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
     return (docs.select("doc_id", key.alias("text_key")).join(texts, "text_key", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
@@ -217,7 +219,7 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class: the one with the least doc_id."""
-    kept = stored(near_copies(docs).groupBy("class_id").agg(F.min(F.struct("first_id", "text_key", "copies")).alias("k"))
+    kept = stored(near_copies(docs).groupBy("root").agg(F.min(F.struct("first_id", "text_key", "copies")).alias("k"))
                   .select("k.*"), "near-copies-kept")
     rows = docs.select(whole_row(docs).alias("row"), F.xxhash64("text").alias("key"))
     first = (F.col("key") == F.col("text_key")) & F.col("row.doc_id").eqNullSafe(F.col("first_id"))

@@ -73,6 +73,15 @@ def test_one_document_of_each_class_stays(documents, corpus):
     assert near_copies.drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_unrelated_texts_with_null_or_shared_ids_stay(documents):
+    rng = random.Random(12)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(50)) for _ in range(6)]
+    ids = [None, None, None, 7, 7, 8]
+    docs = documents([(i, t, "en", "s") for i, t in zip(ids, texts)] + [(None, texts[0], "en", "s"), (9, texts[5], "en", "s")])
+    kept = [(r["doc_id"], r["text"]) for r in near_copies.drop_near_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted(zip(ids, texts), key=str)
+
+
 def test_components_of_long_paths(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, 9), (9, 7), (3, 3)] + [(500, i) for i in range(501, 540)]
     out = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())

@@ -169,18 +169,23 @@ def labelled_samples(docs: DataFrame, usable: Column, documents_per_language: in
                      letters_per_language: int = 40_000) -> tuple[tuple[str, str], ...]:
     """A bounded sample of labelled text per language: (language, text), by language.
 
-    The ``documents_per_language`` texts with the smallest hashes; each adds an
-    equal share of the letters, from its start.
+    The ``documents_per_language`` different texts with the smallest hashes,
+    however often each occurs; each adds an equal share of the letters, from
+    its start.
     """
     share = letters_per_language // documents_per_language
-    picks = (docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-             .select("lang", F.substring("text", 1, 4 * share).alias("text"), F.xxhash64("text").alias("pick")))
-    ranked = picks.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text")))
-    rows = ranked.where(F.col("place") <= documents_per_language).collect()
-    texts: dict[str, dict[int, str]] = {}
-    for r in sorted(rows, key=lambda r: (r["lang"], r["place"])):
-        texts.setdefault(r["lang"], {}).setdefault(r["pick"], r["text"])
-    return tuple((lang, _joined(list(parts.values()), letters_per_language)) for lang, parts in texts.items())
+    labelled = (docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+                .select("lang", F.substring("text", 1, 4 * share).alias("text"), F.xxhash64("text").alias("pick")))
+    # hashes alone are ranked, so that only the chosen texts are shuffled
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
+    chosen = (labelled.select("lang", "pick").distinct().withColumn("place", place)
+              .where(F.col("place") <= documents_per_language).drop("place"))
+    rows = (labelled.join(F.broadcast(chosen), ["lang", "pick"])
+            .groupBy("lang", "pick").agg(F.min("text").alias("text")).collect())
+    texts: dict[str, list[str]] = {}
+    for r in sorted(rows, key=lambda r: (r["lang"], r["pick"])):
+        texts.setdefault(r["lang"], []).append(r["text"])
+    return tuple((lang, _joined(parts, letters_per_language)) for lang, parts in texts.items())
 
 
 def _joined(parts: list[str], letters: int) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from eventlens.llm import language
 
@@ -51,6 +52,14 @@ def test_held_out_accuracy_and_odd_rows(spark, documents, folder):
     assert all(0 <= r["score"] <= 1 for r in out.values())
 
 
+def test_copies_take_one_place_in_the_sample(documents):
+    rng = random.Random(7)
+    texts = [sentence(rng, "aa", 8) for _ in range(12)]
+    docs = documents([(i, t, "aa", "s") for i, t in enumerate(texts * 10)])
+    (lang, sample), = language.labelled_samples(docs, F.lit(True), 6, 6000)
+    assert lang == "aa" and len(set(sample.split("\n"))) == 6 and set(sample.split("\n")) <= set(texts)
+
+
 def test_filter_keeps_rows_as_they_are(documents):
     docs = documents([(1, "ka lo mi", "aa", "s"), (2, "!!", "aa", "s"), (3, None, None, None), (1, "ka lo mi", "aa", "s")])
     kept = language.keep_known_languages(docs.withColumnRenamed("n_chars", "score"))

@@ -5,7 +5,8 @@ A query walks the tree best bin first: a priority queue always opens the node
 whose centre has the largest inner product. How many leaves a query visits is
 calibrated: for a sample of queries the true neighbours are found by comparing
 them with all vectors, and the visits are widened until the wanted share of
-those neighbours lies in the leaves visited.
+those neighbours lies in the leaves visited. A query whose leaves hold too few
+vectors goes on until they hold as many as it asks for.
 
 Leaves are cut into blocks of bounded size, and the queries that visit a leaf
 into turns of bounded size, so a hot leaf is spread over many tasks. Equal vectors are one entry with their least ids: no more of them than
@@ -93,17 +94,23 @@ def leaves_of(tree: Tree, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def visit_order(tree: Tree, query: np.ndarray, most: int | None = None) -> list[int]:
-    """Leaves in the order a best-bin-first search visits them, ``most`` at most."""
+def visit_order(tree: Tree, query: np.ndarray, enough: int | None = None, held: np.ndarray | None = None,
+                wanted: int = 0) -> list[int]:
+    """Leaves in the order a best-bin-first search visits them.
+
+    All of them, or the first ``enough`` and as many more as it takes until
+    they hold ``wanted`` ids; ``held`` has the number of ids in each leaf.
+    """
     promise = tree.centres @ query
-    queue, visited = [(-promise[0], 0)], []
-    while queue and (most is None or len(visited) < most):
+    queue, visited, found = [(-promise[0], 0)], [], 0
+    while queue and (enough is None or len(visited) < enough or found < wanted):
         _, node = heapq.heappop(queue)
         if tree.children[node]:
             for child in tree.children[node]:
                 heapq.heappush(queue, (-promise[child], child))
         else:
             visited.append(tree.leaf[node])
+            found += 0 if held is None else held[tree.leaf[node]]
     return visited
 
 
@@ -119,11 +126,12 @@ def _assigned(tree):
     return assign
 
 
-def _visits(tree, most: int):
+def _visits(tree, enough: int, held: np.ndarray, wanted: int):
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                yield frame.assign(leaves=[visit_order(tree.value, q, most) for q in _matrix(frame["vector"])])
+                yield frame.assign(leaves=[visit_order(tree.value, q, enough, held, wanted)
+                                           for q in _matrix(frame["vector"])])
     return visit
 
 
@@ -209,6 +217,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     placed = stored(entries.mapInPandas(_assigned(shared), "vector array<double>, ids array<long>, entry long, leaf int"),
                     "neighbours-leaves")
     sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    held = np.zeros(max(tree.leaf) + 1, np.int64)
+    for leaf, ids in placed.groupBy("leaf").agg(F.sum(F.size("ids"))).collect():
+        held[leaf] = ids
 
     # the calibration queries visit every leaf; where their true neighbours lie tells how far to go
     trial = sought.orderBy(F.xxhash64("query_id"), "query_id").limit(CALIBRATION)
@@ -221,7 +232,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
         steps += [place[leaf] for leaf in row.leaves]
     visits = int(np.quantile(steps, recall, method="higher")) if steps else 1
 
-    asked = stored(sought.mapInPandas(_visits(shared, visits), "query_id long, vector array<double>, leaves array<int>"),
+    visit = _visits(shared, visits, held, k + 1)  # one more, as a query may meet itself
+    asked = stored(sought.mapInPandas(visit, "query_id long, vector array<double>, leaves array<int>"),
                    "neighbours-visits")
     return _search(asked, placed, sizes, k).select("query_id", "rank", "vec_id", "score")
 

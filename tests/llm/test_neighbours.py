@@ -33,6 +33,13 @@ def test_recall_ties_and_odd_vectors(spark, monkeypatch):
     assert hits >= 0.95 * len(found)
 
 
+def test_sparse_leaves_do_not_shorten_the_result(spark):
+    points = np.random.default_rng(5).normal(size=(600, 6))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 70, recall=0.01)  # a leaf holds 64 at most
+    assert {r["query_id"]: r["count"] for r in found.groupBy("query_id").count().collect()} == dict.fromkeys(range(0, 600, 20), 70)
+
+
 def test_few_and_no_candidates(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.5, 0.5])], "vec_id long, embedding array<float>")
     out = neighbours.nearest(few, few.where("vec_id = 0"), 20).orderBy("rank").collect()

@@ -10,7 +10,7 @@ events is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_to, hour_bounds, ratio, seconds_ts, ws_trim
@@ -92,6 +92,10 @@ FROM p WHERE kind = 'fail' AND pk = 'fail' AND epoch_s - pe < 2
 """
 
 
+def burst_message(count: str) -> Column:
+    return F.concat(F.lit("login fail in 2 seconds for "), F.col(count).cast("string"), F.lit(" times.")).alias("msg")
+
+
 def failure_bursts(logins: DataFrame, threshold: int = 2, span_s: int = 2) -> DataFrame:
     """Failure spans of ``span_s`` seconds opened by a failure, cancelled by any other event.
 
@@ -140,9 +144,7 @@ def failure_bursts(logins: DataFrame, threshold: int = 2, span_s: int = 2) -> Da
     folded = grouped.select("user_id", F.explode(F.aggregate("_rows", init, step, finish)).alias("a"))
     return folded.select(
         "user_id", seconds_ts("a.t0").alias("first_fail_ts"), seconds_ts("a.last").alias("last_fail_ts"),
-        F.col("a.cnt").alias("fail_count"),
-        F.concat(F.lit("login fail in 2 seconds for "), F.col("a.cnt").cast("string"),
-                 F.lit(" times.")).alias("msg"))
+        F.col("a.cnt").alias("fail_count"), burst_message("a.cnt"))
 
 
 def login_fail_burst(spark: SparkSession, data_dir: str, threshold: int = 2, span_s: int = 2) -> DataFrame:

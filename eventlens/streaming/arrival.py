@@ -3,22 +3,29 @@
 A record is late for a window when some record that *arrived before it*
 already carried an event time at or past the window's end (plus any allowed
 lateness). Spark's own watermark advances only between micro-batches, so its
-verdict depends on how the input happens to be batched. These helpers decide
-lateness per record instead, making a job's final output depend on the data
-alone:
-
-* :func:`annotate_prior_max` adds ``prior_max``, the largest event time of
-  all records strictly earlier in arrival order. It is a blocked running
-  maximum (:func:`eventlens.operators.sequence.with_running_max`), so no task
-  holds more than one block of the arrival order.
-* :class:`ArrivalStream` runs a streaming query whose ``foreachBatch`` sink
-  annotates each micro-batch (carrying the maximum over from earlier
-  batches), stores the annotated records, and appends every window that
-  closed in that batch to the job's output. A window is emitted exactly once,
-  when it closes, or by :meth:`ArrivalStream.flush` at the end of input.
-
-All files live under one job folder in the session's checkpoint directory.
-A re-run micro-batch overwrites its own folders, so retries never duplicate.
+verdict depends on how the input happens to be batched. Here lateness follows
+from each record's place in the arrival order, which the records themselves
+tell (broker time and offset, or a sequence number), not from the micro-batch
+that brought it. A job's output therefore depends on the data alone: files may
+land in any order.
+
+:class:`ArrivalStream` keeps three tables in the job's folder:
+
+* ``accepted``: the records to count, one folder per micro-batch;
+* ``index-0`` and ``index-1``: the largest event time in each block of the
+  arrival order, by micro-batch. They are written in turn, and the newer one
+  that is complete says which micro-batches count;
+* ``output``: one layer of results per micro-batch.
+
+From the index, a micro-batch learns ``low``, the largest event time that
+arrived before its first record. Windows closed by then stay as they are. All
+others are computed anew from the few micro-batches with records near ``low``,
+and those that are now closed form the new layer, which hides what earlier
+layers said of them. If records land in order, that is each closing window,
+once; a file that lands late costs the windows that followed it.
+
+Windows still open are never written: :meth:`ArrivalStream.result` computes
+them as if the input ended here.
 """
 
 from __future__ import annotations
@@ -27,23 +34,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventlens.operators.sequence import with_running_max
 
 
-def annotate_prior_max(df: DataFrame, order: Sequence[str], block: Column, time_col: str,
-                       carried: int | None = None, counts: Column | None = None) -> DataFrame:
-    """Add ``prior_max``: the largest ``time_col`` among records that arrived earlier.
+def annotate_prior_max(df: DataFrame, order: Sequence[str], block: Column, time_col: str) -> DataFrame:
+    """Add ``prior_max``: the largest ``time_col`` among the records of ``df`` that arrived earlier.
 
     ``order`` is the arrival order; ``block`` a coarse monotone function of it.
-    ``counts`` (default: all rows) selects which records advance time.
-    ``carried`` is the maximum over all earlier input.
     """
-    value = F.col(time_col) if counts is None else F.when(counts, F.col(time_col))
-    out = with_running_max(df, [], order, block, value, "prior_max", inclusive=False)
-    if carried is not None:
-        out = out.withColumn("prior_max", F.greatest(F.col("prior_max"), F.lit(carried)))
-    return out
+    return with_running_max(df, [], order, block, F.col(time_col), "prior_max", inclusive=False)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -51,23 +52,45 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
-class ArrivalStream:
-    """A file-stream job whose windows close by arrival order, not by batch.
+def log_arrivals(stream: DataFrame, base: str, order: Sequence[str], block: Column, time_col: str) -> DataFrame:
+    """Store a stream's rows with ``prior_max`` and return that log as a stream.
+
+    For rows that land in their arrival order. Each micro-batch continues from
+    the largest event time that the one before it left in ``base/marks``.
+    """
+    spark = stream.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = spark.read.parquet(f"{base}/marks/batch={batch_id - 1}").first()[0] if batch_id else None
+        rows = annotate_prior_max(batch, order, block, time_col) \
+            .withColumn("prior_max", F.greatest("prior_max", F.lit(before).cast("long")))
+        rows.write.mode("overwrite").parquet(f"{base}/arrivals/batch={batch_id}")
+        high = spark.read.parquet(f"{base}/arrivals/batch={batch_id}").agg(
+            F.greatest(F.max(time_col), F.lit(before).cast("long")).alias("max_time"))
+        high.write.mode("overwrite").parquet(f"{base}/marks/batch={batch_id}")
 
-    ``prepare`` turns a micro-batch into the records to keep (it must keep the
-    arrival-order columns and ``time_col``); ``counts`` marks the records that
-    advance event time; ``finalize`` turns annotated records (with
-    ``prior_max``) into result rows carrying ``close_col``, the event time at
-    which a result row becomes final.
+    (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/checkpoint-arrivals")
+     .trigger(availableNow=True).start().awaitTermination())
+    schema = StructType([*stream.schema, StructField("prior_max", LongType())])
+    return spark.readStream.schema(schema).parquet(f"{base}/arrivals/batch=*")
+
+
+class ArrivalStream:
+    """A stream whose windows close by arrival order, not by batch.
+
+    ``prepare`` turns a micro-batch into the records to keep (with the
+    ``order`` columns and ``time_col``), and ``finalize`` turns these records
+    (with ``prior_max``) into result rows with ``close_col``, the event time at
+    which a row becomes final. ``horizon`` says how much earlier than its
+    close a row's records can lie. Result rows that name a record in
+    ``record_col`` are final once that record has arrived.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, order: Sequence[str], block: Column,
                  time_col: str, prepare: Callable[[DataFrame], DataFrame],
-                 finalize: Callable[[DataFrame], DataFrame], close_col: str,
-                 horizon: int, counts: Column | None = None,
-                 quarantine: Callable[[DataFrame], DataFrame] | None = None,
-                 columns: Sequence[str] | None = None, split_col: str | None = None,
-                 revisions: bool = False):
+                 finalize: Callable[[DataFrame], DataFrame], close_col: str, horizon: int,
+                 columns: Sequence[str], quarantine: Callable[[DataFrame], DataFrame] | None = None,
+                 split_col: str | None = None, record_col: str | None = None):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.order = list(order)
@@ -77,105 +100,114 @@ class ArrivalStream:
         self.finalize = finalize
         self.close_col = close_col
         self.horizon = horizon
-        self.counts = counts
+        self.columns = list(columns)
         self.quarantine = quarantine
-        self.columns = list(columns) if columns else None
         self.split_col = split_col
-        self.revisions = revisions
-
-    # -- paths
-    @property
-    def accepted_path(self) -> str:
-        return f"{self.state_dir}/accepted"
-
-    @property
-    def marks_path(self) -> str:
-        return f"{self.state_dir}/marks"
-
-    @property
-    def output_path(self) -> str:
-        return f"{self.state_dir}/output"
-
-    def _max_before(self, batch_id: int) -> int | None:
-        if not _exists(self.spark, self.marks_path):
-            return None
-        row = self.spark.read.parquet(self.marks_path).where(F.col("batch") < batch_id) \
-            .agg(F.max("max_time").alias("m")).first()
-        return None if row is None else row["m"]
-
-    def _accepted_since(self, low: int | None) -> DataFrame:
-        acc = self.spark.read.parquet(self.accepted_path)
+        self.record_col = record_col
+
+    # -- the index: batch, low, start, last, max_time
+
+    def _index(self, before: int | None = None) -> tuple[DataFrame | None, int]:
+        """The newest complete index of the batches below ``before``, and its number."""
+        best = (None, 0, -1)
+        for number in (0, 1):
+            path = f"{self.state_dir}/index-{number}"
+            if _exists(self.spark, f"{path}/_SUCCESS"):
+                index = self.spark.read.parquet(path)
+                batch = index.agg(F.max("batch")).first()[0]
+                if batch > best[2] and (before is None or batch < before):
+                    best = (index, number, batch)
+        return best[:2]
+
+    def _annotated(self, index: DataFrame, low: int | None) -> DataFrame:
+        """Records that can matter for windows closing after ``low``, each with ``prior_max``.
+
+        Earlier records are left out of ``prior_max``, as they cannot close such a window.
+        """
+        near = index if low is None else index.where(F.col("max_time") >= low - self.horizon)
+        batches = sorted(r[0] for r in near.select("batch").distinct().collect())
+        rows = self.spark.read.parquet(*[f"{self.state_dir}/accepted/batch={b}" for b in batches])
         if low is not None:
-            acc = acc.where(F.col(self.time_col) >= F.lit(low - self.horizon))
-        return acc
+            rows = rows.where(F.col(self.time_col) >= low - self.horizon)
+        return annotate_prior_max(rows, self.order, self.block, self.time_col)
+
+    def _after(self, low: int | None, start: int | None) -> Column:
+        """Result rows that are not yet final at ``low``, or name a record from ``start`` on."""
+        later = F.lit(True) if low is None else F.col(self.close_col) > low
+        if self.record_col is None:
+            return later
+        record = F.col(self.record_col)
+        return F.when(record.isNull(), later).otherwise(F.lit(True) if start is None else record >= start)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # the micro-batch feeds several writes: keep it instead of recomputing
-        # its source scan and stateful operators for each of them
-        batch = batch.persist()
+        """Take in one micro-batch; processing it again changes nothing."""
+        spark = self.spark
+        batch = batch.persist()  # feeds two writes: its source and its state are read once
         try:
-            self._process(batch, batch_id)
+            if batch.isEmpty() and self._index()[0] is not None:
+                return
+            if self.quarantine is not None:
+                self.quarantine(batch).write.mode("overwrite").parquet(f"{self.state_dir}/quarantine/batch={batch_id}")
+            accepted = f"{self.state_dir}/accepted/batch={batch_id}"
+            self.prepare(batch).write.mode("overwrite").parquet(accepted)
         finally:
             batch.unpersist()
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        prev = self._max_before(batch_id)
-        if batch.isEmpty():
-            spark.createDataFrame([(prev,)], "max_time BIGINT") \
-                .write.mode("overwrite").parquet(f"{self.marks_path}/batch={batch_id}")
+        rows = spark.read.parquet(accepted)
+        place = F.struct(*[(F.unix_micros(c) if kind == "timestamp" else F.col(c).cast("long")).alias(c)
+                           for c, kind in rows.select(self.order).dtypes])
+        blocks = rows.groupBy(self.block.alias("block")).agg(
+            F.min(place).alias("first"), F.max(place).alias("last"), F.max(self.time_col).alias("max_time")).drop("block")
+        first = blocks.agg(F.min("first")).first()[0]
+        if first is None:
             return
-        if self.quarantine is not None:
-            self.quarantine(batch).write.mode("overwrite") \
-                .parquet(f"{self.state_dir}/quarantine/batch={batch_id}")
-        rows = self.prepare(batch)
-        annotated = annotate_prior_max(rows, self.order, self.block, self.time_col, prev, self.counts)
-        batch_path = f"{self.accepted_path}/batch={batch_id}"
-        annotated.write.mode("overwrite").parquet(batch_path)
-        # the batch's own maximum, from the stored records (no second pass over the source)
-        stored = spark.read.parquet(batch_path)
-        timed = stored if self.counts is None else stored.where(self.counts)
-        batch_max = timed.agg(F.max(self.time_col).alias("m")).first()["m"]
-        new_max = max(x for x in (prev, batch_max) if x is not None) \
-            if (prev is not None or batch_max is not None) else None
-        spark.createDataFrame([(new_max,)], "max_time BIGINT") \
-            .write.mode("overwrite").parquet(f"{self.marks_path}/batch={batch_id}")
-        if new_max is None:
-            return
-        current = self.finalize(self._accepted_since(prev))
-        after_prev = F.lit(True) if prev is None else F.col(self.close_col) > F.lit(prev)
-        closed = current.where((F.col(self.close_col) <= F.lit(new_max)) & after_prev)
-        self._write(closed, f"{self.output_path}/part=batch-{batch_id:012d}")
-        if self.revisions:
-            # windows still open: their current values, revised batch by batch
-            self._write(current.where(F.col(self.close_col) > F.lit(new_max)),
-                        f"{self.state_dir}/revisions/batch={batch_id}")
-
-    def _write(self, df: DataFrame, path: str) -> None:
-        writer = df.write.mode("overwrite")
+        index, number = self._index(batch_id)
+        low = None
+        if index is not None:
+            start = F.struct(*[F.lit(v).cast("long").alias(c) for c, v in zip(self.order, first)])
+            low = index.where(F.col("last") < start).agg(F.max("max_time")).first()[0]
+        entries = blocks.select(F.lit(batch_id).alias("batch"), F.lit(low).cast("long").alias("low"),
+                                F.lit(first[0] if self.record_col else None).cast("long").alias("start"), "last", "max_time")
+        index = entries if index is None else index.unionByName(entries)
+        high = index.agg(F.max("max_time")).first()[0]
+        found = self.finalize(self._annotated(index, low)).where(self._after(low, first[0]))
+        done = F.col(self.close_col) <= high
+        writer = found.where(done if self.record_col is None else done | F.col(self.record_col).isNotNull()).write
         if self.split_col:
             writer = writer.partitionBy(self.split_col)
-        writer.parquet(path)
-
-    def run(self, stream: DataFrame, checkpoint_name: str = "checkpoint") -> None:
-        """Process all input available now, then stop."""
-        query = (stream.writeStream
-                 .foreachBatch(lambda df, bid: self.process_batch(df, bid))
-                 .option("checkpointLocation", f"{self.state_dir}/{checkpoint_name}")
-                 .trigger(availableNow=True)
-                 .start())
-        query.awaitTermination()
-
-    def flush(self) -> None:
-        """End of input: emit every window still open (idempotent)."""
-        if not _exists(self.spark, self.accepted_path):
-            return
-        last = self._max_before(1 << 62)
-        result = self.finalize(self._accepted_since(last))
-        if last is not None:
-            result = result.where(F.col(self.close_col) > F.lit(last))
-        self._write(result, f"{self.output_path}/part=flush")
+        writer.mode("overwrite").parquet(f"{self.state_dir}/output/batch={batch_id}")
+        index.coalesce(1).write.mode("overwrite").parquet(f"{self.state_dir}/index-{1 - number}")
+
+    def run(self, stream: DataFrame) -> DataFrame:
+        """Process all input available now, then return the results so far."""
+        (stream.writeStream.foreachBatch(lambda df, batch_id: self.process_batch(df, batch_id))
+         .option("checkpointLocation", f"{self.state_dir}/checkpoint").trigger(availableNow=True)
+         .start().awaitTermination())
+        return self.result()
 
     def result(self) -> DataFrame:
-        out = self.spark.read.parquet(self.output_path).drop("part", self.close_col)
-        return out.select(*self.columns) if self.columns else out
+        """All results, windows still open included."""
+        index, _ = self._index()
+        if index is None:  # only empty input so far
+            nothing = self.spark.read.parquet(f"{self.state_dir}/accepted")
+            return self.finalize(annotate_prior_max(nothing, self.order, self.block, self.time_col)).select(self.columns)
+        layers = sorted(tuple(r) for r in index.select("batch", "low", "start").distinct().collect())
+        kept, low, start = [], None, None
+        lowest = -(1 << 62)
+        for i, (batch, next_low, next_start) in enumerate(reversed(layers)):
+            kept.append((batch, low, start))
+            low = min(lowest if next_low is None else next_low, low if i else 1 << 62)
+            start = min(next_start or 0, start if i else 1 << 62)
+        high = index.agg(F.max("max_time")).first()[0]
+        ends = self.finalize(self._annotated(index, high))
+        hidden = self.spark.createDataFrame(kept, "batch long, hidden_after long, hidden_from long")
+        closed = (self.spark.read.schema(StructType([*ends.schema, StructField("batch", LongType())])).option("basePath", f"{self.state_dir}/output")
+                  .parquet(*[f"{self.state_dir}/output/batch={b}" for b, *_ in kept])
+                  .join(F.broadcast(hidden), "batch"))
+        shown = F.coalesce(F.col(self.close_col) <= F.col("hidden_after"), F.lit(True))
+        if self.record_col:
+            record = F.col(self.record_col)
+            shown = F.when(record.isNull(), shown).otherwise(F.coalesce(record < F.col("hidden_from"), F.lit(True)))
+        still_open = F.col(self.close_col) > high
+        if self.record_col:
+            still_open &= F.col(self.record_col).isNull()
+        return closed.where(shown).select(self.columns).union(ends.where(still_open).select(self.columns))

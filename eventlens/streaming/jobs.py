@@ -17,23 +17,24 @@ from __future__ import annotations
 import hashlib
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlens import __version__
-from eventlens.functions.columns import floor_to, seconds_ts, utc_day, ws_trim
+from eventlens.functions.columns import floor_div, floor_to, seconds_ts, utc_day, ws_trim
 from eventlens.operators.sliding import first_open_window, sliding_counts, sliding_top_n
 from eventlens.plans.ads import CLICK_COLUMNS
 from eventlens.plans.ingest import FEED_COLUMNS, LANDING_OUTPUT, MESSAGE_KEY, land_new_files
-from eventlens.plans.logins import adjacent_failures
+from eventlens.plans.logins import ALERT_COLUMNS, LOGIN_FAIL_BURST_SQL, adjacent_failures, burst_message
 from eventlens.plans.marketing import without_uninstalls
 from eventlens.plans.orders import NO_CREATE, PAID, PAID_LATE, TIMEOUT_S, UNPAID, follow_create_with_pay
 from eventlens.plans.payments import RECONCILE_COLUMNS, payments, receipts
 from eventlens.session import job_dir
 from eventlens.sources.parsers import parse_access_log, parse_behavior_value
 from eventlens.sources.tables import read_table, read_table_stream
-from eventlens.streaming.arrival import ArrivalStream
+from eventlens.streaming.arrival import ArrivalStream, log_arrivals
+from eventlens.streaming.timers import decide_in_time
 
 HOUR = 3600
 SEQ_BLOCK = 1 << 20
@@ -73,14 +74,15 @@ def _run_to_sink(spark: SparkSession, stream: DataFrame, path: str, checkpoint:
 
 # ------------------------------------------------------------ behaviour feed
 
-def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _feed_stream(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
     """The feed as a stream, each message once, however late it or its replay lands.
 
     The keys of all messages stay in the state store (on disk, in RocksDB): a
     time limit would also drop messages that land late for the first time.
     """
     _use_rocksdb(spark)
-    return read_table_stream(spark, data_dir, "behavior_feed").dropDuplicates(MESSAGE_KEY)
+    feed = read_table_stream(spark, data_dir, "behavior_feed") if feed is None else feed
+    return feed.dropDuplicates(MESSAGE_KEY)
 
 
 def _feed_arrival_block():
@@ -102,28 +104,41 @@ def _feed_views(acc: DataFrame) -> DataFrame:
     return acc.where(F.col("behavior") == "pv")
 
 
-def _feed_job(spark, data_dir, job, finalize, horizon, columns, state_dir=None, params=()) -> DataFrame:
+def _feed_job(spark, data_dir, job, finalize, horizon, columns, state_dir=None, params=(), feed=None) -> DataFrame:
     job_state = state_folder(spark, job, data_dir, state_dir, *params)
     runner = ArrivalStream(spark, job_state, ["feed_ts", "feed_partition", "feed_offset"],
                            _feed_arrival_block(), "epoch_s", _feed_valid, finalize,
-                           "_close", horizon, quarantine=_feed_quarantine, columns=columns)
-    runner.run(_feed_stream(spark, data_dir))
-    runner.flush()
-    return runner.result()
+                           "_close", horizon, columns, quarantine=_feed_quarantine)
+    return runner.run(_feed_stream(spark, data_dir, feed))
 
 
-def hot_items_stream(spark: SparkSession, data_dir: str, n: int = 3, size_s: int = HOUR,
-                     slide_s: int = 5,
-        state_dir: str | None = None) -> DataFrame:
-    """Hot items from the behaviour feed as a stream; each window's ranking appended once final."""
+def hot_items_stream(spark: SparkSession, data_dir: str, n: int = 3, size_s: int = HOUR, slide_s: int = 5,
+                     state_dir: str | None = None, feed: DataFrame | None = None) -> DataFrame:
+    """Hot items from the behaviour feed as a stream; each window's ranking appended once final.
+
+    ``feed`` is any stream with the columns of ``behavior_feed``, such as a
+    topic read by :func:`eventlens.sources.kafka.read_feed_from_kafka`; by
+    default, the table in ``data_dir``. So it is for all jobs on the feed.
+    """
     def finalize(acc: DataFrame) -> DataFrame:
-        views = _feed_views(acc)
-        ranked = sliding_top_n(views, "item_id", "epoch_s", size_s, slide_s, n,
+        ranked = sliding_top_n(_feed_views(acc), "item_id", "epoch_s", size_s, slide_s, n,
                                min_window=first_open_window("prior_max", size_s, slide_s))
         return ranked.withColumn("_close", F.unix_seconds("window_end"))
 
     return _feed_job(spark, data_dir, "hot_items_stream", finalize, size_s + slide_s,
-                     ["window_start", "window_end", "item_id", "cnt", "rank"], state_dir, (n, size_s, slide_s))
+                     ["window_start", "window_end", "item_id", "cnt", "rank"], state_dir, (n, size_s, slide_s), feed)
+
+
+def item_window_counts_stream(spark: SparkSession, data_dir: str, size_s: int = HOUR, slide_s: int = 5,
+                              state_dir: str | None = None, feed: DataFrame | None = None) -> DataFrame:
+    """Views of every item per sliding window from the feed as a stream; windows appended once closed."""
+    def finalize(acc: DataFrame) -> DataFrame:
+        counts = sliding_counts(_feed_views(acc), ["item_id"], "epoch_s", size_s, slide_s,
+                                min_window=first_open_window("prior_max", size_s, slide_s))
+        return counts.withColumn("_close", F.unix_seconds("window_end"))
+
+    return _feed_job(spark, data_dir, "item_window_counts_stream", finalize, size_s + slide_s,
+                     ["window_start", "window_end", "item_id", "cnt"], state_dir, (size_s, slide_s), feed)
 
 
 def _hourly_feed(acc: DataFrame) -> DataFrame:
@@ -133,8 +148,8 @@ def _hourly_feed(acc: DataFrame) -> DataFrame:
     return views.where(open_hour)
 
 
-def page_views_stream(spark: SparkSession, data_dir: str,
-        state_dir: str | None = None) -> DataFrame:
+def page_views_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                      feed: DataFrame | None = None) -> DataFrame:
     """Hourly page views from the feed as a stream; late views dropped, hours appended once."""
     def finalize(acc: DataFrame) -> DataFrame:
         return _hourly_feed(acc).groupBy("_hs").agg(F.count(F.lit(1)).alias("pv")).select(
@@ -142,11 +157,11 @@ def page_views_stream(spark: SparkSession, data_dir: str,
             "pv", (F.col("_hs") + F.lit(HOUR)).alias("_close"))
 
     return _feed_job(spark, data_dir, "page_views_stream", finalize, HOUR,
-                     ["window_start", "window_end", "pv"], state_dir)
+                     ["window_start", "window_end", "pv"], state_dir, feed=feed)
 
 
-def unique_visitors_stream(spark: SparkSession, data_dir: str,
-        state_dir: str | None = None) -> DataFrame:
+def unique_visitors_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                           feed: DataFrame | None = None) -> DataFrame:
     """Hourly distinct viewers from the feed as a stream; late views dropped."""
     def finalize(acc: DataFrame) -> DataFrame:
         return _hourly_feed(acc).groupBy("_hs").agg(F.countDistinct("user_id").alias("uv")).select(
@@ -154,7 +169,7 @@ def unique_visitors_stream(spark: SparkSession, data_dir: str,
             "uv", (F.col("_hs") + F.lit(HOUR)).alias("_close"))
 
     return _feed_job(spark, data_dir, "unique_visitors_stream", finalize, HOUR,
-                     ["window_start", "window_end", "uv"], state_dir)
+                     ["window_start", "window_end", "uv"], state_dir, feed=feed)
 
 
 def ingest_behavior_feed_stream(spark: SparkSession, data_dir: str,
@@ -206,32 +221,38 @@ def uv_window_upsert(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------------ marketing
 
-def marketing_by_channel_stream(spark: SparkSession, data_dir: str, size_ms: int = 3_600_000,
-                                slide_ms: int = 10_000,
-        state_dir: str | None = None) -> DataFrame:
-    """Marketing counts per channel and behaviour from the event table read as a stream."""
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.select("seq", "channel", "behavior", "epoch_ms")
-
+def _marketing_job(spark, data_dir, job, keys, size_ms, slide_ms, state_dir, events, **labels) -> DataFrame:
     def finalize(acc: DataFrame) -> DataFrame:
-        counts = sliding_counts(without_uninstalls(acc), ["channel", "behavior"], "epoch_ms", size_ms,
-                                slide_ms, unit_ms=True,
+        counts = sliding_counts(without_uninstalls(acc), keys, "epoch_ms", size_ms, slide_ms, unit_ms=True,
                                 min_window=first_open_window("prior_max", size_ms, slide_ms))
-        return counts.withColumn("_close", F.unix_millis("window_end"))
+        return counts.withColumns({k: F.lit(v) for k, v in labels.items()}) \
+            .withColumn("_close", F.unix_millis("window_end"))
+
+    runner = ArrivalStream(spark, state_folder(spark, job, data_dir, state_dir, size_ms, slide_ms), ["seq"],
+                           floor_to("seq", SEQ_BLOCK), "epoch_ms",
+                           lambda batch: batch.select("seq", "channel", "behavior", "epoch_ms"), finalize, "_close",
+                           size_ms + slide_ms, ["window_start", "window_end", "channel", "behavior", "cnt"])
+    return runner.run(read_table_stream(spark, data_dir, "marketing_events") if events is None else events)
 
-    job_state = state_folder(spark, "marketing_by_channel_stream", data_dir, state_dir, size_ms, slide_ms)
-    runner = ArrivalStream(spark, job_state, ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_ms",
-                           prepare, finalize, "_close", size_ms + slide_ms,
-                           columns=["window_start", "window_end", "channel", "behavior", "cnt"])
-    runner.run(read_table_stream(spark, data_dir, "marketing_events"))
-    runner.flush()
-    return runner.result()
+
+def marketing_by_channel_stream(spark: SparkSession, data_dir: str, size_ms: int = 3_600_000, slide_ms: int = 10_000,
+                                state_dir: str | None = None, events: DataFrame | None = None) -> DataFrame:
+    """Marketing counts per channel and behaviour from the event table (or a stream like it)."""
+    return _marketing_job(spark, data_dir, "marketing_by_channel_stream", ["channel", "behavior"], size_ms, slide_ms,
+                          state_dir, events)
+
+
+def marketing_total_stream(spark: SparkSession, data_dir: str, size_ms: int = 3_600_000, slide_ms: int = 10_000,
+                           state_dir: str | None = None, events: DataFrame | None = None) -> DataFrame:
+    """All marketing actions but uninstalls per sliding window from the event table (or a stream like it)."""
+    return _marketing_job(spark, data_dir, "marketing_total_stream", [], size_ms, slide_ms, state_dir, events,
+                          channel="app marketing", behavior="total")
 
 
 # ------------------------------------------------------------ web server log
 
-def _log_job(spark, data_dir, job, finalize, horizon, columns, revisions=False,
-             state_dir=None, params=()) -> DataFrame:
+def _log_job(spark, data_dir, job, finalize, horizon, columns, state_dir=None, params=(), lines=None,
+             record_col=None) -> DataFrame:
     def prepare(batch: DataFrame) -> DataFrame:
         parsed = parse_access_log(batch)
         return parsed.where(F.col("reason").isNull()).select(
@@ -240,19 +261,16 @@ def _log_job(spark, data_dir, job, finalize, horizon, columns, revisions=False,
     def quarantine(batch: DataFrame) -> DataFrame:
         return parse_access_log(batch).where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
 
-    job_state = state_folder(spark, job, data_dir, state_dir, *params)
-    runner = ArrivalStream(spark, job_state, ["line_no"], floor_to("line_no", SEQ_BLOCK), "epoch_s",
-                           prepare, finalize, "_close", horizon, quarantine=quarantine,
-                           columns=columns, revisions=revisions)
-    runner.run(read_table_stream(spark, data_dir, "access_log"))
-    runner.flush()
-    return runner.result()
+    runner = ArrivalStream(spark, state_folder(spark, job, data_dir, state_dir, *params), ["line_no"],
+                           floor_to("line_no", SEQ_BLOCK), "epoch_s", prepare, finalize, "_close", horizon, columns,
+                           quarantine=quarantine, record_col=record_col)
+    return runner.run(read_table_stream(spark, data_dir, "access_log") if lines is None else lines)
 
 
 def hot_urls_stream(spark: SparkSession, data_dir: str, n: int = 5, size_s: int = 600, slide_s: int = 5,
-                    disorder_s: int = 1, lateness_s: int = 60,
-        state_dir: str | None = None) -> DataFrame:
-    """Hot URLs from the log as a stream; each window ranked once, after its lateness."""
+                    disorder_s: int = 1, lateness_s: int = 60, state_dir: str | None = None,
+                    lines: DataFrame | None = None) -> DataFrame:
+    """Hot URLs from the log (or a stream of ``line_no, line``); each window ranked once, after its lateness."""
     late = disorder_s + lateness_s
 
     def finalize(acc: DataFrame) -> DataFrame:
@@ -261,24 +279,54 @@ def hot_urls_stream(spark: SparkSession, data_dir: str, n: int = 5, size_s: int
         return ranked.withColumn("_close", F.unix_seconds("window_end") + F.lit(late))
 
     return _log_job(spark, data_dir, "hot_urls_stream", finalize, size_s + late + slide_s,
-                    ["window_start", "window_end", "url", "cnt", "rank"], state_dir=state_dir,
-                    params=(n, size_s, slide_s, disorder_s, lateness_s))
+                    ["window_start", "window_end", "url", "cnt", "rank"], state_dir,
+                    (n, size_s, slide_s, disorder_s, lateness_s), lines)
 
 
-def url_window_counts_late(spark: SparkSession, data_dir: str, size_s: int = 600, slide_s: int = 5,
-                           disorder_s: int = 1, lateness_s: int = 60,
-        state_dir: str | None = None) -> DataFrame:
-    """Per-URL window counts accepting late requests for 60 s; revisions kept per batch."""
-    late = disorder_s + lateness_s
+def _revised_counts(requests: DataFrame, size_s: int, slide_s: int, disorder_s: int, lateness_s: int) -> DataFrame:
+    """On-time counts per URL and window, and one further count for each late request of a window.
 
-    def finalize(acc: DataFrame) -> DataFrame:
-        counts = sliding_counts(acc, ["url"], "epoch_s", size_s, slide_s,
-                                min_window=first_open_window("prior_max", size_s, slide_s, late))
-        return counts.withColumn("_close", F.unix_seconds("window_end") + F.lit(late))
+    Late requests are numbered within their window and URL. They are few (a
+    request is late only for windows that ended less than ``lateness_s`` before
+    what had arrived), so that only they are copied into their windows.
+    """
+    index = F.unix_seconds("window_start") / F.lit(slide_s)
+    on_time = sliding_counts(requests, ["url"], "epoch_s", size_s, slide_s,
+                             min_window=first_open_window("prior_max", size_s, slide_s, disorder_s)) \
+        .select(index.cast("long").alias("k"), "url", "cnt")
+    first = first_open_window("prior_max", size_s, slide_s, disorder_s + lateness_s)
+    end = first_open_window("prior_max", size_s, slide_s, disorder_s)
+    newest = floor_div("epoch_s", slide_s)
+    low, high = F.greatest(first, newest - (size_s // slide_s - 1)), F.least(end - 1, newest)
+    late = requests.where(F.col("prior_max").isNotNull() & (low <= high)).select("line_no", "url", F.explode(F.sequence(low, high)).alias("k"))
+    number = F.row_number().over(Window.partitionBy("k", "url").orderBy("line_no"))
+    revised = late.withColumn("more", number).join(on_time, ["k", "url"], "left") \
+        .select("k", "url", (F.coalesce("cnt", F.lit(0)) + F.col("more")).alias("cnt"), "line_no")
+    start = F.col("k") * slide_s
+    return on_time.withColumn("line_no", F.lit(None).cast("long")).unionByName(revised).select(
+        seconds_ts(start).alias("window_start"), seconds_ts(start + size_s).alias("window_end"), "url", "cnt", "line_no",
+        (start + size_s + disorder_s).alias("_close"))
+
+
+def url_window_revisions(spark: SparkSession, data_dir: str, size_s: int = 600, slide_s: int = 5, disorder_s: int = 1,
+                         lateness_s: int = 60, state_dir: str | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Each request count per URL and window as it becomes known, from the log (or a stream of ``line_no, line``).
+
+    The first count comes when the window ends; each late request within
+    ``lateness_s`` then appends one with its ``line_no`` and changes no other.
+    """
+    params = (size_s, slide_s, disorder_s, lateness_s)
+    return _log_job(spark, data_dir, "url_window_revisions", lambda acc: _revised_counts(acc, *params),
+                    size_s + disorder_s + lateness_s + slide_s, ["window_start", "window_end", "url", "cnt", "line_no"],
+                    state_dir, params, lines, record_col="line_no")
 
-    return _log_job(spark, data_dir, "url_window_counts_late", finalize, size_s + late + slide_s,
-                    ["window_start", "window_end", "url", "cnt"], revisions=True, state_dir=state_dir,
-                    params=(size_s, slide_s, disorder_s, lateness_s))
+
+def url_window_counts_late(spark: SparkSession, data_dir: str, size_s: int = 600, slide_s: int = 5, disorder_s: int = 1,
+                           lateness_s: int = 60, state_dir: str | None = None,
+                           lines: DataFrame | None = None) -> DataFrame:
+    """The current request count per URL and window, late requests included: the last of its revisions."""
+    revisions = url_window_revisions(spark, data_dir, size_s, slide_s, disorder_s, lateness_s, state_dir, lines)
+    return revisions.groupBy("window_start", "window_end", "url").agg(F.max("cnt").alias("cnt"))
 
 
 # ------------------------------------------------------------ logins
@@ -297,12 +345,73 @@ def login_fail_pattern_stream(spark: SparkSession, data_dir: str, disorder_s: in
 
     job_state = state_folder(spark, "login_fail_pattern_stream", data_dir, state_dir, disorder_s)
     runner = ArrivalStream(spark, job_state, ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_s",
-                           prepare, finalize, "_close", 2 * disorder_s + 2,
-                           columns=["user_id", "first_seq", "last_seq", "first_fail_ts",
-                                    "last_fail_ts", "msg"])
-    runner.run(read_table_stream(spark, data_dir, "login_events"))
-    runner.flush()
-    return runner.result()
+                           prepare, finalize, "_close", 2 * disorder_s + 2, ALERT_COLUMNS)
+    return runner.run(read_table_stream(spark, data_dir, "login_events"))
+
+
+FAIL, OTHER, SPAN = 0, 1, 2
+
+
+def burst_rule(threshold: int, span_s: int, disorder_s: int):
+    """Failure bursts of some users, as a rule for :func:`eventlens.streaming.timers.decide_in_time`.
+
+    Rows are (user, time, seq, kind). Events are taken in event-time order once
+    nothing on time can come before them. A SPAN row stands for a user's open
+    span: it lies at the span's start and its ``seq`` packs what the span holds,
+    the number of failures and the seconds up to the last one.
+    """
+    def decide(rows, now):
+        settled = now - disorder_s  # later arrivals are newer than this, or late
+        alerts, kept, spans = [], [], {}
+
+        def end(user):
+            start, count, last = spans.pop(user)
+            if count >= threshold:
+                alerts.append((user, start, start + last, count))
+
+        for user, time, seq, kind in sorted(rows, key=lambda r: (r[1], r[3] != SPAN, r[2])):
+            if kind == SPAN:
+                spans[user] = (time, seq // (span_s + 1), seq % (span_s + 1))
+                continue
+            if time > settled:
+                kept.append((user, time, seq, kind))
+                continue
+            if user in spans and time > spans[user][0] + span_s:
+                end(user)
+            if kind == OTHER:
+                spans.pop(user, None)
+            elif user in spans:
+                start, count, _ = spans[user]
+                spans[user] = (start, count + 1, time - start)
+            else:
+                spans[user] = (time, 1, 0)
+        for user in [u for u, span in spans.items() if span[0] + span_s <= settled]:
+            end(user)
+        kept += [(user, start, count * (span_s + 1) + last, SPAN) for user, (start, count, last) in spans.items()]
+        waits = [time + (span_s if kind == SPAN else 0) for _, time, _, kind in kept]
+        return alerts, kept, min(waits) + disorder_s if waits else None
+    return decide
+
+
+def login_fail_burst_stream(spark: SparkSession, data_dir: str, threshold: int = 2, span_s: int = 2, disorder_s: int = 5,
+                            buckets: int = 256, state_dir: str | None = None, events: DataFrame | None = None) -> DataFrame:
+    """Failure bursts on login events (or a stream like them) in event-time order, ``disorder_s`` of disorder tolerated.
+
+    A state holds the last seconds of the users in one of ``buckets`` groups.
+    """
+    base = state_folder(spark, "login_fail_burst_stream", data_dir, state_dir, threshold, span_s, disorder_s, buckets)
+    _use_rocksdb(spark)
+    logins = read_table_stream(spark, data_dir, "login_events") if events is None else events
+    arrivals = log_arrivals(logins.select("seq", "user_id", "epoch_s", ws_trim("event_type").alias("kind")),
+                            base, ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_s")
+    on_time = arrivals.where(F.col("prior_max").isNull() | (F.col("epoch_s") > F.col("prior_max") - disorder_s))
+    rows = on_time.withColumn("kind", F.when(F.col("kind") == "fail", FAIL).otherwise(OTHER)) \
+        .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+    found = decide_in_time(rows, base, "bucket", ["user_id", "epoch_s", "seq", "kind"],
+                           burst_rule(threshold, span_s, disorder_s),
+                           "user_id long, first_s long, last_s long, fail_count long")
+    return found.select("user_id", seconds_ts("first_s").alias("first_fail_ts"), seconds_ts("last_s").alias("last_fail_ts"),
+                        "fail_count", burst_message("fail_count"))
 
 
 _LAST_FAILS_SCHEMA = ("users ARRAY<LONG>, seqs ARRAY<LONG>, epochs ARRAY<LONG>, "
@@ -396,11 +505,57 @@ def order_timeout_stream(spark: SparkSession, data_dir: str, timeout_s: int = TI
 
     job_state = state_folder(spark, "order_timeout_stream", data_dir, state_dir, timeout_s)
     runner = ArrivalStream(spark, job_state, ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_s",
-                           prepare, finalize, "_close", timeout_s, split_col="status",
-                           columns=["order_id", "create_seq", "create_ts", "pay_ts", "status"])
-    runner.run(read_table_stream(spark, data_dir, "order_events"))
-    runner.flush()
-    return runner.result()
+                           prepare, finalize, "_close", timeout_s,
+                           ["order_id", "create_seq", "create_ts", "pay_ts", "status"], split_col="status")
+    return runner.run(read_table_stream(spark, data_dir, "order_events"))
+
+
+CREATE, PAY, DONE, OTHER_EVENT = range(4)
+
+
+def deadline_rule(timeout_s: int):
+    """The verdict on one order at its deadline, as a rule for :func:`eventlens.streaming.timers.decide_in_time`.
+
+    Rows are (order, time, seq, kind, prior_max). Only the first create and the
+    earliest payment that counts are kept, and a DONE row once the verdict has fallen.
+    """
+    def decide(rows, now):
+        done = [r for r in rows if r[3] == DONE]
+        if done:
+            return [], done, None
+        create = min((r for r in rows if r[3] == CREATE), key=lambda r: r[2], default=None)
+        pays = [r for r in rows if r[3] == PAY]
+        if create is None:
+            return [], sorted(pays, key=lambda r: r[1])[:1], None
+        order, created, first = create[:3]
+        deadline = created + timeout_s
+        # a payment counts unless the verdict fell before it arrived
+        pays = [r for r in pays if r[2] < first or r[4] <= deadline]
+        pay = min(pays, key=lambda r: r[1], default=None)
+        if now <= deadline:
+            return [], [create] + ([pay] if pay else []), deadline
+        verdict = [] if pay and pay[1] < created else [(order, created, pay[1] if pay and pay[1] <= deadline else None)]
+        return verdict, [(order, created, first, DONE, deadline)], None
+    return decide
+
+
+def order_deadline_check_stream(spark: SparkSession, data_dir: str, timeout_s: int = TIMEOUT_S,
+                                state_dir: str | None = None, events: DataFrame | None = None) -> DataFrame:
+    """The verdict on each created order once event time passes its deadline, from order events (or a stream like them)."""
+    base = state_folder(spark, "order_deadline_check_stream", data_dir, state_dir, timeout_s)
+    _use_rocksdb(spark)
+    orders = read_table_stream(spark, data_dir, "order_events") if events is None else events
+    arrivals = log_arrivals(orders.select("seq", "order_id", "epoch_s", ws_trim("event_type").alias("event")),
+                            base, ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_s")
+    kind = F.when(F.col("event") == "create", CREATE).when(F.col("event") == "pay", PAY)
+    rows = arrivals.withColumn("kind", F.coalesce(kind, F.lit(OTHER_EVENT))).fillna({"prior_max": 0})
+    found = decide_in_time(rows, base, "order_id",
+                           ["order_id", "epoch_s", "seq", "kind", "prior_max"], deadline_rule(timeout_s),
+                           "order_id long, created long, paid long")
+    status = F.when(F.col("paid").isNotNull(), "order payed successfully").otherwise("order timeout")
+    return found.select("order_id", seconds_ts("created").alias("create_ts"),
+                        seconds_ts(F.col("created") + timeout_s).alias("decided_at"), seconds_ts("paid").alias("pay_ts"),
+                        status.alias("status"))
 
 
 _ORDER_STATE = "c LONG, p LONG"
@@ -703,6 +858,31 @@ SELECT make_timestamp(k * 5 * 1000000) AS window_start, make_timestamp((k * 5 +
 FROM r WHERE rank <= 5
 """
 
+URL_WINDOW_REVISIONS_SQL = _log_arrivals_sql() + """,
+r AS (SELECT url, line_no, pm, unnest(range(floor(epoch_s / 5)::BIGINT - 119, floor(epoch_s / 5)::BIGINT + 1)) AS k FROM arr),
+t AS (SELECT k, url, line_no, coalesce(pm >= k * 5 + 601, false) AS late FROM r
+      WHERE pm IS NULL OR pm < k * 5 + 661)
+SELECT make_timestamp(k * 5 * 1000000) AS window_start, make_timestamp((k * 5 + 600) * 1000000) AS window_end,
+       url, cnt, line_no
+FROM (SELECT k, url, count(*) AS cnt, NULL::BIGINT AS line_no FROM t WHERE NOT late GROUP BY k, url
+      UNION ALL
+      SELECT k, url, (SELECT count(*) FROM t o WHERE o.k = t.k AND o.url = t.url AND NOT o.late)
+                     + row_number() OVER (PARTITION BY k, url ORDER BY line_no), line_no FROM t WHERE late)
+"""
+
+ITEM_WINDOW_COUNTS_STREAM_SQL = _feed_arrivals_sql() + """,
+v AS (SELECT item_id, floor(epoch_s / 5)::BIGINT AS p, pm FROM arr WHERE behavior = 'pv')
+SELECT make_timestamp(k * 5 * 1000000) AS window_start, make_timestamp((k * 5 + 3600) * 1000000) AS window_end,
+       item_id, count(*) AS cnt
+FROM (SELECT item_id, pm, unnest(range(p - 719, p + 1)) AS k FROM v)
+WHERE pm IS NULL OR k * 5 + 3600 > pm GROUP BY k, item_id
+"""
+
+MARKETING_TOTAL_STREAM_SQL = f"""
+SELECT window_start, window_end, 'app marketing' AS channel, 'total' AS behavior, sum(cnt)::BIGINT AS cnt
+FROM ({MARKETING_BY_CHANNEL_STREAM_SQL}) GROUP BY window_start, window_end
+"""
+
 URL_WINDOW_COUNTS_LATE_SQL = _log_arrivals_sql() + """
 SELECT make_timestamp(k * 5 * 1000000) AS window_start, make_timestamp((k * 5 + 600) * 1000000) AS window_end,
        url, cnt
@@ -737,3 +917,24 @@ SELECT order_id, create_seq, make_timestamp(ce * 1000000) AS create_ts,
        CASE WHEN np.e - ce < 900 THEN 'payed successfully' ELSE 'timeout' END AS status
 FROM x
 """
+
+LOGIN_FAIL_BURST_STREAM_SQL = f"""
+WITH login_events AS (
+  SELECT * EXCLUDE (pm) FROM (
+    SELECT *, max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM login_events)
+  WHERE pm IS NULL OR epoch_s > pm - 5)
+FROM ({LOGIN_FAIL_BURST_SQL})
+"""
+
+ORDER_DEADLINE_CHECK_STREAM_SQL = """
+WITH arr AS (SELECT seq, order_id, epoch_s, trim(event_type, ' \t\n\r') AS kind,
+                    max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
+             FROM order_events),
+c AS (SELECT order_id, min(seq) AS cs, arg_min(epoch_s, seq) AS c FROM arr WHERE kind = 'create' GROUP BY order_id),
+d AS (SELECT c.order_id, c, min(a.epoch_s) AS p
+      FROM c LEFT JOIN arr a ON a.order_id = c.order_id AND a.kind = 'pay' AND (a.seq < cs OR a.pm <= c + 900) GROUP BY 1, 2)
+SELECT order_id, make_timestamp(c * 1000000) AS create_ts, make_timestamp((c + 900) * 1000000) AS decided_at,
+       CASE WHEN p <= c + 900 THEN make_timestamp(p * 1000000) END AS pay_ts,
+       CASE WHEN p <= c + 900 THEN 'order payed successfully' ELSE 'order timeout' END AS status
+FROM d WHERE p IS NULL OR p >= c
+"""

@@ -37,21 +37,21 @@ def state_dir(spark):
     return f"{checkpoint_root(spark)}/eventlens-tests/{uuid.uuid4().hex}"
 
 
-def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck_for(data_dir: str, tables=TABLES) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     con.execute("SET memory_limit = '6GB'")
     con.execute("SET threads = 4")
-    for t in TABLES:
+    for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 
 
-def assert_same_rows(spark, df, sql: str, data_dir: str, tmp_path) -> int:
+def assert_same_rows(spark, df, sql: str, data_dir: str, tmp_path, tables=TABLES) -> int:
     """Spark result and DuckDB SQL hold the same multiset of rows (doubles to 1e-9)."""
     out = str(tmp_path / f"out-{uuid.uuid4().hex}")
     df.write.mode("overwrite").parquet(out)
-    con = duck_for(data_dir)
+    con = duck_for(data_dir, tables)
     con.execute(f"CREATE VIEW expected AS {sql}")
     con.execute(f"CREATE VIEW actual AS SELECT * FROM read_parquet('{out}/*.parquet')")
     cols = con.execute("DESCRIBE actual").fetchall()

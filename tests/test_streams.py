@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -17,6 +19,11 @@ EXACT = [
     ("marketing_by_channel_stream", jobs.MARKETING_BY_CHANNEL_STREAM_SQL),
     ("hot_urls_stream", jobs.HOT_URLS_STREAM_SQL),
     ("url_window_counts_late", jobs.URL_WINDOW_COUNTS_LATE_SQL),
+    ("url_window_revisions", jobs.URL_WINDOW_REVISIONS_SQL),
+    ("item_window_counts_stream", jobs.ITEM_WINDOW_COUNTS_STREAM_SQL),
+    ("marketing_total_stream", jobs.MARKETING_TOTAL_STREAM_SQL),
+    ("login_fail_burst_stream", jobs.LOGIN_FAIL_BURST_STREAM_SQL),
+    ("order_deadline_check_stream", jobs.ORDER_DEADLINE_CHECK_STREAM_SQL),
     ("login_fail_pattern_stream", jobs.LOGIN_FAIL_PATTERN_STREAM_SQL),
     ("order_timeout_stream", jobs.ORDER_TIMEOUT_STREAM_SQL),
     ("login_fail_consecutive_stream", logins.LOGIN_FAIL_CONSECUTIVE_SQL),
@@ -49,7 +56,6 @@ def _split_table(src_dir: str, dst_dir: str, table: str, order: str, part: int,
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     folder = f"{dst_dir}/{table}.parquet"
-    import os
     os.makedirs(folder, exist_ok=True)
     con.execute(f"""
         COPY (SELECT * EXCLUDE (_b) FROM (
@@ -58,12 +64,16 @@ def _split_table(src_dir: str, dst_dir: str, table: str, order: str, part: int,
         TO '{folder}/part-{part:03d}.parquet' (FORMAT PARQUET)""")
 
 
+ANY_ORDER = {"hot_items_stream", "page_views_stream", "url_window_revisions"}
 RESUMABLE = [
+    ("hot_items_stream", "behavior_feed", "feed_ts, feed_partition, feed_offset", jobs.HOT_ITEMS_STREAM_SQL),
+    ("login_fail_burst_stream", "login_events", "seq", jobs.LOGIN_FAIL_BURST_STREAM_SQL),
+    ("order_deadline_check_stream", "order_events", "seq", jobs.ORDER_DEADLINE_CHECK_STREAM_SQL),
     ("login_fail_pattern_stream", "login_events", "seq", jobs.LOGIN_FAIL_PATTERN_STREAM_SQL),
     ("order_timeout_stream", "order_events", "seq", jobs.ORDER_TIMEOUT_STREAM_SQL),
     ("marketing_by_channel_stream", "marketing_events", "seq", jobs.MARKETING_BY_CHANNEL_STREAM_SQL),
     ("page_views_stream", "behavior_feed", "feed_ts, feed_partition, feed_offset", jobs.PAGE_VIEWS_STREAM_SQL),
-    ("hot_urls_stream", "access_log", "line_no", jobs.HOT_URLS_STREAM_SQL),
+    ("url_window_revisions", "access_log", "line_no", jobs.URL_WINDOW_REVISIONS_SQL),
     ("login_fail_consecutive_stream", "login_events", "seq", logins.LOGIN_FAIL_CONSECUTIVE_SQL),
     ("ingest_behavior_feed_stream", "behavior_feed", "feed_ts, feed_partition, feed_offset",
      ingest.INGEST_BEHAVIOR_FEED_SQL),
@@ -82,6 +92,21 @@ def test_stream_resumes_without_loss_or_repeat(spark, tmp_path, state_dir, name,
     assert_same_rows(spark, final, sql, src, tmp_path)
 
 
+@pytest.mark.parametrize("name,table,order,sql", [r for r in RESUMABLE if r[0] in ANY_ORDER], ids=sorted(ANY_ORDER))
+def test_files_may_land_in_any_order(spark, tmp_path, state_dir, name, table, order, sql):
+    """Each run's output is that of the files that have landed so far."""
+    src = f"{data_root()}/sf0.001"
+    data_dir = str(tmp_path / "data")
+    for part in (2, 0, 3, 1):
+        _split_table(src, data_dir, table, order, part, parts=4)
+        streamed = getattr(jobs, name)(spark, data_dir, state_dir=state_dir)
+        seen = str(tmp_path / f"seen-{part}")
+        con = duckdb.connect()
+        os.makedirs(seen)
+        con.execute(f"COPY (FROM read_parquet('{data_dir}/{table}.parquet/*.parquet')) TO '{seen}/{table}.parquet'")
+        assert assert_same_rows(spark, streamed, sql, seen, tmp_path, [table]) > 0
+
+
 def test_order_status_stream_agrees_with_batch(spark, state_dir):
     """Every decided order carries the batch outcome; undecided ones are still waiting."""
     data_dir = f"{data_root()}/sf0.001"

@@ -5,12 +5,13 @@ key's rows in order. A plain ``Window.partitionBy(key)`` would sort a hot
 key's rows in one task. Here each key's order is cut into *blocks* (a
 monotone function of the order, such as ``seq // 65536`` or the event hour):
 the window runs per (key, block), and the only cross-block information, the
-last row (or the maximum) of earlier blocks, is a small per-block table.
+last row (or the maximum) of earlier blocks, is a small per-block table. Where
+a question looks only a few seconds away, blocks overlap instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,47 +70,41 @@ def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return joined.withColumn(out_col, result).drop(_BLK, "_v", "_local", "_carry")
 
 
-def with_following_min(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                       block: Column, value: Column, out_col: str) -> DataFrame:
-    """Add ``out_col``: the minimum of ``value`` over the key's rows strictly after this one.
+def overlapping_blocks(df: DataFrame, time_col: str, size: int, before: int = 0, after: int = 0) -> DataFrame:
+    """Cut event time into blocks of ``size`` that share the rows near their edges.
 
-    Nulls are ignored, as by ``min``. ``block`` must be non-decreasing along
-    ``order`` within a key. Used for "the next qualifying event" lookups.
+    Adds ``block`` (its start) and ``inside``. A row is inside one block; the
+    next one also gets it if it lies at most ``before`` ahead of that block's
+    start, and the one before if it lies less than ``after`` past that
+    block's end. Neither may exceed ``size``. Questions that look no further
+    than that are answered within (key, block), in one shuffle, however many
+    rows a key has.
     """
-    keys, order = list(keys), list(order)
-    d = df.withColumn(_BLK, block).withColumn("_v", value)
-    w = Window.partitionBy(*keys, _BLK).orderBy(*order) \
-        .rowsBetween(1, Window.unboundedFollowing)
-    local = d.withColumn("_local", F.min("_v").over(w))
-    block_min = d.groupBy(*keys, _BLK).agg(F.min("_v").alias("_bmin"))
-    later = Window.partitionBy(*keys).orderBy(_BLK) \
-        .rowsBetween(1, Window.unboundedFollowing)
-    carry = block_min.select(*keys, _BLK, F.min("_bmin").over(later).alias("_carry"))
-    joined = local.join(carry, [*keys, _BLK], "left")
-    result = F.least(F.col("_local"), F.col("_carry"))
-    return joined.withColumn(out_col, result).drop(_BLK, "_v", "_local", "_carry")
-
-
-# Keys with more rows than this get fine time blocks. Their number is at most
-# (rows / HEAVY_ROWS), which bounds the broadcast list of heavy keys.
-HEAVY_ROWS = 1_000_000
-
-
-def with_time_block(df: DataFrame, keys: Sequence[str], time_col: str, coarse: int, fine: int,
-                    out_col: str = "_tblk", heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """Add a time block for :func:`with_previous` and friends, finer for heavy keys.
-
-    Most keys are cut into ``coarse`` blocks; a key with more than
-    ``heavy_rows`` rows is cut into ``fine`` ones, so its rows spread over
-    many more tasks. Heavy keys are found with a map-side combined count and
-    joined back as a broadcast list whose size is bounded by
-    ``rows / heavy_rows``.
+    time = F.col(time_col)
+    own = time - F.pmod(time, F.lit(size))
+    places = [own]
+    if before:
+        places.append(F.when(time >= own + F.lit(size - before), own + F.lit(size)))
+    if after:
+        places.append(F.when(time < own + F.lit(after), own - F.lit(size)))
+    return df.select("*", F.explode(F.array_compact(F.array(*places))).alias("block")) \
+        .withColumn("inside", F.col("block") == own)
+
+
+def adjacent_events(df: DataFrame, keys: Sequence[str], time_col: str, tie: str,
+                    steps: Sequence[Callable[[Column], Column]], within: int, block: int = 60) -> DataFrame:
+    """Runs of strictly adjacent rows of a key, in (``time_col``, ``tie``) order, that meet ``steps`` one by one.
+
+    Each step is a condition on a row, given as a struct of all its columns.
+    The last row lies less than ``within`` after the first. Returns the rows
+    of each run as structs ``step_1``, ``step_2`` and so on.
     """
-    keys = list(keys)
-    heavy = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > F.lit(heavy_rows))
-             .select(*keys, F.lit(True).alias("_heavy")))
-    step = F.when(F.col("_heavy"), F.lit(fine)).otherwise(F.lit(coarse))
-    t = F.col(time_col)
-    return (df.join(F.broadcast(heavy), keys, "left")
-            .withColumn(out_col, t - F.pmod(t, step)).drop("_heavy"))
+    row = F.struct(*df.columns)
+    order = Window.partitionBy(*keys, "block").orderBy(time_col, tie)
+    count = len(steps)
+    runs = overlapping_blocks(df, time_col, max(block, within), before=within - 1).select(
+        "inside", *[(F.lag(row, count - i).over(order) if i < count else row).alias(f"step_{i}") for i in range(1, count + 1)])
+    met = F.col("inside") & (F.col(f"step_{count}.{time_col}") - F.col(f"step_1.{time_col}") < F.lit(within))
+    for i, step in enumerate(steps, 1):
+        met &= step(F.col(f"step_{i}"))
+    return runs.where(met).drop("inside")

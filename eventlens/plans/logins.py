@@ -3,23 +3,22 @@
 ``event_type`` is trimmed of white space and compared with case, so only
 ``fail`` is a failure and only ``success`` a success. Two orders are used:
 arrival order (``seq``) for the live check, and event-time order
-(``epoch_s`` then ``seq``) for the pattern and burst checks. Both rely on
-:mod:`eventlens.operators.sequence`, so a user with a huge share of the
-events is still spread over many tasks.
+(``epoch_s`` then ``seq``) for the pattern and burst checks. All of them cut a
+user's events into blocks, so a user with a huge share of the events is still
+spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_to, hour_bounds, ratio, seconds_ts, ws_trim
-from eventlens.operators.sequence import with_previous, with_running_max, with_time_block
+from eventlens.operators.sequence import adjacent_events, with_previous
 from eventlens.sources.tables import read_table
 
 SEQ_BLOCK = 1 << 16
-TIME_BLOCK_S = 60
-HEAVY_TIME_BLOCK_S = 1
+BURST_BLOCK_S = 600
 ALERT_COLUMNS = ["user_id", "first_seq", "last_seq", "first_fail_ts", "last_fail_ts", "msg"]
 
 
@@ -27,11 +26,6 @@ def _typed(logins: DataFrame) -> DataFrame:
     return logins.select("seq", "user_id", "epoch_s", ws_trim("event_type").alias("kind"))
 
 
-def _blocked(typed: DataFrame) -> DataFrame:
-    """Event-time blocks per user: minutes, or seconds for very active users."""
-    return with_time_block(typed, ["user_id"], "epoch_s", TIME_BLOCK_S, HEAVY_TIME_BLOCK_S)
-
-
 def consecutive_failures(logins: DataFrame, within_s: int = 2,
                          msg: str = "login fail in 2 seconds.") -> DataFrame:
     """Fail directly after a fail of the same user in arrival order, stamped < prev + 2 s.
@@ -67,14 +61,11 @@ FROM p WHERE kind = 'fail' AND pk = 'fail' AND epoch_s < pe + 2
 
 def adjacent_failures(logins: DataFrame, within_s: int = 2, msg: str = "login fail!") -> DataFrame:
     """Two strictly adjacent failures of a user in (epoch_s, seq) order, < 2 s apart."""
-    t = _blocked(_typed(logins))
-    prev = with_previous(t, ["user_id"], ["epoch_s", "seq"], F.col("_tblk"),
-                         ["seq", "epoch_s", "kind"])
-    hit = prev.where((F.col("kind") == "fail") & (F.col("prev_kind") == "fail")
-                     & (F.col("epoch_s") - F.col("prev_epoch_s") < F.lit(within_s)))
-    return hit.select("user_id", F.col("prev_seq").alias("first_seq"), F.col("seq").alias("last_seq"),
-                      seconds_ts("prev_epoch_s").alias("first_fail_ts"),
-                      seconds_ts("epoch_s").alias("last_fail_ts"), F.lit(msg).alias("msg"))
+    failed = [lambda row: row["kind"] == "fail"] * 2
+    pairs = adjacent_events(_typed(logins), ["user_id"], "epoch_s", "seq", failed, within_s)
+    return pairs.select("step_2.user_id", F.col("step_1.seq").alias("first_seq"), F.col("step_2.seq").alias("last_seq"),
+                        seconds_ts("step_1.epoch_s").alias("first_fail_ts"),
+                        seconds_ts("step_2.epoch_s").alias("last_fail_ts"), F.lit(msg).alias("msg"))
 
 
 def login_fail_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,55 +87,98 @@ def burst_message(count: str) -> Column:
     return F.concat(F.lit("login fail in 2 seconds for "), F.col(count).cast("string"), F.lit(" times.")).alias("msg")
 
 
-def failure_bursts(logins: DataFrame, threshold: int = 2, span_s: int = 2) -> DataFrame:
+def _seconds(logins: DataFrame) -> DataFrame:
+    """What a user's second does to a span: failures before the first other event, whether there is one, failures after the last."""
+    second = Window.partitionBy("user_id", "epoch_s")
+    other = F.when(F.coalesce(F.col("kind") != "fail", F.lit(True)), F.col("seq"))
+    edges = _typed(logins).withColumns({"first": F.min(other).over(second), "last": F.max(other).over(second)})
+    failed = F.col("kind") == "fail"
+    return edges.groupBy("user_id", "epoch_s").agg(
+        F.count_if(failed & (F.col("first").isNull() | (F.col("seq") < F.col("first")))).alias("before"),
+        F.first("first").isNotNull().alias("cut"), F.count_if(failed & (F.col("seq") > F.col("last"))).alias("after"))
+
+
+def _span_after(seconds: Column, start: Column, span_s: int) -> Column:
+    """Start of the span that is open after ``seconds`` if the one from ``start`` (or none) is open before."""
+    def step(start, second):
+        start = F.when(second["epoch_s"] <= start + F.lit(span_s), start)
+        start = F.when(second["before"] > 0, F.coalesce(start, second["epoch_s"])).otherwise(start)
+        start = F.when(~second["cut"], start)
+        return F.when(second["after"] > 0, F.coalesce(start, second["epoch_s"])).otherwise(start)
+    return F.aggregate(seconds, start.cast("long"), step)
+
+
+def _spans(seconds: Column, start: Column, block: Column, span_s: int) -> Column:
+    """All spans of ``seconds`` with their failures, last failure and whether another event cancelled them.
+
+    Cancelled spans are left out unless they began before ``block``.
+    """
+    span = "struct<start:bigint,failures:bigint,last:bigint,cancelled:boolean>"
+    nothing = F.lit(None).cast("long")
+
+    def state(start, failures, last, spans):
+        return F.struct(start.alias("start"), failures.alias("failures"), last.alias("last"), spans.alias("spans"))
+
+    def ended(s, cancelled):
+        one = F.array(F.struct(s["start"].alias("start"), s["failures"].alias("failures"), s["last"].alias("last"),
+                               F.lit(cancelled).alias("cancelled")))
+        return F.concat(s["spans"], one)
+
+    def failing(s, count, time):
+        opens = s["start"].isNull()
+        return (F.when(count == 0, s).otherwise(state(
+            F.coalesce(s["start"], time), F.when(opens, count).otherwise(s["failures"] + count), time, s["spans"])))
+
+    def step(s, second):
+        time = second["epoch_s"]
+        s = F.when(time > s["start"] + F.lit(span_s), state(nothing, F.lit(0).cast("long"), nothing, ended(s, False))).otherwise(s)
+        s = failing(s, second["before"], time)
+        s = F.when(second["cut"], state(nothing, F.lit(0).cast("long"), nothing,
+                                        F.when(s["start"] < block, ended(s, True)).otherwise(s["spans"]))).otherwise(s)
+        return failing(s, second["after"], time)
+
+    begin = state(start.cast("long"), F.lit(0).cast("long"), nothing, F.array().cast(f"array<{span}>"))
+    return F.aggregate(seconds, begin, step, lambda s: F.when(s["start"].isNotNull(), ended(s, False)).otherwise(s["spans"]))
+
+
+def failure_bursts(logins: DataFrame, threshold: int = 2, span_s: int = 2, block_s: int = BURST_BLOCK_S) -> DataFrame:
     """Failure spans of ``span_s`` seconds opened by a failure, cancelled by any other event.
 
-    A user's rows split into runs wherever two neighbours (in (epoch_s, seq)
-    order) are more than ``span_s`` apart, and after every row that is not a
-    failure: no span crosses such a gap, and any other event leaves no span
-    open. Every run is folded independently with a JVM-side ``aggregate``
-    over its sorted rows, so only an unbroken series of failures less than
-    ``span_s`` apart forms one group.
+    Where a span starts depends on the one before it, back to the beginning
+    of an attack. So a user's events are first counted per second and put in
+    blocks of ``block_s`` seconds. For each second in which a span could have begun
+    just before a block, the block tells where the span open at its end began.
+    Few blocks end in an open span; these are chained, which gives every block
+    its true beginning. Then all blocks find their spans side by side, and the
+    two parts of a span across an edge are added up. No list grows with the
+    length or the rate of an attack, but for one number per block of it.
     """
-    t = _blocked(_typed(logins))
-    prev = with_previous(t, ["user_id"], ["epoch_s", "seq"], F.col("_tblk"), ["epoch_s", "kind"])
-    starts = F.when(F.col("prev_epoch_s").isNull()
-                    | (F.col("epoch_s") - F.col("prev_epoch_s") > F.lit(span_s))
-                    | (F.col("prev_kind") != F.lit("fail")),
-                    F.struct(F.col("epoch_s"), F.col("seq")))
-    runs = with_running_max(prev, ["user_id"], ["epoch_s", "seq"], F.col("_tblk"), starts, "_run")
-    grouped = runs.groupBy("user_id", "_run").agg(
-        F.sort_array(F.collect_list(F.struct("epoch_s", "seq", (F.col("kind") == "fail").alias("f"))))
-        .alias("_rows"))
-    alert_t = "struct<t0:bigint,last:bigint,cnt:bigint>"
-    init = F.struct(F.lit(False).alias("open"), F.lit(0).cast("long").alias("t0"),
-                    F.lit(0).cast("long").alias("cnt"), F.lit(0).cast("long").alias("last"),
-                    F.array().cast(f"array<{alert_t}>").alias("alerts"))
-
-    def step(s, x):
-        closes = s["open"] & (x["epoch_s"] > s["t0"] + F.lit(span_s))
-        in_span = s["open"] & ~closes
-        emitted = F.when(closes & (s["cnt"] >= F.lit(threshold)),
-                         F.concat(s["alerts"], F.array(F.struct(
-                             s["t0"].alias("t0"), s["last"].alias("last"), s["cnt"].alias("cnt")))))\
-            .otherwise(s["alerts"])
-        return F.struct(
-            x["f"].alias("open"),
-            F.when(in_span, s["t0"]).otherwise(x["epoch_s"]).alias("t0"),
-            F.when(in_span, s["cnt"] + F.lit(1)).otherwise(F.lit(1).cast("long")).alias("cnt"),
-            x["epoch_s"].alias("last"),
-            emitted.alias("alerts"))
-
-    def finish(s):
-        return F.when(s["open"] & (s["cnt"] >= F.lit(threshold)),
-                      F.concat(s["alerts"], F.array(F.struct(
-                          s["t0"].alias("t0"), s["last"].alias("last"), s["cnt"].alias("cnt")))))\
-            .otherwise(s["alerts"])
-
-    folded = grouped.select("user_id", F.explode(F.aggregate("_rows", init, step, finish)).alias("a"))
-    return folded.select(
-        "user_id", seconds_ts("a.t0").alias("first_fail_ts"), seconds_ts("a.last").alias("last_fail_ts"),
-        F.col("a.cnt").alias("fail_count"), burst_message("a.cnt"))
+    size = max(block_s, span_s + 1)
+    seconds = _seconds(logins).groupBy("user_id", floor_to("epoch_s", size).alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("epoch_s", "before", "cut", "after"))).alias("seconds"))
+    end = F.col("block") + F.lit(size)
+    starts = [F.lit(None), *[F.col("block") - F.lit(i) for i in range(1, span_s + 1)]]
+    open_ = F.array(*[F.when(s >= end - F.lit(span_s), s)
+                      for s in (_span_after(F.col("seconds"), start, span_s) for start in starts)])
+    # open spans at the end of each block, by how the block began: without one, or with one begun 1, 2, ... seconds before
+    links = seconds.select("user_id", "block", open_.alias("open")).where(F.exists("open", lambda s: s.isNotNull()))
+
+    def chain(found, link):
+        last = F.try_element_at(found, F.lit(-1))
+        begun = F.when(last["block"] == link["block"], link["block"] - last["start"]).otherwise(F.lit(0))
+        start = F.element_at(link["open"], (F.coalesce(begun, F.lit(0)) + F.lit(1)).cast("int"))
+        return F.concat(found, F.array(F.struct((link["block"] + F.lit(size)).alias("block"), start.alias("start"))))
+
+    begun = links.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("block", "open"))).alias("links")).select(
+        "user_id", F.inline(F.aggregate("links", F.array().cast("array<struct<block:bigint,start:bigint>>"), chain))) \
+        .where("start IS NOT NULL")
+    found = seconds.join(begun, ["user_id", "block"], "left").select(
+        "user_id", "block", F.inline(_spans(F.col("seconds"), F.col("start"), F.col("block"), span_s)))
+    whole = found.groupBy("user_id", F.col("start")).agg(
+        F.sum("failures").alias("failures"), F.max("last").alias("last"), F.max("cancelled").alias("cancelled"))
+    return whole.where(~F.col("cancelled") & (F.col("failures") >= threshold)).select(
+        "user_id", seconds_ts("start").alias("first_fail_ts"), seconds_ts("last").alias("last_fail_ts"),
+        F.col("failures").alias("fail_count"), burst_message("failures"))
 
 
 def login_fail_burst(spark: SparkSession, data_dir: str, threshold: int = 2, span_s: int = 2) -> DataFrame:

@@ -11,16 +11,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import seconds_ts, utc_day, ws_trim
-from eventlens.operators.sequence import with_following_min, with_time_block
+from eventlens.operators.sequence import overlapping_blocks
 from eventlens.session import job_dir
 from eventlens.sources.tables import read_table
 
 TIMEOUT_S = 900
-TIME_BLOCK_S = 3600
+TIME_BLOCK_S = 4 * 3600
 PAID = "payed successfully"
 PAID_LATE = "payed but already timeout"
 UNPAID = "order timeout"
@@ -37,13 +37,15 @@ def follow_create_with_pay(orders: DataFrame, timeout_s: int = TIMEOUT_S) -> Dat
     Paid when that pay is less than ``timeout_s`` after the create, else a
     timeout with no pay time. A lone pay gives nothing.
     """
-    o = with_time_block(orders.select("seq", "order_id", "epoch_s", _kind().alias("kind")),
-                        ["order_id"], "epoch_s", TIME_BLOCK_S, 1)
-    pay_key = F.when(F.col("kind") == "pay", F.struct(F.col("epoch_s"), F.col("seq")))
-    nxt = with_following_min(o, ["order_id"], ["epoch_s", "seq"], F.col("_tblk"), pay_key, "_next_pay")
-    creates = nxt.where(F.col("kind") == "create")
-    in_time = F.col("_next_pay").isNotNull() & \
-        (F.col("_next_pay.epoch_s") - F.col("epoch_s") < F.lit(timeout_s))
+    events = orders.select("seq", "order_id", "epoch_s", _kind().alias("kind")).where(F.col("kind").isin("create", "pay"))
+    pay = F.when(F.col("kind") == "pay", F.struct("epoch_s", "seq"))
+    # latest first, so that the rows so far are those that follow
+    later = (Window.partitionBy("order_id", "block").orderBy(F.desc("epoch_s"), F.desc("seq"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    paid = overlapping_blocks(events, "epoch_s", max(TIME_BLOCK_S, timeout_s), after=timeout_s) \
+        .withColumn("_next_pay", F.min(pay).over(later))
+    creates = paid.where(F.col("inside") & (F.col("kind") == "create"))
+    in_time = F.coalesce(F.col("_next_pay.epoch_s") - F.col("epoch_s") < F.lit(timeout_s), F.lit(False))
     return creates.select(
         "order_id", F.col("seq").alias("create_seq"), seconds_ts("epoch_s").alias("create_ts"),
         F.when(in_time, seconds_ts("_next_pay.epoch_s")).alias("pay_ts"),

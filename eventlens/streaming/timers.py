@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -40,7 +40,7 @@ class DeadlineProcessor(StatefulProcessor):
         self.handle = handle
         self.state = handle.getValueState("open", f"rows array<{self.row_type}>")
 
-    def _ask(self, new: list[tuple], timers) -> Iterator[pd.DataFrame]:
+    def _ask(self, new: list[tuple], timers) -> Iterator[Row]:
         rows = [tuple(r) for r in self.state.get()[0]] if self.state.exists() else []
         now = timers.getCurrentWatermarkInMs() // 1000 + 1
         found, kept, due = self.decide(rows + new, now)
@@ -50,13 +50,12 @@ class DeadlineProcessor(StatefulProcessor):
             self.state.clear()
         if due is not None:
             self.handle.registerTimer(due * 1000)
-        yield pd.DataFrame(found, columns=self.results)
+        yield from (Row(**dict(zip(self.results, r))) for r in found)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = [r for part in rows for r in part[self.columns].itertuples(index=False, name=None)]
-        yield from self._ask(new, timerValues)
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        yield from self._ask([tuple(r[c] for c in self.columns) for r in rows], timerValues)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         yield from self._ask([], timerValues)
 
     def close(self) -> None:
@@ -76,7 +75,7 @@ def decide_in_time(arrivals: DataFrame, base: str, key: str, columns: list[str],
     # rows at the watermark itself would count as late, so it stays a second behind
     timed = arrivals.withColumn("moved_to", moving).withWatermark("moved_to", "1 second")
     decided = timed.select(F.col(key).alias("of"), *[F.col(c).cast("long").alias(c) for c in columns], "moved_to").groupBy("of") \
-        .transformWithStateInPandas(DeadlineProcessor(decide, columns, row_type, results), result_schema, "append", "EventTime")
+        .transformWithState(DeadlineProcessor(decide, columns, row_type, results), result_schema, "append", "EventTime")
     (decided.writeStream.format("parquet").option("path", f"{base}/decided")
      .option("checkpointLocation", f"{base}/checkpoint-decided").trigger(availableNow=True).start().awaitTermination())
 

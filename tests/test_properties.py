@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventlens.operators.sliding import first_open_window, sliding_counts, sliding_top_n
-from eventlens.operators.sequence import with_previous, with_running_max
+from eventlens.operators.sequence import adjacent_events, with_previous, with_running_max
 
 events = st.lists(st.tuples(st.integers(0, 4), st.integers(0, 200)), min_size=1, max_size=60)
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -86,20 +86,22 @@ def test_blocked_previous_row_and_running_max(spark, rows, block):
         best[k] = t if k not in best else max(best[k], t)
 
 
-def test_heavy_keys_get_fine_blocks_and_same_answers(spark):
-    from eventlens.operators.sequence import with_time_block
-
-    rows = [(1, i, i * 7) for i in range(40)] + [(2, 100 + i, i * 50) for i in range(5)]
-    df = spark.createDataFrame(rows, "key INT, seq BIGINT, t BIGINT")
-    blocked = with_time_block(df, ["key"], "t", 3600, 1, heavy_rows=10)
-    blocks = {(r.key, r.t): r._tblk for r in blocked.collect()}
-    assert all(blocks[(1, t)] == t for (k, t) in blocks if k == 1)
-    assert all(blocks[(2, t)] == t - t % 3600 for (k, t) in blocks if k == 2)
-    prev = {r.seq: r.prev_t for r in with_previous(blocked, ["key"], ["t", "seq"], F.col("_tblk"), ["t"]).collect()}
-    last = {}
-    for k, s, t in sorted(rows, key=lambda r: (r[0], r[2], r[1])):
-        assert prev[s] == last.get(k)
-        last[k] = t
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 1), st.sampled_from("aab"), st.integers(0, 40)), min_size=1, max_size=60),
+       steps=st.sampled_from(["a", "aa", "aba", "aab"]), within=st.integers(1, 6), block=st.sampled_from([6, 10, 60]))
+def test_adjacent_events_equal_a_walk(spark, rows, steps, within, block):
+    """Runs of one to three adjacent rows, whatever edges of blocks they cross."""
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "seq BIGINT, key INT, kind STRING, t BIGINT")
+    wanted = [lambda row, kind=kind: row["kind"] == kind for kind in steps]
+    found = sorted(tuple(r[i].seq for i in range(len(steps)))
+                   for r in adjacent_events(df, ["key"], "t", "seq", wanted, within, block).collect())
+    expected = []
+    for key in (0, 1):
+        own = sorted((t, i, kind) for i, (k, kind, t) in enumerate(rows) if k == key)
+        for run in zip(*[own[i:] for i in range(len(steps))]):
+            if "".join(r[2] for r in run) == steps and run[-1][0] - run[0][0] < within:
+                expected.append(tuple(r[1] for r in run))
+    assert found == sorted(expected)
 
 
 def brute_bursts(rows, threshold=2, span=2):
@@ -129,12 +131,13 @@ def brute_bursts(rows, threshold=2, span=2):
 
 @SETTINGS
 @given(rows=st.lists(st.tuples(st.integers(0, 2), st.sampled_from(["fail", "fail", "success", "FAIL"]),
-                               st.integers(0, 30)), min_size=1, max_size=60))
-def test_failure_bursts_equal_state_machine(spark, rows):
+                               st.integers(0, 30)), min_size=1, max_size=60),
+       block=st.sampled_from([3, 5, 600]))
+def test_failure_bursts_equal_state_machine(spark, rows, block):
     from eventlens.plans.logins import failure_bursts
 
     df = spark.createDataFrame([(i, u, "10.0.0.1", k, t) for i, (u, k, t) in enumerate(rows)],
                                "seq BIGINT, user_id BIGINT, ip STRING, event_type STRING, epoch_s BIGINT")
     got = sorted((r.user_id, int(r.first_fail_ts.timestamp()), int(r.last_fail_ts.timestamp()), r.fail_count)
-                 for r in failure_bursts(df).collect())
+                 for r in failure_bursts(df, block_s=block).collect())
     assert got == brute_bursts(rows)

@@ -43,7 +43,7 @@ VOCABULARY = 1_000_000
 SPLIT_ABOVE = 200_000
 PAIRS_PER_PART = 1_200_000
 BYTES_PER_WORD = 6
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 HIGHEST = 5
 """Pairs seen more often than this keep their full count."""
 
@@ -341,7 +341,7 @@ def score_texts(docs: DataFrame, held: Column) -> DataFrame:
     shared = spark.sparkContext.broadcast(words)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // (BYTES_PER_WORD * PAIRS_PER_PART)
-    pairs = rows.mapInArrow(_pairs(shared, parts), PAIRS).repartition(parts, "part").rdd
+    pairs = rows.mapInArrow(_pairs(shared, parts), PAIRS).repartitionById(parts, F.col("part")).rdd
     gathered = pairs.mapPartitions(_statistics(shared)).reduceByKey(np.add, min(parts, 64)).collectAsMap()
     discounts = good_turing(gathered.pop(0, np.zeros(HIGHEST + 2)))
     split = spark.sparkContext.broadcast((discounts, gathered))

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.storage import whole_row
+from eventlens.llm.words import pieces
 
 UNKNOWN = "und"
 BLOCK = 512
@@ -137,11 +138,11 @@ def phrase_counts(texts: list[np.ndarray], tables: list[np.ndarray], width: int)
     return counts
 
 
-def _predict(samples) -> callable:
+def _predict(samples, kept: list[str]) -> callable:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = samples.value
         alphabet, tables, bits = _parsers(learned) if learned else (None, [], None)
-        for batch in batches:
+        for batch in pieces(batches):
             names, scores = [UNKNOWN] * len(batch), np.zeros(len(batch))
             texts = batch.column("text")
             pending, rows, size = [], [], 0
@@ -160,8 +161,8 @@ def _predict(samples) -> callable:
                         names[row], scores[row] = learned[k][0], s
                     pending, rows, size = [], [], 0
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                ["row", "lang_pred", "score"])
+                [*map(batch.column, kept), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                [*kept, "lang_pred", "score"])
     return predict
 
 
@@ -194,12 +195,16 @@ def _joined(parts: list[str], letters: int) -> str:
     return "\n".join(p[:share] for p in parts)
 
 
-def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], row: Column) -> DataFrame:
-    """The language of each ``text``: ``row`` (a struct of what to keep), ``lang_pred`` and ``score``."""
+def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], row: Column, with_text: bool = False) -> DataFrame:
+    """The language of each ``text``: ``row`` (a struct of what to keep), ``lang_pred`` and ``score``.
+
+    Texts are returned only on request, and travel once: ``row`` should not hold them.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(samples)
     source = docs.select(row.alias("row"), "text")
-    kept = source.schema["row"].dataType.simpleString()
-    return source.mapInArrow(_predict(shared), f"row {kept}, lang_pred string, score double")
+    kept = ["row", "text"] if with_text else ["row"]
+    columns = ", ".join(f"{c} {source.schema[c].dataType.simpleString()}" for c in kept)
+    return source.mapInArrow(_predict(shared, kept), f"{columns}, lang_pred string, score double")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -217,5 +222,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without the texts that have no recognisable language."""
-    found = identify(docs, labelled_samples(docs, F.lit(True)), whole_row(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    others = whole_row(docs.drop("text"))
+    found = identify(docs, labelled_samples(docs, F.lit(True)), others, with_text=True)
+    return found.where(F.col("lang_pred") != UNKNOWN).select(
+        *[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

@@ -10,14 +10,16 @@ map-side before any shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens import __version__
 from eventlens.functions.columns import seconds_ts, utc_day, ws_trim
 from eventlens.operators.sequence import overlapping_blocks
 from eventlens.session import job_dir
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, read_table_stream
 
 TIMEOUT_S = 900
 TIME_BLOCK_S = 4 * 3600
@@ -262,28 +264,17 @@ def read_order_status_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def order_status_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Maintain the order-outcome table from the order events that arrived since the last run.
+    """Maintain the order-outcome table from the files of order events that landed since the last run.
 
-    The table remembers the highest ``seq`` merged; each run reads only events
-    above it, whatever day they belong to, and merges them at once. A run
-    stopped before the mark is written merges the same events again, which
-    changes nothing. The table lives under the session's checkpoint folder
-    unless ``table_dir`` is given.
+    Each landed file is merged once, whatever days or ``seq`` it holds. A run
+    stopped midway merges the same increment again, which changes nothing.
+    The table lives under the session's checkpoint folder unless
+    ``table_dir`` is given.
     """
-    import hashlib
-
-    events = read_table(spark, data_dir, "order_events")
     if table_dir is None:
-        from eventlens import __version__
-
         tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
         table_dir = job_dir(spark, "order_status_merge", tag)
-    marks = f"{table_dir}/_marks"
-    path = spark._jvm.org.apache.hadoop.fs.Path(marks)
-    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        events = events.where(F.col("seq") > spark.read.parquet(marks).agg(F.max("seq")).first()[0])
-    highest = events.agg(F.max("seq")).first()[0]
-    if highest is not None:
-        merge_order_increment(spark, events.where(F.col("seq") <= highest), table_dir, f"seq-{highest}")
-        spark.createDataFrame([(highest,)], "seq BIGINT").write.mode("append").parquet(marks)
+    (read_table_stream(spark, data_dir, "order_events").writeStream
+     .foreachBatch(lambda batch, number: merge_order_increment(spark, batch, table_dir, f"batch-{number}") and None)
+     .option("checkpointLocation", f"{table_dir}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
     return read_order_status_table(spark, table_dir)

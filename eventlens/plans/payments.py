@@ -81,7 +81,11 @@ def reconcile(orders: DataFrame, rcpts: DataFrame, tolerance_s: int | None = 5)
         F.min_by(F.struct("order_id", "epoch_s"), order_key).alias("p"))
     r = receipts(rcpts).groupBy("tx_id").agg(
         F.min_by(F.struct("pay_channel", "epoch_s"), order_key).alias("r"))
-    both = p.join(r, "tx_id", "full")
+    return reconciled(p.join(r, "tx_id", "full"), tolerance_s)
+
+
+def reconciled(both: DataFrame, tolerance_s: int | None) -> DataFrame:
+    """Outcome rows of transactions with a payment ``p`` and a receipt ``r``, either of them null if absent."""
     has_p, has_r = F.col("p").isNotNull(), F.col("r").isNotNull()
     close = F.lit(True) if tolerance_s is None else \
         F.abs(F.col("r.epoch_s") - F.col("p.epoch_s")) <= F.lit(tolerance_s)

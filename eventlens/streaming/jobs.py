@@ -28,8 +28,8 @@ from eventlens.plans.ads import CLICK_COLUMNS
 from eventlens.plans.ingest import FEED_COLUMNS, LANDING_OUTPUT, MESSAGE_KEY, land_new_files
 from eventlens.plans.logins import ALERT_COLUMNS, LOGIN_FAIL_BURST_SQL, adjacent_failures, burst_message
 from eventlens.plans.marketing import without_uninstalls
-from eventlens.plans.orders import NO_CREATE, PAID, PAID_LATE, TIMEOUT_S, UNPAID, follow_create_with_pay
-from eventlens.plans.payments import RECONCILE_COLUMNS, payments, receipts
+from eventlens.plans.orders import TIMEOUT_S, follow_create_with_pay, payment_status_of
+from eventlens.plans.payments import payments, receipts, reconciled
 from eventlens.session import job_dir
 from eventlens.sources.parsers import parse_access_log, parse_behavior_value
 from eventlens.sources.tables import read_table, read_table_stream
@@ -407,7 +407,7 @@ def login_fail_burst_stream(spark: SparkSession, data_dir: str, threshold: int =
     on_time = arrivals.where(F.col("prior_max").isNull() | (F.col("epoch_s") > F.col("prior_max") - disorder_s))
     rows = on_time.withColumn("kind", F.when(F.col("kind") == "fail", FAIL).otherwise(OTHER)) \
         .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
-    found = decide_in_time(rows, base, "bucket", ["user_id", "epoch_s", "seq", "kind"],
+    found = decide_in_time([rows], base, "bucket", "user_id long, epoch_s long, seq long, kind int",
                            burst_rule(threshold, span_s, disorder_s),
                            "user_id long, first_s long, last_s long, fail_count long")
     return found.select("user_id", seconds_ts("first_s").alias("first_fail_ts"), seconds_ts("last_s").alias("last_fail_ts"),
@@ -549,8 +549,8 @@ def order_deadline_check_stream(spark: SparkSession, data_dir: str, timeout_s: i
                             base, ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_s")
     kind = F.when(F.col("event") == "create", CREATE).when(F.col("event") == "pay", PAY)
     rows = arrivals.withColumn("kind", F.coalesce(kind, F.lit(OTHER_EVENT))).fillna({"prior_max": 0})
-    found = decide_in_time(rows, base, "order_id",
-                           ["order_id", "epoch_s", "seq", "kind", "prior_max"], deadline_rule(timeout_s),
+    found = decide_in_time([rows], base, "order_id", "order_id long, epoch_s long, seq long, kind int, prior_max long",
+                           deadline_rule(timeout_s),
                            "order_id long, created long, paid long")
     status = F.when(F.col("paid").isNotNull(), "order payed successfully").otherwise("order timeout")
     return found.select("order_id", seconds_ts("created").alias("create_ts"),
@@ -558,64 +558,45 @@ def order_deadline_check_stream(spark: SparkSession, data_dir: str, timeout_s: i
                         status.alias("status"))
 
 
-_ORDER_STATE = "c LONG, p LONG"
-_ORDER_OUT = "order_id LONG, create_ts TIMESTAMP, pay_ts TIMESTAMP, status STRING"
+def outcome_rule(timeout_s: int, grace_s: int):
+    """The payment outcome of one order, as a rule for :func:`eventlens.streaming.timers.decide_in_time`.
 
-
-def _order_status_fn(timeout_s: int, grace_s: int):
-    def emit(order_id, c, p, status):
-        return pd.DataFrame({"order_id": [order_id],
-                             "create_ts": [pd.to_datetime(c, unit="s") if c is not None else pd.NaT],
-                             "pay_ts": [pd.to_datetime(p, unit="s") if p is not None else pd.NaT],
-                             "status": [status]})
-
-    def fn(key, frames, state):
-        order_id = key[0]
-        if state.hasTimedOut:
-            c, p = state.get
-            state.remove()
-            c = None if pd.isna(c) else int(c)
-            p = None if pd.isna(p) else int(p)
-            yield emit(order_id, c, p, UNPAID if c is not None else NO_CREATE)
-            return
-        c, p = state.get if state.exists else (None, None)
-        for pdf in frames:
-            creates = pdf.loc[pdf["kind"] == "create", "epoch_s"]
-            pays = pdf.loc[pdf["kind"] == "pay", "epoch_s"]
-            if len(creates):
-                c = int(creates.min()) if c is None else min(c, int(creates.min()))
-            if len(pays):
-                p = int(pays.min()) if p is None else min(p, int(pays.min()))
-        if c is not None and p is not None:
-            state.remove()
-            yield emit(order_id, c, p, PAID_LATE if p >= c + timeout_s else PAID)
-            return
-        if c is None and p is None:
-            return
-        state.update((c, p))
-        deadline = (c + timeout_s if c is not None else p) + grace_s
-        state.setTimeoutTimestamp(deadline * 1000)
-    return fn
+    Rows are (order, time, kind). The earliest create and payment are kept
+    until ``grace_s`` after the time by which either could change the outcome.
+    """
+    def decide(rows, now):
+        if any(r[2] == DONE for r in rows):
+            return [], [r for r in rows if r[2] == DONE][:1], None
+        first = {kind: min((r for r in rows if r[2] == kind), default=None) for kind in (CREATE, PAY)}
+        kept = [r for r in first.values() if r]
+        if not kept:
+            return [], [], None
+        due = max(r[1] + (timeout_s if r[2] == CREATE else 0) for r in kept) + grace_s
+        if now <= due:
+            return [], kept, due
+        times = [first[kind] and first[kind][1] for kind in (CREATE, PAY)]
+        return [(kept[0][0], *times)], [(kept[0][0], 0, DONE)], None
+    return decide
 
 
-def order_payment_status_stream(spark: SparkSession, data_dir: str, timeout_s: int = TIMEOUT_S,
-                                grace: str = "30 minutes", grace_s: int = 1800,
-        state_dir: str | None = None) -> DataFrame:
-    """Order outcomes decided as order events stream in, payments allowed before creations.
+def order_payment_status_stream(spark: SparkSession, data_dir: str, timeout_s: int = TIMEOUT_S, grace_s: int = 1800,
+                                state_dir: str | None = None, events: DataFrame | None = None) -> DataFrame:
+    """Order outcomes decided as order events (or a stream like them) arrive, payments allowed before creations.
 
-    Per order the state is the earliest create and pay seen. Both known gives
-    the outcome at once; a lone create is decided ``timeout + grace`` after
-    it and a lone pay ``grace`` after it, by event time.
+    Each order gets one outcome, ``grace_s`` after its deadline. If no event
+    comes later than that, outcomes are those of ``order_payment_status``.
     """
-    base = state_folder(spark, "order_payment_status_stream", data_dir, state_dir, timeout_s, grace, grace_s)
+    base = state_folder(spark, "order_payment_status_stream", data_dir, state_dir, timeout_s, grace_s)
     _use_rocksdb(spark)
-    events = read_table_stream(spark, data_dir, "order_events").select(
-        "order_id", "epoch_s", ws_trim("event_type").alias("kind"), seconds_ts("epoch_s").alias("ts")) \
-        .where(F.col("kind").isin("create", "pay")).withWatermark("ts", grace)
-    out = events.groupBy("order_id").applyInPandasWithState(
-        _order_status_fn(timeout_s, grace_s), _ORDER_OUT, _ORDER_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return _run_to_sink(spark, out, f"{base}/outcomes", f"{base}/checkpoint")
+    orders = read_table_stream(spark, data_dir, "order_events") if events is None else events
+    arrivals = log_arrivals(orders.select("seq", "order_id", "epoch_s", ws_trim("event_type").alias("event")),
+                            base, ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_s")
+    kind = F.when(F.col("event") == "create", CREATE).when(F.col("event") == "pay", PAY)
+    found = decide_in_time([arrivals.withColumn("kind", F.coalesce(kind, F.lit(OTHER_EVENT)))], base, "order_id",
+                           "order_id long, epoch_s long, kind int", outcome_rule(timeout_s, grace_s),
+                           "order_id long, c long, p long")
+    return found.select("order_id", seconds_ts("c").alias("create_ts"), seconds_ts("p").alias("pay_ts"),
+                        payment_status_of(F.col("c"), F.col("p"), timeout_s).alias("status"))
 
 
 # ------------------------------------------------------------ payments
@@ -647,35 +628,53 @@ def match_payments_stream(spark: SparkSession, data_dir: str, tolerance_s: int =
     return _run_to_sink(spark, pairs, f"{base}/pairs", f"{base}/checkpoint")
 
 
-def reconcile_payments_stream(spark: SparkSession, data_dir: str, tolerance_s: int = 5,
-                              delay: str = "30 minutes",
-        state_dir: str | None = None) -> DataFrame:
+PAYMENT, RECEIPT, SETTLED = range(3)
+
+
+def reconcile_rule(tolerance_s: int, grace_s: int):
+    """The two sides of one transaction, as a rule for :func:`eventlens.streaming.timers.decide_in_time`.
+
+    Rows are (transaction, time, seq, side, order, pay channel). The earliest
+    row of each side is kept until ``grace_s`` after its partner is due.
+    """
+    def decide(rows, now):
+        if any(r[3] == SETTLED for r in rows):
+            return [], [r for r in rows if r[3] == SETTLED][:1], None
+        first = [min((r for r in rows if r[3] == side), key=lambda r: r[1:3], default=None) for side in (PAYMENT, RECEIPT)]
+        kept = [r for r in first if r]
+        due = max(r[1] for r in kept) + tolerance_s + grace_s
+        if now <= due:
+            return [], kept, due
+        pay, receipt = first
+        sides = (pay and pay[4], pay and pay[1], receipt and receipt[5], receipt and receipt[1])
+        return [(kept[0][0], *sides)], [(kept[0][0], 0, 0, SETTLED, None, None)], None
+    return decide
+
+
+def reconcile_payments_stream(spark: SparkSession, data_dir: str, tolerance_s: int = 5, grace_s: int = 1800,
+                              state_dir: str | None = None) -> DataFrame:
     """Payment-receipt reconciliation over both streams, each side waiting for the other.
 
-    The first payment and the first receipt of each transaction (within the
-    watermark) meet in a full outer stream-stream join bounded to
-    ``tolerance_s`` seconds; a side left alone once the watermark passes is
-    emitted unmatched. The outcome lands in one table partitioned by status:
-    matched pairs and the two unmatched side outputs.
+    Both streams meet in one state per transaction. Once event time has passed
+    in both, the transaction is settled: matched, or unmatched on either side.
+    If no row comes later than that, the result is that of ``reconcile_payments``.
     """
-    base = state_folder(spark, "reconcile_payments_stream", data_dir, state_dir, tolerance_s, delay)
+    base = state_folder(spark, "reconcile_payments_stream", data_dir, state_dir, tolerance_s, grace_s)
     _use_rocksdb(spark)
-    pays, rcpts = _pay_receipt_streams(spark, data_dir, delay)
-    p = pays.dropDuplicatesWithinWatermark(["tx_id"]).alias("p")
-    r = rcpts.dropDuplicatesWithinWatermark(["tx_id"]).alias("r")
-    cond = (F.col("p.tx_id") == F.col("r.tx_id")) & F.col("r.receipt_ts").between(
-        F.col("p.pay_ts") - F.expr(f"INTERVAL {tolerance_s} SECONDS"),
-        F.col("p.pay_ts") + F.expr(f"INTERVAL {tolerance_s} SECONDS"))
-    joined = p.join(r, cond, "full_outer")
-    has_p, has_r = F.col("p.tx_id").isNotNull(), F.col("r.tx_id").isNotNull()
-    out = joined.select(
-        F.coalesce(F.col("p.tx_id"), F.col("r.tx_id")).alias("tx_id"),
-        F.col("p.order_id").alias("order_id"), F.col("p.pay_ts").alias("pay_ts"),
-        F.col("r.receipt_ts").alias("receipt_ts"), F.col("r.pay_channel").alias("pay_channel"),
-        F.when(has_p & has_r, F.lit("matched")).when(has_p, F.lit("unmatched_pay"))
-        .otherwise(F.lit("unmatched_receipt")).alias("status"))
-    return _run_to_sink(spark, out, f"{base}/outcomes", f"{base}/checkpoint", ["status"]) \
-        .select(*RECONCILE_COLUMNS)
+    nothing = F.lit(None)
+    sides = {
+        "payments": payments(read_table_stream(spark, data_dir, "order_events")).select(
+            "tx_id", "epoch_s", "seq", F.lit(PAYMENT).alias("side"), "order_id", nothing.cast("string").alias("pay_channel")),
+        "receipts": receipts(read_table_stream(spark, data_dir, "receipt_events")).select(
+            "tx_id", "epoch_s", "seq", F.lit(RECEIPT).alias("side"), nothing.cast("long").alias("order_id"), "pay_channel")}
+    logs = [log_arrivals(rows, f"{base}/{name}", ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_s") for name, rows in sides.items()]
+    found = decide_in_time(logs, base, "tx_id",
+                           "tx_id string, epoch_s long, seq long, side int, order_id long, pay_channel string",
+                           reconcile_rule(tolerance_s, grace_s),
+                           "tx_id string, order_id long, pay_s long, pay_channel string, receipt_s long")
+    pay = F.when(F.col("pay_s").isNotNull(), F.struct("order_id", F.col("pay_s").alias("epoch_s")))
+    receipt = F.when(F.col("receipt_s").isNotNull(), F.struct("pay_channel", F.col("receipt_s").alias("epoch_s")))
+    return reconciled(found.select("tx_id", pay.alias("p"), receipt.alias("r")), tolerance_s)
 
 
 # ------------------------------------------------------------ ad clicks

@@ -19,7 +19,8 @@ rule itself sees from ``prior_max`` what had arrived before a row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Row
@@ -62,19 +63,24 @@ class DeadlineProcessor(StatefulProcessor):
         pass
 
 
-def decide_in_time(arrivals: DataFrame, base: str, key: str, columns: list[str], decide: Decide,
+def decide_in_time(arrivals: Sequence[DataFrame], base: str, key: str, row_schema: str, decide: Decide,
                    result_schema: str) -> DataFrame:
-    """Run ``decide`` on each ``key`` of a log of arrivals with integer ``columns`` free of nulls; return all decisions.
+    """Run ``decide`` on the rows of each ``key`` in one or more logs of arrivals; return all decisions.
 
-    Decisions are appended to ``base/decided``, each once.
+    Schemas are written ``name type, name type``. With several logs, event
+    time is that of the slowest. Decisions are appended to ``base/decided``,
+    each once.
     """
-    spark = arrivals.sparkSession
+    spark = arrivals[0].sparkSession
     results = [c.split()[0] for c in result_schema.split(", ")]
-    row_type = "struct<" + ",".join(f"{c}:bigint" for c in columns) + ">"
+    columns = [c.split()[0] for c in row_schema.split(", ")]
+    row_type = "struct<" + ",".join(c.replace(" ", ":") for c in row_schema.split(", ")) + ">"
     moving = F.timestamp_seconds(F.greatest("epoch_s", "prior_max"))
     # rows at the watermark itself would count as late, so it stays a second behind
-    timed = arrivals.withColumn("moved_to", moving).withWatermark("moved_to", "1 second")
-    decided = timed.select(F.col(key).alias("of"), *[F.col(c).cast("long").alias(c) for c in columns], "moved_to").groupBy("of") \
+    timed = [log.withColumn("moved_to", moving).withWatermark("moved_to", "1 second").select(
+        F.col(key).alias("of"), *[F.col(c.split()[0]).cast(c.split()[1]) for c in row_schema.split(", ")], "moved_to")
+        for log in arrivals]
+    decided = reduce(DataFrame.union, timed).groupBy("of") \
         .transformWithState(DeadlineProcessor(decide, columns, row_type, results), result_schema, "append", "EventTime")
     (decided.writeStream.format("parquet").option("path", f"{base}/decided")
      .option("checkpointLocation", f"{base}/checkpoint-decided").trigger(availableNow=True).start().awaitTermination())

@@ -41,6 +41,7 @@ def test_order_events_of_a_merged_day_still_count(spark, tmp_path, state_dir):
 
     assert land((1, 1, "create", "", DAY), (2, 2, "create", "", DAY + 90_000)) == 2
     assert land((5, 1, "pay", "t", DAY + 60), (7, 3, "create", "", DAY + 10)) == 3
+    assert land((3, 4, "create", "", DAY), (4, 2, "pay", "t", DAY + 90_900)) == 4
 
 
 def test_similar_file_names_keep_their_rows(spark, tmp_path):

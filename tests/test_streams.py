@@ -9,7 +9,6 @@ import pytest
 
 from conftest import assert_same_rows, data_root
 from eventlens.plans import ads, ingest, logins, orders, payments
-from eventlens.plans.orders import PAID, PAID_LATE, UNPAID, NO_CREATE
 from eventlens.streaming import jobs
 
 EXACT = [
@@ -24,6 +23,8 @@ EXACT = [
     ("marketing_total_stream", jobs.MARKETING_TOTAL_STREAM_SQL),
     ("login_fail_burst_stream", jobs.LOGIN_FAIL_BURST_STREAM_SQL),
     ("order_deadline_check_stream", jobs.ORDER_DEADLINE_CHECK_STREAM_SQL),
+    ("order_payment_status_stream", orders.ORDER_PAYMENT_STATUS_SQL),
+    ("reconcile_payments_stream", payments.RECONCILE_PAYMENTS_SQL),
     ("login_fail_pattern_stream", jobs.LOGIN_FAIL_PATTERN_STREAM_SQL),
     ("order_timeout_stream", jobs.ORDER_TIMEOUT_STREAM_SQL),
     ("login_fail_consecutive_stream", logins.LOGIN_FAIL_CONSECUTIVE_SQL),
@@ -105,25 +106,3 @@ def test_files_may_land_in_any_order(spark, tmp_path, state_dir, name, table, or
         os.makedirs(seen)
         con.execute(f"COPY (FROM read_parquet('{data_dir}/{table}.parquet/*.parquet')) TO '{seen}/{table}.parquet'")
         assert assert_same_rows(spark, streamed, sql, seen, tmp_path, [table]) > 0
-
-
-def test_order_status_stream_agrees_with_batch(spark, state_dir):
-    """Every decided order carries the batch outcome; undecided ones are still waiting."""
-    data_dir = f"{data_root()}/sf0.001"
-    streamed = jobs.order_payment_status_stream(spark, data_dir, state_dir=state_dir)
-    batch = orders.order_payment_status(spark, data_dir)
-    joined = streamed.alias("s").join(batch.alias("b"), "order_id")
-    assert streamed.count() == joined.count()
-    assert joined.where("s.status <> b.status").count() == 0
-    assert {r[0] for r in streamed.select("status").distinct().collect()} <= {PAID, PAID_LATE, UNPAID, NO_CREATE}
-
-
-def test_reconcile_stream_accounts_for_each_side_once(spark, state_dir):
-    data_dir = f"{data_root()}/sf0.001"
-    out = jobs.reconcile_payments_stream(spark, data_dir, state_dir=state_dir)
-    batch = payments.reconcile_payments(spark, data_dir)
-    per_tx = out.groupBy("tx_id", "status").count()
-    assert per_tx.where("count > 1").count() == 0
-    # matched pairs of the stream are pairs the batch job could form
-    m = out.where("status = 'matched'").select("tx_id")
-    assert m.join(batch.select("tx_id").distinct(), "tx_id", "left_anti").count() == 0

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.storage import whole_row
+from eventlens.llm.storage import small_batches, whole_row
 from eventlens.llm.words import MARKS, hashed_words, pieces, word_runs
 
 RUN = 3
@@ -156,6 +156,7 @@ def _matched(docs: DataFrame, items: list, row: Column, threshold: float) -> Dat
     table, lengths, ids = _passages(items)
     if not len(ids):
         return None
+    small_batches(docs.sparkSession)
     runs, owner, place = _seeds(table, lengths)
     distinct = np.unique(runs)
     total = docs.count()

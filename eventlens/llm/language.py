@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.storage import whole_row
+from eventlens.llm.storage import small_batches, whole_row
 from eventlens.llm.words import pieces
 
 UNKNOWN = "und"
@@ -200,6 +200,7 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], row: Column,
 
     Texts are returned only on request, and travel once: ``row`` should not hold them.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(samples)
     source = docs.select(row.alias("row"), "text")
     kept = ["row", "text"] if with_text else ["row"]

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import components
-from eventlens.llm.storage import stored, whole_row
+from eventlens.llm.storage import small_batches, stored, whole_row
 from eventlens.llm.words import hashed_words, mixed, pieces, shingles
 
 WORDS = 5
@@ -174,6 +174,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.9999
     ``class_id`` (the least doc_id among these texts). Only ``root`` tells
     classes apart: ids may be null, or shared by texts that are no copies.
     """
+    small_batches(docs.sparkSession)
     keyed = docs.where(F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     texts = stored(keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")),
                    "near-copies-texts")

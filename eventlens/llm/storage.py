@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.session import fresh_dir
@@ -23,3 +23,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def whole_row(df: DataFrame) -> Column:
     """All columns of ``df`` in one struct, out of the way of names a step adds."""
     return F.struct(*[F.col(f"`{name}`") for name in df.columns])
+
+
+def small_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Have texts travel to Python tasks in batches of about ``size`` bytes.
+
+    Both sides of the way hold whole batches outside the Java heap, and keep that memory for later steps.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)

@@ -6,6 +6,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from conftest import assert_same_rows, data_root
 from eventlens.plans import ads, ingest, logins, orders, payments
@@ -70,6 +71,7 @@ RESUMABLE = [
     ("hot_items_stream", "behavior_feed", "feed_ts, feed_partition, feed_offset", jobs.HOT_ITEMS_STREAM_SQL),
     ("login_fail_burst_stream", "login_events", "seq", jobs.LOGIN_FAIL_BURST_STREAM_SQL),
     ("order_deadline_check_stream", "order_events", "seq", jobs.ORDER_DEADLINE_CHECK_STREAM_SQL),
+    ("order_payment_status_stream", "order_events", "seq", orders.ORDER_PAYMENT_STATUS_SQL),
     ("login_fail_pattern_stream", "login_events", "seq", jobs.LOGIN_FAIL_PATTERN_STREAM_SQL),
     ("order_timeout_stream", "order_events", "seq", jobs.ORDER_TIMEOUT_STREAM_SQL),
     ("marketing_by_channel_stream", "marketing_events", "seq", jobs.MARKETING_BY_CHANNEL_STREAM_SQL),
@@ -106,3 +108,23 @@ def test_files_may_land_in_any_order(spark, tmp_path, state_dir, name, table, or
         os.makedirs(seen)
         con.execute(f"COPY (FROM read_parquet('{data_dir}/{table}.parquet/*.parquet')) TO '{seen}/{table}.parquet'")
         assert assert_same_rows(spark, streamed, sql, seen, tmp_path, [table]) > 0
+
+
+def test_a_run_stopped_midway_is_made_good(spark, tmp_path, state_dir, monkeypatch):
+    """A micro-batch that stored its records but no results counts for nothing until it is repeated."""
+    src, data_dir = f"{data_root()}/sf0.001", str(tmp_path / "data")
+    order = "feed_ts, feed_partition, feed_offset"
+    _split_table(src, data_dir, "behavior_feed", order, 0)
+    before = jobs.page_views_stream(spark, data_dir, state_dir=state_dir)
+    hours = sorted(before.collect())
+    _split_table(src, data_dir, "behavior_feed", order, 1)
+
+    def fails(rows):
+        raise ValueError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "_hourly_feed", fails)
+        with pytest.raises(StreamingQueryException):
+            jobs.page_views_stream(spark, data_dir, state_dir=state_dir)
+    assert sorted(before.collect()) == hours
+    assert_same_rows(spark, jobs.page_views_stream(spark, data_dir, state_dir=state_dir), jobs.PAGE_VIEWS_STREAM_SQL, src, tmp_path)

@@ -19,6 +19,7 @@ import heapq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -90,11 +91,15 @@ def shard_records(df: DataFrame, key: Column, tie: Column, size: Column, shards:
     placed = rows.withColumns({"part": find("key"),
                                "block": F.pmod(F.xxhash64("tie"), F.lit(BLOCKS_PER_RANGE)).cast("int")})
     pieces = placed.groupBy("part", "block").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
-    plan = spark.createDataFrame(_pack(pieces, shards, total / shards),
-                                 "part int, block int, shard int, first_slot long")
+    # an Arrow table and a left join, as a list of rows would start Python workers of its own, and an inner join would
+    # look up each key's range twice, in two workers per task; every row has its piece in the plan
+    packed = np.array(_pack(pieces, shards, total / shards), dtype=np.int64).reshape(-1, 4)
+    plan = spark.createDataFrame(pa.table(
+        [pa.array(packed[:, i], kind) for i, kind in enumerate([pa.int32()] * 3 + [pa.int64()])],
+        ["part", "block", "shard", "first_slot"]))
     order = Window.partitionBy("part", "block").orderBy("key", "tie")
     numbered = placed.withColumn("place", F.row_number().over(order) - 1)
-    return (numbered.join(F.broadcast(plan), ["part", "block"])
+    return (numbered.join(F.broadcast(plan), ["part", "block"], "left")
             .select(*[F.col(f"row.`{n}`") for n in df.columns if n not in ("shard", "slot")],
                     "shard", (F.col("first_slot") + F.col("place")).alias("slot")))
 

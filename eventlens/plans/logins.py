@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import floor_to, hour_bounds, ratio, seconds_ts, ws_trim
-from eventlens.operators.sequence import adjacent_events, with_previous
+from eventlens.functions.columns import SECONDS_PER_HOUR, floor_to, hour_bounds, ratio, seconds_ts, ws_trim
+from eventlens.operators.sequence import adjacent_events, overlapping_blocks, with_previous
 from eventlens.sources.tables import read_table
 
 SEQ_BLOCK = 1 << 16
@@ -285,3 +285,44 @@ SELECT user_id, day, login_alerts, click_warnings FROM l JOIN c USING (user_id,
 
 
 SUSPICIOUS_USERS_DAILY_SQL = _suspicious_sql()
+
+
+def takeovers(logins: DataFrame, failures: int = 2, within_s: int = 600) -> DataFrame:
+    """Successes right after repeated failures, from an address the user never logged in from before.
+
+    Only the unbroken run of failures directly before the success counts, as
+    far as it lies within ``within_s`` seconds. Time is cut into blocks that
+    overlap by as much, so each run is found in one block.
+    """
+    rows = logins.select("seq", "user_id", "epoch_s", ws_trim("ip").alias("ip"), ws_trim("event_type").alias("kind"))
+    order = Window.partitionBy("user_id", "block").orderBy("epoch_s", "seq")
+    failed = F.coalesce(F.col("kind") == "fail", F.lit(False))
+    runs = overlapping_blocks(rows, "epoch_s", max(SECONDS_PER_HOUR, within_s), before=within_s).withColumn(
+        "run", F.count_if(~failed).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.when(failed, 0).otherwise(1))
+    won = F.when(F.col("inside") & (F.col("kind") == "success"), F.struct("epoch_s", "seq", "ip"))
+    ended = runs.withColumn("won", F.max(won).over(Window.partitionBy("user_id", "block", "run")))
+    kept = ended.where(failed & (F.col("epoch_s") >= F.col("won.epoch_s") - F.lit(within_s)) & F.col("won.ip").isNotNull())
+    guessed = (kept.groupBy("user_id", "block", "run").agg(
+        F.first("won").alias("won"), F.min("epoch_s").alias("first_fail"), F.count("*").alias("fail_count"))
+        .where(F.col("fail_count") >= failures).select("user_id", "won.*", "first_fail", "fail_count"))
+    first = (rows.where("kind = 'success' AND ip IS NOT NULL").groupBy("user_id", "ip")
+             .agg(F.min(F.struct("epoch_s", "seq")).alias("first")).select("user_id", "ip", "first.*"))
+    return guessed.join(first, ["user_id", "ip", "epoch_s", "seq"]).select(
+        "seq", "user_id", "ip", seconds_ts("epoch_s").alias("success_ts"), seconds_ts("first_fail").alias("first_fail_ts"), "fail_count")
+
+
+def login_takeover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins that look like a guessed password."""
+    return takeovers(read_table(spark, data_dir, "login_events"))
+
+
+LOGIN_TAKEOVER_ALERTS_SQL = """
+WITH t AS (SELECT seq, user_id, epoch_s, trim(ip, ' \t\n\r') AS ip, coalesce(trim(event_type, ' \t\n\r'), '') AS kind FROM login_events),
+r AS (SELECT *, coalesce(sum(CASE WHEN kind <> 'fail' THEN 1 ELSE 0 END)
+                         OVER (PARTITION BY user_id ORDER BY epoch_s, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run FROM t),
+s AS (SELECT *, row_number() OVER (PARTITION BY user_id, ip ORDER BY epoch_s, seq) AS nth FROM r WHERE kind = 'success')
+SELECT s.seq, s.user_id, s.ip, make_timestamp(s.epoch_s * 1000000) AS success_ts,
+       make_timestamp(min(f.epoch_s) * 1000000) AS first_fail_ts, count(*) AS fail_count
+FROM s JOIN r f ON f.user_id = s.user_id AND f.run = s.run AND f.kind = 'fail' AND f.epoch_s >= s.epoch_s - 600
+WHERE s.nth = 1 AND s.ip IS NOT NULL GROUP BY s.seq, s.user_id, s.ip, s.epoch_s HAVING count(*) >= 2
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC time, adaptive execution (runtime
 # coalescing, skew-join splitting and size-checked broadcast), Arrow transfer.
@@ -56,3 +56,14 @@ def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, never-used folder under the checkpoint root for one run."""
     return job_dir(spark, job, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the checkpoint root and return it read back.
+
+    Later steps start from the written table, so a lost executor costs no
+    recomputation of what led to it, and several readers share one pass.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,24 +1,10 @@
-"""Intermediate tables kept in the cluster's shared checkpoint folder."""
+"""How rows travel between the steps of a job."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.session import fresh_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and return it read back.
-
-    Later steps start from the written table, so a lost executor costs no
-    recomputation of what led to it, and several readers share one pass.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def whole_row(df: DataFrame) -> Column:
     """All columns of ``df`` in one struct, out of the way of names a step adds."""

@@ -28,7 +28,7 @@ def some_views(spark):
         F.lit("pv").alias("behavior"), (DAY + F.col("id") * 7919 * 37 % 604_800).alias("epoch_s"))
 
 
-@pytest.mark.parametrize("query", [items.item_window_counts])
+@pytest.mark.parametrize("query", [items.item_window_counts, items.mean_event_time])
 def test_rows_of_neighbouring_windows_pack_small(spark, tmp_path, query):
     some_views(spark).write.parquet(str(tmp_path / "user_behavior.parquet"))
     assert bytes_per_row(spark, query(spark, str(tmp_path)), str(tmp_path / "out")) < 3

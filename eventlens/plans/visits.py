@@ -6,35 +6,35 @@ space and compared with case.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import floor_to, ratio, seconds_ts, utc_day, ws_trim
-from eventlens.operators.sequence import with_previous, with_running_max
 from eventlens.sources.tables import read_table
 
 PAUSE_S = 1800
-BLOCK_S = 3600
 
 
 def sessions(behavior: DataFrame, pause_s: int = PAUSE_S) -> DataFrame:
     """Each user's visits; a visit ends where the user does nothing for ``pause_s`` seconds.
 
-    Where visits begin is found on the distinct seconds in which a user was
-    active, in blocks of an hour, so a very active user is spread over many
-    tasks. Rows join their visit by user and second.
+    What a user does within one slot of ``pause_s`` seconds is always one visit.
+    Where visits begin therefore follows from the first and last second of
+    each slot, a few rows a day however active the user is. Rows join their
+    visit by user and slot.
     """
     did = ws_trim("behavior")
-    rows = behavior.groupBy("user_id", "epoch_s", "item_id").agg(
-        F.count("*").alias("events"), *[F.count_if(did == kind).alias(name)
-                                        for name, kind in (("views", "pv"), ("carts", "cart"), ("buys", "buy"))])
-    hour = floor_to("epoch_s", BLOCK_S)
-    active = with_previous(behavior.select("user_id", "epoch_s").distinct(), ["user_id"], ["epoch_s"], hour, ["epoch_s"])
-    begins = F.when(F.col("prev_epoch_s").isNull() | (F.col("epoch_s") - F.col("prev_epoch_s") >= pause_s), F.col("epoch_s"))
-    visits = with_running_max(active, ["user_id"], ["epoch_s"], hour, begins, "begin").select("user_id", "epoch_s", "begin")
-    return rows.join(visits, ["user_id", "epoch_s"]).groupBy("user_id", "begin").agg(
-        F.max("epoch_s").alias("end"), F.sum("events").alias("events"), F.countDistinct("item_id").alias("items"),
-        *[F.sum(c).alias(c) for c in ("views", "carts", "buys")]).select(
+    slot = floor_to("epoch_s", pause_s).alias("slot")
+    slots = behavior.groupBy("user_id", slot).agg(F.min("epoch_s").alias("first"), F.max("epoch_s").alias("last"))
+    order = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.col("first") - F.lag("last").over(order)
+    visits = slots.select("user_id", "slot", F.when(pause.isNull() | (pause >= pause_s), F.col("first")).alias("begin")) \
+        .select("user_id", "slot", F.max("begin").over(order).alias("begin"))
+    rows = behavior.select("user_id", slot, "epoch_s", "item_id", *[
+        (did == kind).alias(name) for name, kind in (("views", "pv"), ("carts", "cart"), ("buys", "buy"))])
+    return rows.join(visits, ["user_id", "slot"]).groupBy("user_id", "begin").agg(
+        F.max("epoch_s").alias("end"), F.count("*").alias("events"), F.countDistinct("item_id").alias("items"),
+        *[F.count_if(c).alias(c) for c in ("views", "carts", "buys")]).select(
         "user_id", seconds_ts("begin").alias("session_start"), seconds_ts("end").alias("session_end"),
         "events", "items", "views", "carts", "buys")
 

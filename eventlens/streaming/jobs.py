@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlens import __version__
 from eventlens.functions.columns import floor_div, floor_to, seconds_ts, utc_day, ws_trim
-from eventlens.operators.sliding import first_open_window, sliding_counts, sliding_top_n
+from eventlens.operators.sliding import first_open_window, sliding_counts, sliding_top_n, window_segments
 from eventlens.plans.ads import CLICK_COLUMNS
 from eventlens.plans.ingest import FEED_COLUMNS, LANDING_OUTPUT, MESSAGE_KEY, land_new_files
 from eventlens.plans.logins import ALERT_COLUMNS, LOGIN_FAIL_BURST_SQL, adjacent_failures, burst_message
@@ -288,24 +288,27 @@ def _revised_counts(requests: DataFrame, size_s: int, slide_s: int, disorder_s:
 
     Late requests are numbered within their window and URL. They are few (a
     request is late only for windows that ended less than ``lateness_s`` before
-    what had arrived), so that only they are copied into their windows.
+    what had arrived), so that only they are copied into their windows. They look
+    up on-time counts in segments of windows, of which there are far fewer than
+    counts; both sides are sorted, as neither need fit in memory.
     """
-    index = F.unix_seconds("window_start") / F.lit(slide_s)
-    on_time = sliding_counts(requests, ["url"], "epoch_s", size_s, slide_s,
-                             min_window=first_open_window("prior_max", size_s, slide_s, disorder_s)) \
-        .select(index.cast("long").alias("k"), "url", "cnt")
+    counted = (requests, ["url"], "epoch_s", size_s, slide_s)
+    open_window = first_open_window("prior_max", size_s, slide_s, disorder_s)
+    on_time = sliding_counts(*counted, min_window=open_window)
+    segments = window_segments(*counted, min_window=open_window).withColumnRenamed("url", "_url").hint("merge")
     first = first_open_window("prior_max", size_s, slide_s, disorder_s + lateness_s)
-    end = first_open_window("prior_max", size_s, slide_s, disorder_s)
     newest = floor_div("epoch_s", slide_s)
-    low, high = F.greatest(first, newest - (size_s // slide_s - 1)), F.least(end - 1, newest)
+    low, high = F.greatest(first, newest - (size_s // slide_s - 1)), F.least(open_window - 1, newest)
     late = requests.where(F.col("prior_max").isNotNull() & (low <= high)).select("line_no", "url", F.explode(F.sequence(low, high)).alias("k"))
     number = F.row_number().over(Window.partitionBy("k", "url").orderBy("line_no"))
-    revised = late.withColumn("more", number).join(on_time, ["k", "url"], "left") \
-        .select("k", "url", (F.coalesce("cnt", F.lit(0)) + F.col("more")).alias("cnt"), "line_no")
+    within = (F.col("url") == F.col("_url")) & (floor_div("k", size_s // slide_s) == F.col("_chunk")) \
+        & (F.col("k") >= F.col("seg_from")) & (F.col("k") < F.col("seg_to"))
     start = F.col("k") * slide_s
-    return on_time.withColumn("line_no", F.lit(None).cast("long")).unionByName(revised).select(
-        seconds_ts(start).alias("window_start"), seconds_ts(start + size_s).alias("window_end"), "url", "cnt", "line_no",
-        (start + size_s + disorder_s).alias("_close"))
+    revised = late.withColumn("more", number).join(segments, within, "left").select(
+        seconds_ts(start).alias("window_start"), seconds_ts(start + size_s).alias("window_end"), "url",
+        (F.coalesce("cnt", F.lit(0)) + F.col("more")).alias("cnt"), "line_no")
+    return on_time.withColumn("line_no", F.lit(None).cast("long")).unionByName(revised) \
+        .withColumn("_close", F.unix_seconds("window_end") + disorder_s)
 
 
 def url_window_revisions(spark: SparkSession, data_dir: str, size_s: int = 600, slide_s: int = 5, disorder_s: int = 1,

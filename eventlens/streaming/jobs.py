@@ -34,7 +34,7 @@ from eventlens.session import job_dir
 from eventlens.sources.parsers import parse_access_log, parse_behavior_value
 from eventlens.sources.tables import read_table, read_table_stream
 from eventlens.streaming.arrival import ArrivalStream, log_arrivals
-from eventlens.streaming.timers import decide_in_time
+from eventlens.streaming.timers import BUCKETS, decide_in_time
 
 HOUR = 3600
 SEQ_BLOCK = 1 << 20
@@ -408,11 +408,10 @@ def login_fail_burst_stream(spark: SparkSession, data_dir: str, threshold: int =
     arrivals = log_arrivals(logins.select("seq", "user_id", "epoch_s", ws_trim("event_type").alias("kind")),
                             base, ["seq"], floor_to("seq", SEQ_BLOCK), "epoch_s")
     on_time = arrivals.where(F.col("prior_max").isNull() | (F.col("epoch_s") > F.col("prior_max") - disorder_s))
-    rows = on_time.withColumn("kind", F.when(F.col("kind") == "fail", FAIL).otherwise(OTHER)) \
-        .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
-    found = decide_in_time([rows], base, "bucket", "user_id long, epoch_s long, seq long, kind int",
+    rows = on_time.withColumn("kind", F.when(F.col("kind") == "fail", FAIL).otherwise(OTHER))
+    found = decide_in_time([rows], base, "user_id", "user_id long, epoch_s long, seq long, kind int",
                            burst_rule(threshold, span_s, disorder_s),
-                           "user_id long, first_s long, last_s long, fail_count long")
+                           "user_id long, first_s long, last_s long, fail_count long", buckets)
     return found.select("user_id", seconds_ts("first_s").alias("first_fail_ts"), seconds_ts("last_s").alias("last_fail_ts"),
                         "fail_count", burst_message("fail_count"))
 
@@ -543,9 +542,10 @@ def deadline_rule(timeout_s: int):
 
 
 def order_deadline_check_stream(spark: SparkSession, data_dir: str, timeout_s: int = TIMEOUT_S,
-                                state_dir: str | None = None, events: DataFrame | None = None) -> DataFrame:
+                                state_dir: str | None = None, events: DataFrame | None = None,
+                                buckets: int = BUCKETS) -> DataFrame:
     """The verdict on each created order once event time passes its deadline, from order events (or a stream like them)."""
-    base = state_folder(spark, "order_deadline_check_stream", data_dir, state_dir, timeout_s)
+    base = state_folder(spark, "order_deadline_check_stream", data_dir, state_dir, timeout_s, buckets)
     _use_rocksdb(spark)
     orders = read_table_stream(spark, data_dir, "order_events") if events is None else events
     arrivals = log_arrivals(orders.select("seq", "order_id", "epoch_s", ws_trim("event_type").alias("event")),
@@ -554,7 +554,7 @@ def order_deadline_check_stream(spark: SparkSession, data_dir: str, timeout_s: i
     rows = arrivals.withColumn("kind", F.coalesce(kind, F.lit(OTHER_EVENT))).fillna({"prior_max": 0})
     found = decide_in_time([rows], base, "order_id", "order_id long, epoch_s long, seq long, kind int, prior_max long",
                            deadline_rule(timeout_s),
-                           "order_id long, created long, paid long")
+                           "order_id long, created long, paid long", buckets)
     status = F.when(F.col("paid").isNotNull(), "order payed successfully").otherwise("order timeout")
     return found.select("order_id", seconds_ts("created").alias("create_ts"),
                         seconds_ts(F.col("created") + timeout_s).alias("decided_at"), seconds_ts("paid").alias("pay_ts"),
@@ -583,13 +583,14 @@ def outcome_rule(timeout_s: int, grace_s: int):
 
 
 def order_payment_status_stream(spark: SparkSession, data_dir: str, timeout_s: int = TIMEOUT_S, grace_s: int = 1800,
-                                state_dir: str | None = None, events: DataFrame | None = None) -> DataFrame:
+                                state_dir: str | None = None, events: DataFrame | None = None,
+                                buckets: int = BUCKETS) -> DataFrame:
     """Order outcomes decided as order events (or a stream like them) arrive, payments allowed before creations.
 
     Each order gets one outcome, ``grace_s`` after its deadline. If no event
     comes later than that, outcomes are those of ``order_payment_status``.
     """
-    base = state_folder(spark, "order_payment_status_stream", data_dir, state_dir, timeout_s, grace_s)
+    base = state_folder(spark, "order_payment_status_stream", data_dir, state_dir, timeout_s, grace_s, buckets)
     _use_rocksdb(spark)
     orders = read_table_stream(spark, data_dir, "order_events") if events is None else events
     arrivals = log_arrivals(orders.select("seq", "order_id", "epoch_s", ws_trim("event_type").alias("event")),
@@ -597,7 +598,7 @@ def order_payment_status_stream(spark: SparkSession, data_dir: str, timeout_s: i
     kind = F.when(F.col("event") == "create", CREATE).when(F.col("event") == "pay", PAY)
     found = decide_in_time([arrivals.withColumn("kind", F.coalesce(kind, F.lit(OTHER_EVENT)))], base, "order_id",
                            "order_id long, epoch_s long, kind int", outcome_rule(timeout_s, grace_s),
-                           "order_id long, c long, p long")
+                           "order_id long, c long, p long", buckets)
     return found.select("order_id", seconds_ts("c").alias("create_ts"), seconds_ts("p").alias("pay_ts"),
                         payment_status_of(F.col("c"), F.col("p"), timeout_s).alias("status"))
 
@@ -655,14 +656,14 @@ def reconcile_rule(tolerance_s: int, grace_s: int):
 
 
 def reconcile_payments_stream(spark: SparkSession, data_dir: str, tolerance_s: int = 5, grace_s: int = 1800,
-                              state_dir: str | None = None) -> DataFrame:
+                              state_dir: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Payment-receipt reconciliation over both streams, each side waiting for the other.
 
     Both streams meet in one state per transaction. Once event time has passed
     in both, the transaction is settled: matched, or unmatched on either side.
     If no row comes later than that, the result is that of ``reconcile_payments``.
     """
-    base = state_folder(spark, "reconcile_payments_stream", data_dir, state_dir, tolerance_s, grace_s)
+    base = state_folder(spark, "reconcile_payments_stream", data_dir, state_dir, tolerance_s, grace_s, buckets)
     _use_rocksdb(spark)
     nothing = F.lit(None)
     sides = {
@@ -674,7 +675,7 @@ def reconcile_payments_stream(spark: SparkSession, data_dir: str, tolerance_s: i
     found = decide_in_time(logs, base, "tx_id",
                            "tx_id string, epoch_s long, seq long, side int, order_id long, pay_channel string",
                            reconcile_rule(tolerance_s, grace_s),
-                           "tx_id string, order_id long, pay_s long, pay_channel string, receipt_s long")
+                           "tx_id string, order_id long, pay_s long, pay_channel string, receipt_s long", buckets)
     pay = F.when(F.col("pay_s").isNotNull(), F.struct("order_id", F.col("pay_s").alias("epoch_s")))
     receipt = F.when(F.col("receipt_s").isNotNull(), F.struct("pay_channel", F.col("receipt_s").alias("epoch_s")))
     return reconciled(found.select("tx_id", pay.alias("p"), receipt.alias("r")), tolerance_s)

@@ -1,16 +1,17 @@
-"""Decisions that fall when event time passes a deadline, one state per key.
+"""Decisions that fall when event time passes a deadline, for each key by itself.
 
 A job states its rule as one plain function,
 
     ``decide(rows, now) -> (results, kept, due)``
 
-over the ``rows`` a key has so far (tuples). ``now`` is the largest event time
+over the ``rows`` a key has so far (tuples that begin with the key). ``now`` is the largest event time
 that has arrived, of any key. The function returns what is certain by now, the
 rows still needed, and the event time after which it wants to be asked again.
-:func:`decide_in_time` runs it with a timer per key. What is still open when
-the input ends is decided from the stored state with ``now`` at infinity; that
-changes nothing in the state, so a later run goes on as if it had not been
-asked.
+:func:`decide_in_time` hashes keys into buckets with one state and one timer
+each, as a call per key would take far longer than the rule itself. What is
+still open when the input ends is decided from the stored state with ``now`` at
+infinity; that changes nothing in the state, so a later run goes on as if it
+had not been asked.
 
 Rows come from :func:`eventlens.streaming.arrival.log_arrivals`. The watermark
 follows arrival, not each row's own time, so no row is dropped as late; the
@@ -19,6 +20,7 @@ rule itself sees from ``prior_max`` what had arrived before a row.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
@@ -28,11 +30,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
 END_OF_INPUT = 1 << 60
+BUCKETS = 2048
 Decide = Callable[[list[tuple], int], tuple[list[tuple], list[tuple], int | None]]
 
 
+def for_each_key(decide: Decide) -> Decide:
+    """The same rule over the rows of many keys; it is due when the first of them is."""
+    def decide_all(rows, now):
+        keys = defaultdict(list)
+        for row in rows:
+            keys[row[0]].append(row)
+        results, kept, due = [], [], None
+        for own in keys.values():
+            found, still, when = decide(own, now)
+            results += found
+            kept += still
+            if when is not None and (due is None or when < due):
+                due = when
+        return results, kept, due
+    return decide_all
+
+
 class DeadlineProcessor(StatefulProcessor):
-    """Keeps a key's rows, and asks ``decide`` on new rows and when the key's timer expires."""
+    """Keeps a bucket's rows, and asks ``decide`` on new rows and when the bucket's timer expires."""
 
     def __init__(self, decide: Decide, columns: list[str], row_type: str, results: list[str]):
         self.decide, self.columns, self.row_type, self.results = decide, columns, row_type, results
@@ -64,21 +84,23 @@ class DeadlineProcessor(StatefulProcessor):
 
 
 def decide_in_time(arrivals: Sequence[DataFrame], base: str, key: str, row_schema: str, decide: Decide,
-                   result_schema: str) -> DataFrame:
+                   result_schema: str, buckets: int = BUCKETS) -> DataFrame:
     """Run ``decide`` on the rows of each ``key`` in one or more logs of arrivals; return all decisions.
 
     Schemas are written ``name type, name type``. With several logs, event
     time is that of the slowest. Decisions are appended to ``base/decided``,
-    each once.
+    each once. A bucket's state is read and written whole, so ``buckets``
+    should grow with the number of keys, to some thousands of keys in each.
     """
     spark = arrivals[0].sparkSession
+    decide = for_each_key(decide)
     results = [c.split()[0] for c in result_schema.split(", ")]
     columns = [c.split()[0] for c in row_schema.split(", ")]
     row_type = "struct<" + ",".join(c.replace(" ", ":") for c in row_schema.split(", ")) + ">"
     moving = F.timestamp_seconds(F.greatest("epoch_s", "prior_max"))
     # rows at the watermark itself would count as late, so it stays a second behind
     timed = [log.withColumn("moved_to", moving).withWatermark("moved_to", "1 second").select(
-        F.col(key).alias("of"), *[F.col(c.split()[0]).cast(c.split()[1]) for c in row_schema.split(", ")], "moved_to")
+        F.pmod(F.xxhash64(key), F.lit(buckets)).alias("of"), *[F.col(c.split()[0]).cast(c.split()[1]) for c in row_schema.split(", ")], "moved_to")
         for log in arrivals]
     decided = reduce(DataFrame.union, timed).groupBy("of") \
         .transformWithState(DeadlineProcessor(decide, columns, row_type, results), result_schema, "append", "EventTime")

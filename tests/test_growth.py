@@ -10,8 +10,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.plans import items
+from eventlens.plans import items, visits
 from eventlens.streaming import jobs
+from eventlens.streaming.timers import for_each_key
 
 DAY = 1_795_392_000
 
@@ -32,3 +33,27 @@ def some_views(spark):
 def test_rows_of_neighbouring_windows_pack_small(spark, tmp_path, query):
     some_views(spark).write.parquet(str(tmp_path / "user_behavior.parquet"))
     assert bytes_per_row(spark, query(spark, str(tmp_path)), str(tmp_path / "out")) < 3
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_late_requests_do_not_send_all_counts_to_every_task(spark):
+    requests = spark.createDataFrame([(1, "/a", DAY + 60, None), (2, "/b", DAY + 700, DAY + 60), (3, "/a", DAY + 90, DAY + 700)],
+                                     "line_no long, url string, epoch_s long, prior_max long")
+    revised = jobs._revised_counts(requests, 600, 5, 1, 60)
+    assert "BroadcastHashJoin" not in plan_of(revised)
+    assert {r["cnt"] for r in revised.where("line_no = 3").collect()} == {1, 2}
+
+
+def test_visits_take_few_shuffles(spark):
+    assert plan_of(visits.sessions(some_views(spark))).count("Exchange hashpartitioning") <= 6
+
+
+def test_keys_of_a_bucket_are_decided_by_themselves():
+    def decide(rows, now):
+        return [(rows[0][0], len(rows))], rows[:1], rows[0][1]
+
+    found, kept, due = for_each_key(decide)([("a", 9), ("b", 4), ("a", 7)], 0)
+    assert (found, kept, due) == ([("a", 2), ("b", 1)], [("a", 9), ("b", 4)], 4)

@@ -16,6 +16,8 @@ from eventlens.plans.items import views
 from eventlens.sources.tables import read_table
 
 HOUR = 3600
+#: How many rows a task takes when nearly all of them are distinct.
+ROWS_PER_TASK = 250_000
 
 _HOUR_SQL = """make_timestamp((epoch_s - epoch_s % 3600) * 1000000) AS window_start,
        make_timestamp((epoch_s - epoch_s % 3600 + 3600) * 1000000) AS window_end"""
@@ -177,15 +179,22 @@ FROM user_behavior WHERE trim(behavior, ' \t\n\r') IN ('pv', 'buy') GROUP BY 1,
 
 
 def user_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user and UTC day: events, views, distinct items touched, purchases."""
+    """Per user and UTC day: events, views, distinct items touched, purchases.
+
+    Nearly every row is another user, day and item, so adding them up before
+    the shuffle saves nothing and fills memory: rows are dealt out first, the
+    same number to each task whatever the size of the log.
+    """
     b = read_table(spark, data_dir, "user_behavior")
     kind = ws_trim("behavior")
-    return b.select("user_id", utc_day("epoch_s").alias("day"), "item_id", kind.alias("_kind")) \
+    rows = b.select("user_id", utc_day("epoch_s").alias("day"), "item_id",
+                    (kind == "pv").alias("_view"), (kind == "buy").alias("_buy"))
+    return rows.repartition(1 + b.count() // ROWS_PER_TASK, "user_id", "day", "item_id") \
         .groupBy("user_id", "day").agg(
             F.count(F.lit(1)).alias("events"),
-            F.count(F.when(F.col("_kind") == "pv", 1)).alias("views"),
+            F.count_if("_view").alias("views"),
             F.countDistinct("item_id").alias("items"),
-            F.count(F.when(F.col("_kind") == "buy", 1)).alias("buys"))
+            F.count_if("_buy").alias("buys"))
 
 
 USER_ACTIVITY_DAILY_SQL = f"""

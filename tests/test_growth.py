@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.plans import items, visits
+from eventlens.plans import items, traffic, visits
 from eventlens.streaming import jobs
 from eventlens.streaming.timers import for_each_key
 
@@ -57,3 +57,11 @@ def test_keys_of_a_bucket_are_decided_by_themselves():
 
     found, kept, due = for_each_key(decide)([("a", 9), ("b", 4), ("a", 7)], 0)
     assert (found, kept, due) == ([("a", 2), ("b", 1)], [("a", 9), ("b", 4)], 4)
+
+
+def test_tasks_take_the_same_number_of_rows_however_long_the_log(spark, tmp_path, monkeypatch):
+    some_views(spark).write.parquet(str(tmp_path / "user_behavior.parquet"))
+    monkeypatch.setattr(traffic, "ROWS_PER_TASK", 500)
+    plan = plan_of(traffic.user_activity_daily(spark, str(tmp_path)))
+    dealt = plan.index("REPARTITION_BY_NUM")
+    assert ", 13)" in plan[:dealt].splitlines()[-1] and "Aggregate" not in plan[dealt:]

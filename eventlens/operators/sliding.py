@@ -17,8 +17,8 @@ then derived as a piecewise-constant function of the window index:
 Full window counts explode the segments (one output row per window and key,
 no further aggregation). Top-N rankings first prune, per chunk, every
 segment whose count is below the N-th largest count that N keys hold
-through the whole chunk; only the survivors are exploded and ranked. Both
-steps are exact.
+through the whole chunk, then do the same in shorter blocks; only the
+survivors are exploded and ranked. Both steps are exact.
 """
 
 from __future__ import annotations
@@ -28,8 +28,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import floor_to
+from eventlens.functions.columns import floor_div, floor_to
 
+#: Parts of a chunk in which rankings are pruned a second time.
+BLOCKS = 24
+_BLOCK = "_block"
 _CHUNK = "_chunk"
 _K = "_k"
 
@@ -146,6 +149,26 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], time_col: str | Column,
     return out.select(*cols)
 
 
+def _can_lead(seg: DataFrame, key: str, block: str, length: int, n: int) -> DataFrame:
+    """Drop segments that ``n`` keys outnumber throughout their block of ``length`` windows.
+
+    ``n`` keys present through the whole block with at least T rows each put
+    every segment counting fewer than T rows out of the top ``n`` of its windows.
+    """
+    per_key = Window.partitionBy(block, key)
+    seg = seg.select(
+        "*", F.min("cnt").over(per_key).alias("_least"),
+        F.sum(F.col("seg_to") - F.col("seg_from")).over(per_key).alias("_covered"))
+    full = seg.where(F.col("_covered") == F.lit(length)).select(key, block, "_least").distinct()
+    by_floor = Window.partitionBy(block).orderBy(F.col("_least").desc())
+    floors = (full.withColumn("_r", F.row_number().over(by_floor))
+              .where(F.col("_r") == F.lit(n))
+              .select(block, F.col("_least").alias("_floor")))
+    return seg.join(floors, block, "left") \
+        .where(F.col("cnt") >= F.coalesce(F.col("_floor"), F.lit(0))) \
+        .drop("_least", "_covered", "_floor")
+
+
 def sliding_top_n(df: DataFrame, key: str, time_col: str | Column, size: int,
                   slide: int, n: int, unit_ms: bool = False,
                   min_window: Column | None = None) -> DataFrame:
@@ -157,21 +180,15 @@ def sliding_top_n(df: DataFrame, key: str, time_col: str | Column, size: int,
     seg = window_segments(df.where(F.col(key).isNotNull()), [key], time_col, size, slide,
                           min_window=min_window)
     chunk_len = size // slide
-    # per (key, chunk) extremes, computed on the segments' own partitioning
-    per_key = Window.partitionBy(_CHUNK, key)
-    seg = seg.select(
-        "*", F.min("cnt").over(per_key).alias("min_cnt"),
-        F.sum(F.col("seg_to") - F.col("seg_from")).over(per_key).alias("covered"))
-    # N keys present through the whole chunk with at least T rows each put
-    # every segment counting fewer than T rows out of the top N of its windows.
-    full = seg.where(F.col("covered") == F.lit(chunk_len)).select(key, _CHUNK, "min_cnt").distinct()
-    by_floor = Window.partitionBy(_CHUNK).orderBy(F.col("min_cnt").desc())
-    floors = (full.withColumn("_r", F.row_number().over(by_floor))
-              .where(F.col("_r") == F.lit(n))
-              .select(_CHUNK, F.col("min_cnt").alias("_floor")))
-    survivors = seg.join(floors, _CHUNK, "left") \
-        .where(F.col("cnt") >= F.coalesce(F.col("_floor"), F.lit(0)))
-    exploded = _explode_windows(survivors, [key], size, slide, unit_ms)
+    seg = _can_lead(seg, key, _CHUNK, chunk_len, n)
+    # In a chunk that the input enters or leaves midway, no key is present
+    # throughout, so the survivors are cut into short blocks and pruned again.
+    length = max(1, chunk_len // BLOCKS)
+    cut = seg.withColumn(_BLOCK, F.explode(F.sequence(
+        floor_div("seg_from", length), floor_div(F.col("seg_to") - 1, length)))).withColumns({
+            "seg_from": F.greatest("seg_from", F.col(_BLOCK) * length),
+            "seg_to": F.least("seg_to", (F.col(_BLOCK) + 1) * length)})
+    exploded = _explode_windows(_can_lead(cut, key, _BLOCK, length, n), [key], size, slide, unit_ms)
     rank_w = Window.partitionBy(_CHUNK, _K).orderBy(F.col("cnt").desc(), F.col(key).asc())
     ranked = exploded.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= n)
     return ranked.select("window_start", "window_end", key, "cnt", "rank")

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.operators import sliding
 from eventlens.plans import items, traffic, visits
 from eventlens.streaming import jobs
 from eventlens.streaming.timers import for_each_key
@@ -65,3 +66,15 @@ def test_tasks_take_the_same_number_of_rows_however_long_the_log(spark, tmp_path
     plan = plan_of(traffic.user_activity_daily(spark, str(tmp_path)))
     dealt = plan.index("REPARTITION_BY_NUM")
     assert ", 13)" in plan[:dealt].splitlines()[-1] and "Aggregate" not in plan[dealt:]
+
+
+def test_rankings_copy_few_counts_into_windows_where_the_log_ends(spark, monkeypatch):
+    """An hour of views of 200 items, the first items most often; no item is seen throughout a chunk of windows."""
+    seen, explode = [], sliding._explode_windows
+    monkeypatch.setattr(sliding, "_explode_windows", lambda seg, *a: seen.append(seg) or explode(seg, *a))
+    busy = spark.range(20_000).select((F.col("id") * F.col("id") % 211 % (1 + F.col("id") % 200)).alias("item_id"),
+                                      (DAY + 1800 + F.col("id") * 7919 % 3600).alias("epoch_s"))
+    ranked = sliding.sliding_top_n(busy, "item_id", "epoch_s", 3600, 5, 3)
+    every = sliding.sliding_counts(busy, ["item_id"], "epoch_s", 3600, 5).count()
+    assert seen[0].agg(F.sum(F.col("seg_to") - F.col("seg_from"))).first()[0] < every / 10
+    assert ranked.count() == 3 * ranked.select("window_start").distinct().count()

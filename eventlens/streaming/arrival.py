@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from eventlens.functions.columns import floor_div
 from eventlens.operators.sequence import with_running_max
 
 
@@ -84,13 +85,19 @@ class ArrivalStream:
     which a row becomes final. ``horizon`` says how much earlier than its
     close a row's records can lie. Result rows that name a record in
     ``record_col`` are final once that record has arrived.
+
+    With ``every``, a result row stands for a run of equal windows, the first
+    closing at ``close_col``, the next ``every`` later, and the last at
+    ``last_col``. Runs are stored as such and become one row per window only
+    in the result.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, order: Sequence[str], block: Column,
                  time_col: str, prepare: Callable[[DataFrame], DataFrame],
                  finalize: Callable[[DataFrame], DataFrame], close_col: str, horizon: int,
                  columns: Sequence[str], quarantine: Callable[[DataFrame], DataFrame] | None = None,
-                 split_col: str | None = None, record_col: str | None = None):
+                 split_col: str | None = None, record_col: str | None = None,
+                 every: int | None = None, last_col: str = "_last"):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.order = list(order)
@@ -104,6 +111,8 @@ class ArrivalStream:
         self.quarantine = quarantine
         self.split_col = split_col
         self.record_col = record_col
+        self.every = every
+        self.last_col = last_col
 
     # -- the index: batch, low, start, last, max_time
 
@@ -139,6 +148,22 @@ class ArrivalStream:
         record = F.col(self.record_col)
         return F.when(record.isNull(), later).otherwise(F.lit(True) if start is None else record >= start)
 
+    def _run_part(self, runs: DataFrame, after: int | None, until: Column) -> DataFrame:
+        """The part of each run of windows that closes after ``after`` and not after ``until``."""
+        first, last = F.col(self.close_col), F.col(self.last_col)
+        if after is not None:
+            passed = F.greatest(floor_div(F.lit(after) - first, self.every) + 1, F.lit(0))
+            runs = runs.withColumn(self.close_col, first + passed * self.every)
+        beyond = F.greatest(floor_div(last - until - 1, self.every) + 1, F.lit(0))
+        runs = runs.withColumn(self.last_col, last - beyond * self.every)
+        return runs.where(first <= last)
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        """Result rows with the job's columns, one per window."""
+        if self.every:
+            rows = rows.withColumn(self.close_col, F.explode(F.sequence(self.close_col, self.last_col, F.lit(self.every).cast("long"))))
+        return rows.select(self.columns)
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch; processing it again changes nothing."""
         spark = self.spark
@@ -169,9 +194,14 @@ class ArrivalStream:
                                 F.lit(first[0] if self.record_col else None).cast("long").alias("start"), "last", "max_time")
         index = entries if index is None else index.unionByName(entries)
         high = index.agg(F.max("max_time")).first()[0]
-        found = self.finalize(self._annotated(index, low)).where(self._after(low, first[0]))
-        done = F.col(self.close_col) <= high
-        writer = found.where(done if self.record_col is None else done | F.col(self.record_col).isNotNull()).write
+        found = self.finalize(self._annotated(index, low))
+        if self.every:
+            final = self._run_part(found, low, F.lit(high))
+        else:
+            done = F.col(self.close_col) <= high
+            final = found.where(self._after(low, first[0])) \
+                .where(done if self.record_col is None else done | F.col(self.record_col).isNotNull())
+        writer = final.write
         if self.split_col:
             writer = writer.partitionBy(self.split_col)
         writer.mode("overwrite").parquet(f"{self.state_dir}/output/batch={batch_id}")
@@ -189,7 +219,7 @@ class ArrivalStream:
         index, _ = self._index()
         if index is None:  # only empty input so far
             nothing = self.spark.read.parquet(f"{self.state_dir}/accepted")
-            return self.finalize(annotate_prior_max(nothing, self.order, self.block, self.time_col)).select(self.columns)
+            return self._shown(self.finalize(annotate_prior_max(nothing, self.order, self.block, self.time_col)))
         layers = sorted(tuple(r) for r in index.select("batch", "low", "start").distinct().collect())
         kept, low, start = [], None, None
         lowest = -(1 << 62)
@@ -203,6 +233,9 @@ class ArrivalStream:
         closed = (self.spark.read.schema(StructType([*ends.schema, StructField("batch", LongType())])).option("basePath", f"{self.state_dir}/output")
                   .parquet(*[f"{self.state_dir}/output/batch={b}" for b, *_ in kept])
                   .join(F.broadcast(hidden), "batch"))
+        if self.every:
+            closed = self._run_part(closed, None, F.col("hidden_after"))
+            return self._shown(closed).union(self._shown(self._run_part(ends, high, F.lit(None).cast("long"))))
         shown = F.coalesce(F.col(self.close_col) <= F.col("hidden_after"), F.lit(True))
         if self.record_col:
             record = F.col(self.record_col)

@@ -104,11 +104,11 @@ def _feed_views(acc: DataFrame) -> DataFrame:
     return acc.where(F.col("behavior") == "pv")
 
 
-def _feed_job(spark, data_dir, job, finalize, horizon, columns, state_dir=None, params=(), feed=None) -> DataFrame:
+def _feed_job(spark, data_dir, job, finalize, horizon, columns, state_dir=None, params=(), feed=None, every=None) -> DataFrame:
     job_state = state_folder(spark, job, data_dir, state_dir, *params)
     runner = ArrivalStream(spark, job_state, ["feed_ts", "feed_partition", "feed_offset"],
                            _feed_arrival_block(), "epoch_s", _feed_valid, finalize,
-                           "_close", horizon, columns, quarantine=_feed_quarantine)
+                           "_close", horizon, columns, quarantine=_feed_quarantine, every=every)
     return runner.run(_feed_stream(spark, data_dir, feed))
 
 
@@ -131,14 +131,19 @@ def hot_items_stream(spark: SparkSession, data_dir: str, n: int = 3, size_s: int
 
 def item_window_counts_stream(spark: SparkSession, data_dir: str, size_s: int = HOUR, slide_s: int = 5,
                               state_dir: str | None = None, feed: DataFrame | None = None) -> DataFrame:
-    """Views of every item per sliding window from the feed as a stream; windows appended once closed."""
+    """Views of every item per sliding window from the feed as a stream; windows appended once closed.
+
+    An item's neighbouring windows with equal counts are stored as one row.
+    """
     def finalize(acc: DataFrame) -> DataFrame:
-        counts = sliding_counts(_feed_views(acc), ["item_id"], "epoch_s", size_s, slide_s,
-                                min_window=first_open_window("prior_max", size_s, slide_s))
-        return counts.withColumn("_close", F.unix_seconds("window_end"))
+        runs = window_segments(_feed_views(acc), ["item_id"], "epoch_s", size_s, slide_s,
+                               min_window=first_open_window("prior_max", size_s, slide_s))
+        return runs.select("item_id", "cnt", (F.col("seg_from") * slide_s + size_s).alias("_close"),
+                           ((F.col("seg_to") - 1) * slide_s + size_s).alias("_last"))
 
     return _feed_job(spark, data_dir, "item_window_counts_stream", finalize, size_s + slide_s,
-                     ["window_start", "window_end", "item_id", "cnt"], state_dir, (size_s, slide_s), feed)
+                     [seconds_ts(F.col("_close") - size_s).alias("window_start"), seconds_ts("_close").alias("window_end"),
+                      "item_id", "cnt"], state_dir, (size_s, slide_s, "runs"), feed, every=slide_s)
 
 
 def _hourly_feed(acc: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventlens.operators import sliding
@@ -78,3 +79,13 @@ def test_rankings_copy_few_counts_into_windows_where_the_log_ends(spark, monkeyp
     every = sliding.sliding_counts(busy, ["item_id"], "epoch_s", 3600, 5).count()
     assert seen[0].agg(F.sum(F.col("seg_to") - F.col("seg_from"))).first()[0] < every / 10
     assert ranked.count() == 3 * ranked.select("window_start").distinct().count()
+
+
+def test_neighbouring_windows_with_equal_counts_are_stored_once(spark, tmp_path, state_dir):
+    views = some_views(spark).withColumn("n", F.row_number().over(Window.orderBy("epoch_s")))
+    views.select(F.lit("views").alias("topic"), F.lit(0).alias("feed_partition"), F.col("n").cast("long").alias("feed_offset"),
+                 F.timestamp_seconds("epoch_s").alias("feed_ts"),
+                 F.concat_ws(",", "user_id", "item_id", "category_id", "behavior", "epoch_s").alias("value")) \
+        .write.parquet(str(tmp_path / "behavior_feed.parquet"))
+    counts = jobs.item_window_counts_stream(spark, str(tmp_path), state_dir=state_dir).count()
+    assert spark.read.parquet(f"{state_dir}/output").count() < counts / 100

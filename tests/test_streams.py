@@ -66,9 +66,11 @@ def _split_table(src_dir: str, dst_dir: str, table: str, order: str, part: int,
         TO '{folder}/part-{part:03d}.parquet' (FORMAT PARQUET)""")
 
 
-ANY_ORDER = {"hot_items_stream", "page_views_stream", "url_window_revisions"}
+ANY_ORDER = {"hot_items_stream", "item_window_counts_stream", "page_views_stream", "url_window_revisions"}
 RESUMABLE = [
     ("hot_items_stream", "behavior_feed", "feed_ts, feed_partition, feed_offset", jobs.HOT_ITEMS_STREAM_SQL),
+    ("item_window_counts_stream", "behavior_feed", "feed_ts, feed_partition, feed_offset",
+     jobs.ITEM_WINDOW_COUNTS_STREAM_SQL),
     ("login_fail_burst_stream", "login_events", "seq", jobs.LOGIN_FAIL_BURST_STREAM_SQL),
     ("order_deadline_check_stream", "order_events", "seq", jobs.ORDER_DEADLINE_CHECK_STREAM_SQL),
     ("order_payment_status_stream", "order_events", "seq", orders.ORDER_PAYMENT_STATUS_SQL),

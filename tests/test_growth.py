@@ -37,6 +37,16 @@ def test_rows_of_neighbouring_windows_pack_small(spark, tmp_path, query):
     assert bytes_per_row(spark, query(spark, str(tmp_path)), str(tmp_path / "out")) < 3
 
 
+@pytest.mark.parametrize("query", [items.item_window_counts, items.mean_event_time])
+def test_rows_of_many_items_in_the_same_hours_take_half_a_byte(spark, tmp_path, query):
+    """8,000 items, each viewed once within three hours."""
+    spark.range(8000).select(
+        F.lit(1).cast("long").alias("user_id"), F.col("id").alias("item_id"), F.lit(1).alias("category_id"),
+        F.lit("pv").alias("behavior"), (DAY + F.col("id") * 7919 % 10_800).alias("epoch_s")) \
+        .write.parquet(str(tmp_path / "user_behavior.parquet"))
+    assert bytes_per_row(spark, query(spark, str(tmp_path)), str(tmp_path / "out")) < 0.5
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -25,9 +25,10 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 END_OF_INPUT = 1 << 60
 BUCKETS = 2048
@@ -51,36 +52,32 @@ def for_each_key(decide: Decide) -> Decide:
     return decide_all
 
 
-class DeadlineProcessor(StatefulProcessor):
-    """Keeps a bucket's rows, and asks ``decide`` on new rows and when the bucket's timer expires."""
+def _new_rows(frame: pd.DataFrame, columns: Sequence[str]) -> list[tuple]:
+    """The rows of ``frame`` as tuples; each set bit of ``missing`` stands for a null."""
+    rows, missing = zip(*[frame[c].tolist() for c in columns]), frame["missing"]
+    if not missing.any():
+        return list(rows)
+    return [tuple(None if gaps >> i & 1 else value for i, value in enumerate(row)) for row, gaps in zip(rows, missing.tolist())]
 
-    def __init__(self, decide: Decide, columns: list[str], row_type: str, results: list[str]):
-        self.decide, self.columns, self.row_type, self.results = decide, columns, row_type, results
 
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("open", f"rows array<{self.row_type}>")
-
-    def _ask(self, new: list[tuple], timers) -> Iterator[Row]:
-        rows = [tuple(r) for r in self.state.get()[0]] if self.state.exists() else []
-        now = timers.getCurrentWatermarkInMs() // 1000 + 1
-        found, kept, due = self.decide(rows + new, now)
+def keep_until_due(decide: Decide, columns: Sequence[str], results: Sequence[str]):
+    """Keep a bucket's rows, by column, and ask ``decide`` on new rows and when the bucket is due."""
+    def keep(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = list(zip(*state.get)) if state.exists else []
+        if not state.hasTimedOut:
+            for frame in frames:
+                rows += _new_rows(frame, columns)
+        reached = state.getCurrentWatermarkMs()
+        found, kept, due = decide(rows, reached // 1000 + 1)
         if kept:
-            self.state.update((kept,))
-        elif rows:
-            self.state.clear()
-        if due is not None:
-            self.handle.registerTimer(due * 1000)
-        yield from (Row(**dict(zip(self.results, r))) for r in found)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        yield from self._ask([tuple(r[c] for c in self.columns) for r in rows], timerValues)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        yield from self._ask([], timerValues)
-
-    def close(self) -> None:
-        pass
+            state.update(tuple(list(values) for values in zip(*kept)))
+            if due is not None:  # asked again once event time is past this moment
+                state.setTimeoutTimestamp(max(due * 1000 - 1, reached + 1))
+        elif state.exists:
+            state.remove()
+        if found:
+            yield pd.DataFrame(found, columns=results, dtype=object)
+    return keep
 
 
 def decide_in_time(arrivals: Sequence[DataFrame], base: str, key: str, row_schema: str, decide: Decide,
@@ -88,30 +85,34 @@ def decide_in_time(arrivals: Sequence[DataFrame], base: str, key: str, row_schem
     """Run ``decide`` on the rows of each ``key`` in one or more logs of arrivals; return all decisions.
 
     Schemas are written ``name type, name type``. With several logs, event
-    time is that of the slowest. Decisions are appended to ``base/decided``,
+    time is that of the slowest. Decisions are appended to ``base/decisions``,
     each once. A bucket's state is read and written whole, so ``buckets``
     should grow with the number of keys, to some thousands of keys in each.
     """
     spark = arrivals[0].sparkSession
     decide = for_each_key(decide)
     results = [c.split()[0] for c in result_schema.split(", ")]
-    columns = [c.split()[0] for c in row_schema.split(", ")]
-    row_type = "struct<" + ",".join(c.replace(" ", ":") for c in row_schema.split(", ")) + ">"
+    columns, kinds = zip(*[c.split() for c in row_schema.split(", ")])
     moving = F.timestamp_seconds(F.greatest("epoch_s", "prior_max"))
+    missing = reduce(Column.__add__, [F.when(F.col(c).isNull(), 1 << i).otherwise(0) for i, c in enumerate(columns)])
+    values = [F.coalesce(F.col(c).cast(kind), F.lit(0).cast(kind)).alias(c) for c, kind in zip(columns, kinds)]
     # rows at the watermark itself would count as late, so it stays a second behind
     timed = [log.withColumn("moved_to", moving).withWatermark("moved_to", "1 second").select(
-        F.pmod(F.xxhash64(key), F.lit(buckets)).alias("of"), *[F.col(c.split()[0]).cast(c.split()[1]) for c in row_schema.split(", ")], "moved_to")
-        for log in arrivals]
-    decided = reduce(DataFrame.union, timed).groupBy("of") \
-        .transformWithState(DeadlineProcessor(decide, columns, row_type, results), result_schema, "append", "EventTime")
-    (decided.writeStream.format("parquet").option("path", f"{base}/decided")
-     .option("checkpointLocation", f"{base}/checkpoint-decided").trigger(availableNow=True).start().awaitTermination())
-
-    def at_the_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        F.pmod(F.xxhash64(key), F.lit(buckets)).alias("of"), *values, missing.alias("missing"), "moved_to") for log in arrivals]
+    decided = reduce(DataFrame.union, timed).groupBy("of").applyInPandasWithState(
+        keep_until_due(decide, columns, results), result_schema, ", ".join(f"{c} array<{kind}>" for c, kind in zip(columns, kinds)),
+        "append", GroupStateTimeout.EventTimeTimeout)
+    (decided.writeStream.format("parquet").option("path", f"{base}/decisions")
+     .option("checkpointLocation", f"{base}/checkpoint-decisions").trigger(availableNow=True).start().awaitTermination())
+
+    def at_the_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow = {"long": pa.int64(), "string": pa.string()}
         for batch in batches:
-            found = [r for rows in batch["rows"] for r in decide([tuple(r[c] for c in columns) for r in rows], END_OF_INPUT)[0]]
-            yield pd.DataFrame(found, columns=results)
-
-    waiting = spark.read.format("statestore").option("path", f"{base}/checkpoint-decided").option("stateVarName", "open").load()
-    return spark.read.schema(result_schema).parquet(f"{base}/decided").union(
-        waiting.select("value.rows").mapInPandas(at_the_end, result_schema))
+            for bucket in zip(*[batch.column(c).to_pylist() for c in columns]):
+                found = decide(list(zip(*bucket)), END_OF_INPUT)[0]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(values, arrow[c.split()[1]]) for values, c in zip(zip(*found), result_schema.split(", "))], results)
+
+    waiting = spark.read.format("statestore").option("path", f"{base}/checkpoint-decisions").load()
+    return spark.read.schema(result_schema).parquet(f"{base}/decisions").union(
+        waiting.select("value.groupState.*").mapInArrow(at_the_end, result_schema))

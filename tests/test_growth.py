@@ -6,7 +6,9 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import sliding
 from eventlens.plans import items, traffic, visits
 from eventlens.streaming import jobs
-from eventlens.streaming.timers import for_each_key
+from eventlens.streaming.timers import for_each_key, keep_until_due
 
 DAY = 1_795_392_000
 
@@ -71,6 +73,23 @@ def test_keys_of_a_bucket_are_decided_by_themselves():
     assert (found, kept, due) == ([("a", 2), ("b", 1)], [("a", 9), ("b", 4)], 4)
 
 
+def test_a_bucket_is_decided_in_one_call_with_its_rows_kept_by_column():
+    asked, stored, due = [], [], []
+
+    def decide(rows, now):
+        asked.append((rows, now))
+        return [(rows[0][0], None)], rows, 70
+
+    state = SimpleNamespace(exists=True, get=([1], [None]), hasTimedOut=False, getCurrentWatermarkMs=lambda: 60_000,
+                            update=stored.append, setTimeoutTimestamp=due.append)
+    large = 2 ** 60 + 1  # does not fit a double
+    frames = [pd.DataFrame({"id": [large, 3], "other": [large, 0], "missing": [0, 2]})]
+    found = list(keep_until_due(decide, ["id", "other"], ["id", "paid"])(("0",), iter(frames), state))
+    assert asked == [([(1, None), (large, large), (3, None)], 61)]
+    assert stored == [([1, large, 3], [None, large, None])] and due == [69_999]
+    assert [tuple(r) for f in found for r in f.itertuples(index=False)] == [(1, None)]
+
+
 def test_tasks_take_the_same_number_of_rows_however_long_the_log(spark, tmp_path, monkeypatch):
     some_views(spark).write.parquet(str(tmp_path / "user_behavior.parquet"))
     monkeypatch.setattr(traffic, "ROWS_PER_TASK", 500)

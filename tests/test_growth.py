@@ -61,6 +61,18 @@ def test_late_requests_do_not_send_all_counts_to_every_task(spark):
     assert {r["cnt"] for r in revised.where("line_no = 3").collect()} == {1, 2}
 
 
+def test_counts_stay_off_the_driver_even_where_they_pack_small(spark):
+    """Spark may change a join while it runs, as soon as one side takes few bytes in its shuffle files."""
+    requests = spark.range(300).select(
+        F.col("id").alias("line_no"), F.concat(F.lit("/"), F.col("id") % 3).alias("url"),
+        (DAY + F.col("id") * 7 - F.when(F.col("id") % 10 == 9, 620).otherwise(0)).alias("epoch_s"),
+        (DAY + (F.col("id") - 1) * 7).alias("prior_max")).repartition(4)
+    revised = jobs._revised_counts(requests, 600, 5, 1, 60)
+    assert any(r["line_no"] is not None for r in revised.collect())
+    ran = plan_of(revised)
+    assert "isFinalPlan=true" in ran and "SortMergeJoin" in ran and "BroadcastExchange" not in ran
+
+
 def test_visits_take_few_shuffles(spark):
     assert plan_of(visits.sessions(some_views(spark))).count("Exchange hashpartitioning") <= 6
 
